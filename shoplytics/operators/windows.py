@@ -58,25 +58,47 @@ def _windowed_pairs(pairs: DataFrame, length_s: int, slide_s: int) -> DataFrame:
     return pairs.select(F.explode(window_ends("ts", length_s, slide_s)).alias("window_end"), "k", "v")
 
 
-def window_sql(pairs: DataFrame, sql: str, length_s: int = 60, slide_s: int = 2) -> DataFrame:
-    """Run the first line of ``sql`` on every non-empty window, seen as
-    ``kv(k, v)``; output ``window_end`` plus the query's columns.
+def first_line(sql: "str | None") -> str:
+    """The first line of a query text ('' when the text or its first line is empty)."""
+    text = sql or ""
+    return text.splitlines()[0].strip() if text.strip() else ""
+
+
+def sql_per_window(windowed: DataFrame, sql: str) -> DataFrame:
+    """Run the first line of ``sql`` on every window of already windowed rows
+    ``(window_end, k, v)``, seen as ``kv(k, v)``; output ``window_end`` plus the
+    query's columns.
 
     All windows run as one plan: the query becomes a LATERAL subquery over the
     distinct window ends, which Catalyst decorrelates into joins and
-    aggregations keyed by ``window_end``.  An empty first line gives no rows.
+    aggregations keyed by ``window_end``.  An empty first line gives no rows,
+    and windows without rows give none either.
     """
-    spark = pairs.sparkSession
-    line = (sql or "").splitlines()[0] if (sql or "").strip() else ""
-    if not line.strip():
+    spark = windowed.sparkSession
+    line = first_line(sql)
+    if not line:
         return spark.createDataFrame([], "window_end timestamp")
     view = f"kv_windows_{uuid.uuid4().hex[:12]}"
-    _windowed_pairs(pairs, length_s, slide_s).createOrReplaceTempView(view)
+    windowed.select("window_end", "k", "v").createOrReplaceTempView(view)
     return spark.sql(
         f"SELECT w.window_end, q.* FROM (SELECT DISTINCT window_end FROM {view}) w, "
         f"LATERAL (WITH kv AS (SELECT k, v FROM {view} r WHERE r.window_end = w.window_end) {line}) q")
 
 
+def window_sql(pairs: DataFrame, sql: str, length_s: int = 60, slide_s: int = 2) -> DataFrame:
+    """Run the first line of ``sql`` on every non-empty sliding window of
+    ``pairs (ts, k, v)``; see ``sql_per_window``."""
+    return sql_per_window(_windowed_pairs(pairs, length_s, slide_s), sql)
+
+
+def spark_window(ts: str, length_s: int, slide_s: int) -> Column:
+    """Spark's ``window()`` aligned so window ends are multiples of the slide.
+    This form carries the event-time watermark, so streaming aggregates can
+    close windows; it needs ``slide_s <= length_s``."""
+    offset = (-int(length_s)) % int(slide_s)
+    return F.window(ts, f"{int(length_s)} seconds", f"{int(slide_s)} seconds", f"{offset} seconds")
+
+
 def result_lines(result: DataFrame) -> DataFrame:
     """``window_end`` and the other columns joined by commas (NULL as ``null``)."""
     fields = [c for c in result.columns if c != "window_end"]
