@@ -17,4 +17,7 @@ INTEGER_TEXT = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *$"
 
 
 def page_type_int(c: "str | Column") -> Column:
-    return F.regexp_extract(as_col(c), INTEGER_TEXT, 1).try_cast("int")
+    # Only a matched digit group is cast: a failed cast is far slower than the
+    # regular expression, and blank types are the common case.
+    digits = F.regexp_extract(as_col(c), INTEGER_TEXT, 1)
+    return F.when(digits != "", digits.try_cast("int"))

@@ -204,46 +204,81 @@ def _mask(conds: dict[str, Column]) -> Column:
 ORDER_METRICS = ("cart_pv", "order_num", "vaild_order_num")
 
 
-def session_metrics(kept: DataFrame, active: "DataFrame | None", profile: "str | PageProfile",
-                    metrics: "list[str] | None" = None) -> DataFrame:
-    """Metrics per (ds, session_id, shop_id) of already scoped rows.
+def typed_traffic(traffic: DataFrame) -> DataFrame:
+    """Traffic with the three page types read as integers once per row, so
+    scoping and every metric condition reuse them instead of re-parsing."""
+    return traffic.select(*SESSION_KEY, "tracker_id", "cart_page_track_id", "ordr_code",
+                          page_type_int("page_type_id").alias("_page"),
+                          page_type_int("ref_page_type_id").alias("_ref"),
+                          page_type_int("nav_page_type_id").alias("_nav"))
 
-    ``metrics`` picks a subset of ``METRICS`` (default all 14).  ``active``
-    holds distinct active (ds, parnt_ordr_code) and is needed only for
-    ``vaild_order_num``.  Metrics a profile has no pages for, and ``dtl_2``,
-    are 0.  Every group with a kept row appears, even when all counts are 0.
-    """
-    p = profile_of(profile)
-    wanted = list(metrics or METRICS)
-    page = page_type_int("page_type_id")
-    ref = page_type_int("ref_page_type_id")
-    nav_shop = F.coalesce(in_set(page_type_int("nav_page_type_id"), p.shop), F.lit(False))
+
+def _kept(p: PageProfile, day) -> Column:
+    cond = (F.col("shop_id").isNotNull() & (F.length("shop_id") > 0)
+            & (in_set(F.col("_page"), p.shop) | in_set(F.col("_ref"), p.shop) | in_set(F.col("_nav"), p.shop)))
+    if day is not None:
+        cond = (F.col("ds") == F.lit(day)) & cond
+    return F.coalesce(cond, F.lit(False))
+
+
+def _items(p: PageProfile, wanted: list[str]) -> list[Column]:
+    """The (kind, id, mask) items one kept row contributes under a profile."""
+    page, ref = F.col("_page"), F.col("_ref")
+    nav_shop = F.coalesce(in_set(F.col("_nav"), p.shop), F.lit(False))
+    tag = F.lit(p.name).alias("profile")
     conds = {k: v for k, v in _tracker_conditions(p, page, ref).items() if k in wanted}
-    items = [F.struct(F.lit("s").alias("kind"), F.lit("").alias("id"), F.lit(0).alias("mask"))]
+    items = [F.struct(tag, F.lit("s").alias("kind"), F.lit("").alias("id"), F.lit(0).alias("mask"))]
     if conds:
         tracker = F.nullif(F.col("tracker_id"), F.lit(""))
-        items.append(F.struct(F.lit("t").alias("kind"), tracker.alias("id"), _mask(conds).alias("mask")))
+        items.append(F.struct(tag, F.lit("t").alias("kind"), tracker.alias("id"), _mask(conds).alias("mask")))
     if "cart_pv" in wanted:
         cart = F.when(nav_shop, F.nullif(F.col("cart_page_track_id"), F.lit("")))
-        items.append(F.struct(F.lit("c").alias("kind"), cart.alias("id"), F.lit(1 << _BITS["cart_pv"]).alias("mask")))
-    need_orders = "order_num" in wanted or "vaild_order_num" in wanted
-    if need_orders:
+        items.append(F.struct(tag, F.lit("c").alias("kind"), cart.alias("id"), F.lit(1 << _BITS["cart_pv"]).alias("mask")))
+    if "order_num" in wanted or "vaild_order_num" in wanted:
         order = F.when(nav_shop, F.col("ordr_code"))
         order_mask = F.when(order != "", F.lit(1 << _BITS["order_num"])).otherwise(0)
-        items.append(F.struct(F.lit("o").alias("kind"), order.alias("id"), order_mask.alias("mask")))
-    ids = (kept.select(*SESSION_KEY, F.explode(F.array(*items)).alias("it"))
-           .select(*SESSION_KEY, "it.kind", "it.id", "it.mask")
+        items.append(F.struct(tag, F.lit("o").alias("kind"), order.alias("id"), order_mask.alias("mask")))
+    return items
+
+
+def profile_session_metrics(traffic: DataFrame, active: "DataFrame | None", dates: "dict[str, str | None]",
+                            metrics: "list[str] | None" = None) -> DataFrame:
+    """Metrics per (profile, ds, session_id, shop_id) for several profiles in
+    one pass over the traffic; ``dates`` maps a profile name to the date it
+    reads (``None``: every date).  A session kept by two profiles gives one
+    row per profile.  ``active`` holds distinct active (ds, parnt_ordr_code)
+    and is needed only for ``vaild_order_num``.  Every group with a kept row
+    appears, even when all its counts are 0; ``dtl_2`` and metrics a profile
+    has no pages for are 0.
+    """
+    wanted = list(metrics or METRICS)
+    typed = typed_traffic(traffic)
+    per_profile = []
+    keep_any = F.lit(False)
+    for name, day in dates.items():
+        p = profile_of(name)
+        kept = _kept(p, day)
+        keep_any = keep_any | kept
+        per_profile.append(F.when(kept, F.array(*_items(p, wanted))).otherwise(F.array()))
+    items = F.concat(*per_profile) if len(per_profile) > 1 else per_profile[0]
+    key = ["profile", *SESSION_KEY]
+    ids = (typed.where(keep_any)
+           .select(*SESSION_KEY, F.explode(items).alias("it"))
+           .select("it.profile", *SESSION_KEY, "it.kind", "it.id", "it.mask")
            .where(F.col("id").isNotNull()))
-    per_id = ids.groupBy(*SESSION_KEY, "kind", "id").agg(F.bit_or("mask").alias("mask"))
+    per_id = ids.groupBy(*key, "kind", "id").agg(F.bit_or("mask").alias("mask"))
 
     if "vaild_order_num" in wanted:
         if active is None:
             raise ValueError("vaild_order_num needs the active orders")
-        orders = flag_valid_codes(per_id.where(F.col("kind") == "o"), active, "id", "_valid")
+        # The split tests the aggregate's own output, so Catalyst cannot push it
+        # below the aggregation and both branches reuse one shuffle.
+        is_order = F.when(F.col("mask") >= 0, F.col("kind") == "o")
+        orders = flag_valid_codes(per_id.where(is_order), active, "id", "_valid")
         orders = orders.withColumn(
             "mask", F.col("mask") + F.when(F.col("_valid"), F.lit(1 << _BITS["vaild_order_num"])).otherwise(0)
         ).drop("_valid")
-        per_id = per_id.where(F.col("kind") != "o").unionByName(orders)
+        per_id = per_id.where(~is_order).unionByName(orders)
 
     aggs = []
     for name in wanted:
@@ -252,7 +287,15 @@ def session_metrics(kept: DataFrame, active: "DataFrame | None", profile: "str |
             aggs.append(F.sum(bit).cast("long").alias(name))
         else:
             aggs.append(F.lit(0).cast("long").alias(name))
-    return per_id.groupBy(*SESSION_KEY).agg(*aggs)
+    return per_id.groupBy(*key).agg(*aggs)
+
+
+def session_metrics(kept: DataFrame, active: "DataFrame | None", profile: "str | PageProfile",
+                    metrics: "list[str] | None" = None) -> DataFrame:
+    """Metrics per (ds, session_id, shop_id) of rows already scoped to one
+    profile (``scope_traffic``); see ``profile_session_metrics``."""
+    p = profile_of(profile)
+    return profile_session_metrics(kept, active, {p.name: None}, metrics).drop("profile")
 
 
 def union_profiles(frames: list[DataFrame]) -> DataFrame:

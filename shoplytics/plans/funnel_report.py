@@ -65,13 +65,13 @@ def valid_order_tag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scoped_metrics(spark, folder, profile, ds, metrics):
-    kept = fn.scope_traffic(read_traffic(spark, folder), profile, ds)
     p = fn.profile_of(profile)
     day = p.default_ds if ds is ... else ds
     active = None
     if "vaild_order_num" in metrics:
         active = fn.active_orders(_orders(spark, folder), day)
-    return fn.session_metrics(kept, active, profile, metrics)
+    m = fn.profile_session_metrics(read_traffic(spark, folder), active, {p.name: day}, metrics)
+    return m.select(*fn.SESSION_KEY, *metrics)
 
 
 def session_page_views(spark: SparkSession, folder: str, profile: str = "A", ds=...) -> DataFrame:
@@ -92,12 +92,14 @@ def session_conversions(spark: SparkSession, folder: str, profile: str = "A", ds
 
 def profile_metrics(traffic: DataFrame, orders: DataFrame, dates: "dict[str, str | None]") -> DataFrame:
     """Both profiles' session metrics stacked, each profile on its own date
-    (``None``: every date); a session kept by both profiles appears twice."""
-    frames = []
-    for name, day in dates.items():
-        kept = fn.scope_traffic(traffic, name, day)
-        frames.append(fn.session_metrics(kept, fn.active_orders(orders, day), name))
-    return fn.union_profiles(frames)
+    (``None``: every date); a session kept by both profiles appears twice.
+    Both profiles are computed in one pass over the traffic."""
+    days = set(dates.values())
+    active = fn.active_orders(orders, None)
+    if None not in days:
+        active = active.where(F.col("ds").isin(sorted(days)))
+    m = fn.profile_session_metrics(traffic, active, dates)
+    return m.select(*fn.SESSION_KEY, *fn.METRICS)
 
 
 def profile_metrics_union(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,16 +179,11 @@ def session_channel_attach(spark: SparkSession, folder: str) -> DataFrame:
 
 def shop_daily_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Daily totals per shop and profile from the session metrics (no channels)."""
-    traffic, orders = read_traffic(spark, folder), _orders(spark, folder)
-    frames = []
-    for name in ("A", "B"):
-        kept = fn.scope_traffic(traffic, name, None)
-        m = fn.session_metrics(kept, fn.active_orders(orders, None), name,
-                               ["hp_pv", "dtl_pv", "cls_pv", "cart_pv", "order_num", "vaild_order_num"])
-        frames.append(m.withColumn("profile", F.lit(name)))
-    sums = [F.sum(c).cast("long").alias(c) for c in ("hp_pv", "dtl_pv", "cls_pv", "cart_pv", "order_num", "vaild_order_num")]
-    return (fn.union_profiles(frames).groupBy("ds", "shop_id", "profile")
-            .agg(F.count(F.lit(1)).alias("sessions"), *sums))
+    cols = ["hp_pv", "dtl_pv", "cls_pv", "cart_pv", "order_num", "vaild_order_num"]
+    m = fn.profile_session_metrics(read_traffic(spark, folder), fn.active_orders(_orders(spark, folder)),
+                                   {"A": None, "B": None}, cols)
+    return (m.groupBy("ds", "shop_id", "profile")
+            .agg(F.count(F.lit(1)).alias("sessions"), *[F.sum(c).cast("long").alias(c) for c in cols]))
 
 
 def channel_funnel_summary(spark: SparkSession, folder: str) -> DataFrame:
