@@ -38,10 +38,15 @@ def rejected_tokens(messages: DataFrame) -> DataFrame:
 
 
 def hot_key_share(pairs: DataFrame) -> DataFrame:
-    """Per (topic, k): pair count, value total and share of the topic's pairs."""
+    """Per (topic, k): pair count, value total and share of the topic's pairs.
+
+    Topic totals come from the per-key counts and are joined back; the totals
+    hold one row per topic, so adaptive execution broadcasts them once their
+    real size is known, instead of sending a whole topic to one task."""
     per = pairs.groupBy("topic", "k").agg(F.count(F.lit(1)).alias("pairs"), F.sum("v").cast("long").alias("total"))
-    topic_total = F.sum("pairs").over(Window.partitionBy("topic"))
-    return per.withColumn("share", F.col("pairs") / topic_total)
+    totals = per.groupBy("topic").agg(F.sum("pairs").alias("_topic_pairs"))
+    return (per.join(totals, "topic")
+            .select("topic", "k", "pairs", "total", (F.col("pairs") / F.col("_topic_pairs")).alias("share")))
 
 
 def running_max_before(df: DataFrame, keys: list[str], order: str, value: str, out: str,
