@@ -6,9 +6,10 @@ select and lay out features, split customers by a seeded hash of their id,
 train a random forest, score held-out customers by majority vote or averaged
 probabilities, and report accuracy and squared error.
 
-Fitted forests are saved under the shared folder, keyed by the input folder,
-layout, split and forest settings; later scoring jobs with the same settings
-load the saved forest instead of training again.
+Fitted forests are saved under the shared folder, keyed by the input table
+(path, size, file count and modification time), layout, split and forest
+settings; later scoring jobs with the same settings load the saved forest
+instead of training again.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import churn as C
-from ..session import fresh_dir, path_exists, shared_dir
-from ..sources.tables import read_table
+from ..session import fresh_dir, path_exists, path_signature, shared_dir
+from ..sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -133,8 +134,9 @@ def _sides(rows: DataFrame, fraction: float, seed: int) -> "tuple[DataFrame, Dat
 def model_path(spark: SparkSession, folder: str, layout: str, fraction: float, seed: int, forest: dict,
                sql: str = JOB_SQL) -> str:
     """Where the forest for these inputs and settings is kept."""
-    key = json.dumps({"folder": folder, "layout": layout, "fraction": fraction, "seed": seed, "sql": sql, **forest},
-                     sort_keys=True)
+    table = table_path(folder, "churn_features")
+    key = json.dumps({"table": table, "data": path_signature(spark, table), "layout": layout, "fraction": fraction,
+                      "seed": seed, "sql": sql, **forest}, sort_keys=True)
     return f"{shared_dir(spark)}/models/forest-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
