@@ -37,7 +37,7 @@ def window_ends(ts: "str | Column", length_s: int, slide_s: int) -> Column:
 
 def sliding_rows(df: DataFrame, ts: str, length_s: int, slide_s: int) -> DataFrame:
     """Each row once per window containing it, with ``window_start`` and ``window_end``."""
-    out = df.select(F.explode(window_ends(ts, length_s, slide_s)).alias("window_end"), *df.columns)
+    out = with_window_end(df, ts, length_s, slide_s)
     start = F.timestamp_micros(F.unix_micros("window_end") - F.lit(int(length_s * MICROS)))
     return out.select(start.alias("window_start"), "window_end", *df.columns)
 
@@ -54,8 +54,21 @@ def pane_start(ts: str, pane_s: int) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / step) * step)
 
 
+def with_window_end(df: DataFrame, ts: str, length_s: int, slide_s: int, cols: "list[str] | None" = None) -> DataFrame:
+    """One row per (row, window containing it) with ``window_end`` first.
+
+    Uses Spark's own ``window()`` expansion (generated code, no arrays) when
+    the slide is at most the length, and the explicit list of window ends
+    when windows leave gaps, which ``window()`` does not allow."""
+    keep = cols if cols is not None else df.columns
+    if slide_s <= length_s:
+        end = spark_window(ts, length_s, slide_s).end
+        return df.select(end.alias("window_end"), *keep)
+    return df.select(F.explode(window_ends(ts, length_s, slide_s)).alias("window_end"), *keep)
+
+
 def _windowed_pairs(pairs: DataFrame, length_s: int, slide_s: int) -> DataFrame:
-    return pairs.select(F.explode(window_ends("ts", length_s, slide_s)).alias("window_end"), "k", "v")
+    return with_window_end(pairs, "ts", length_s, slide_s, ["k", "v"])
 
 
 def first_line(sql: "str | None") -> str:
@@ -106,8 +119,7 @@ def result_lines(result: DataFrame) -> DataFrame:
 
 
 def _side_windows(pairs: DataFrame, side: str, length_s: int, slide_s: int) -> DataFrame:
-    return (pairs.select(F.explode(window_ends("ts", length_s, slide_s)).alias("window_end"), "k", "v")
-            .withColumn("side", F.lit(side)))
+    return with_window_end(pairs, "ts", length_s, slide_s, ["k", "v"]).withColumn("side", F.lit(side))
 
 
 def cogroup(left: DataFrame, right: DataFrame, left_len: int, right_len: int, slide_s: int) -> DataFrame:
@@ -122,8 +134,7 @@ def cogroup(left: DataFrame, right: DataFrame, left_len: int, right_len: int, sl
 def _pane_sums(pairs: DataFrame, side: str, length_s: int, slide_s: int, pane_s: int) -> DataFrame:
     panes = (pairs.groupBy(pane_start("ts", pane_s).alias("pane"), "k")
              .agg(F.sum("v").alias("total"), F.count(F.lit(1)).alias("n")))
-    return (panes.select(F.explode(window_ends("pane", length_s, slide_s)).alias("window_end"), "k", "total", "n")
-            .withColumn("side", F.lit(side)))
+    return with_window_end(panes, "pane", length_s, slide_s, ["k", "total", "n"]).withColumn("side", F.lit(side))
 
 
 def join_sum(left: DataFrame, right: DataFrame, left_len: int, right_len: int, slide_s: int) -> DataFrame:
@@ -143,7 +154,7 @@ def key_counts(pairs: DataFrame, length_s: int, slide_s: int, keys=("topic", "k"
     pane = pane_seconds(length_s, slide_s)
     panes = (pairs.groupBy(pane_start("ts", pane).alias("pane"), *keys)
              .agg(F.count(F.lit(1)).alias("pairs"), F.sum("v").alias("total")))
-    return (panes.select(F.explode(window_ends("pane", length_s, slide_s)).alias("window_end"), *keys, "pairs", "total")
+    return (with_window_end(panes, "pane", length_s, slide_s, [*keys, "pairs", "total"])
             .groupBy("window_end", *keys)
             .agg(F.sum("pairs").cast("long").alias("pairs"), F.sum("total").cast("long").alias("total")))
 
@@ -163,7 +174,7 @@ def distinct_pairs_approx(pairs: DataFrame, length_s: int, slide_s: int, lg_k: i
     item = F.concat(F.col("k"), F.lit("\u0000"), F.col("v").cast("string"))
     panes = (pairs.groupBy(pane_start("ts", pane).alias("pane"), "topic")
              .agg(F.count(F.lit(1)).alias("pairs"), F.hll_sketch_agg(item, lg_k).alias("sk")))
-    win = (panes.select(F.explode(window_ends("pane", length_s, slide_s)).alias("window_end"), "topic", "pairs", "sk")
+    win = (with_window_end(panes, "pane", length_s, slide_s, ["topic", "pairs", "sk"])
            .groupBy("window_end", "topic")
            .agg(F.sum("pairs").cast("long").alias("pairs"), F.hll_union_agg("sk", True).alias("sk")))
     return win.select("window_end", "topic", "pairs", F.hll_sketch_estimate("sk").cast("long").alias("distinct_est"))
@@ -173,7 +184,7 @@ def value_quantiles_approx(pairs: DataFrame, length_s: int, slide_s: int, accura
     """Pair count, approximate median and 90th percentile of ``v`` per
     (window_end, topic); results are values present in the window, with rank
     error at most n / accuracy."""
-    w = pairs.select(F.explode(window_ends("ts", length_s, slide_s)).alias("window_end"), "topic", "v")
+    w = with_window_end(pairs, "ts", length_s, slide_s, ["topic", "v"])
     q = F.percentile_approx("v", [0.5, 0.9], accuracy)
     agg = w.groupBy("window_end", "topic").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("window_end", "topic", "n", F.col("q")[0].cast("long").alias("p50"),

@@ -67,13 +67,13 @@ def minute_key_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("same", F.col("normalized") == F.substring("stat_minute", 1, 12)))
 
 
-def series_trailing_mean(spark: SparkSession, folder: str, capacity: int = 3, method: str = "split") -> DataFrame:
+def series_trailing_mean(spark: SparkSession, folder: str, capacity: int = 3, method: str = "auto") -> DataFrame:
     s = _series(spark, folder).select("series_id", "shop_id", "seq", "pv")
     return S.trailing_mean(s, "pv", KEYS, ORDER, ROW_ID, capacity, method=method).select(
         "series_id", "shop_id", "seq", "pv", "trailing_mean")
 
 
-def series_above_trailing_mean(spark: SparkSession, folder: str, capacity: int = 3, method: str = "split") -> DataFrame:
+def series_above_trailing_mean(spark: SparkSession, folder: str, capacity: int = 3, method: str = "auto") -> DataFrame:
     s = _series(spark, folder).select("series_id", "shop_id", "seq", "pv")
     m = S.trailing_mean(s, "pv", KEYS, ORDER, ROW_ID, capacity, method=method)
     return m.select("series_id", "shop_id", "seq", "pv",
@@ -81,15 +81,17 @@ def series_above_trailing_mean(spark: SparkSession, folder: str, capacity: int =
 
 
 def series_impute_sentinel(spark: SparkSession, folder: str, sentinel: float = -1.0, default: float = 0.0,
-                           capacity: int = 3, method: str = "split") -> DataFrame:
+                           capacity: int = 3, method: str = "auto") -> DataFrame:
     s = _series(spark, folder).select("series_id", "shop_id", "seq", "pv")
     return S.impute_sentinel(s, "pv", KEYS, ORDER, ROW_ID, sentinel, default, capacity, method=method).select(
         "series_id", "shop_id", "seq", "pv", "pv_filled", "imputed")
 
 
 def clean_series(series: DataFrame, sentinel: float = -1.0, default: float = 0.0, capacity: int = 3,
-                 method: str = "split") -> DataFrame:
+                 method: str = "auto") -> DataFrame:
     """One pass of every cleaning step over a series frame."""
+    if method == "auto":
+        method = S.choose_method(series, KEYS)
     s = series.select("series_id", "shop_id", "seq", "pv",
                       coerce_double("amt_text", 0.0).alias("amt"),
                       minute_key_timestamp("stat_minute").alias("stat_ts"))
@@ -99,7 +101,7 @@ def clean_series(series: DataFrame, sentinel: float = -1.0, default: float = 0.0
     return s.select("series_id", "shop_id", "seq", "amt", "stat_ts", "pv_filled", "imputed", spike.alias("spike"))
 
 
-def series_clean(spark: SparkSession, folder: str, out: "str | None" = None, method: str = "split") -> DataFrame:
+def series_clean(spark: SparkSession, folder: str, out: "str | None" = None, method: str = "auto") -> DataFrame:
     """Clean the series, write the cleaned table to ``out`` and log how many
     minute keys did not convert.  Returns the cleaned table read back."""
     out = out or fresh_dir(spark, "series_clean")
