@@ -156,17 +156,33 @@ def report_load_stamp(spark: SparkSession, folder: str, as_of: "_dt.datetime | N
     return report_all_dates_rows(spark, folder, as_of)
 
 
+def write_report_table(spark: SparkSession, folder: str, table: str, as_of=None) -> None:
+    """Write the all-dates report partitioned by ``ds`` (dynamic overwrite)."""
+    sinks.write_partitioned(report_all_dates_rows(spark, folder, as_of), table, "ds")
+
+
+def rewrite_report_partition(spark: SparkSession, folder: str, table: str, partition: str = REPORT_DATE,
+                             as_of=None) -> None:
+    """Static overwrite of one date partition from the inputs; no other
+    partition folder is opened, and empty input leaves the partition empty."""
+    day_rows = report_all_dates_rows(spark, folder, as_of).where(F.col("ds") == partition)
+    sinks.overwrite_partition(day_rows, table, "ds", partition)
+
+
+def read_report_table(spark: SparkSession, table: str) -> DataFrame:
+    return sinks.read_partitioned(spark, table, _stored_schema()).select(*fn.REPORT_COLUMNS)
+
+
 def report_partition_overwrite(spark: SparkSession, folder: str, table: "str | None" = None,
                                partition: str = REPORT_DATE) -> DataFrame:
     """Write the all-dates report partitioned by ``ds``, then rewrite one
     partition twice from the same inputs (static overwrite).  Returns the table
     read back: reruns add no rows and leave other partitions untouched."""
     table = table or fresh_dir(spark, "report_partition_overwrite")
-    sinks.write_partitioned(report_all_dates_rows(spark, folder), table, "ds")
+    write_report_table(spark, folder, table)
     for _ in range(2):
-        day_rows = report_all_dates_rows(spark, folder).where(F.col("ds") == partition)
-        sinks.overwrite_partition(day_rows, table, "ds", partition)
-    return sinks.read_partitioned(spark, table, _stored_schema()).select(*fn.REPORT_COLUMNS)
+        rewrite_report_partition(spark, folder, table, partition)
+    return read_report_table(spark, table)
 
 
 def session_channel_attach(spark: SparkSession, folder: str) -> DataFrame:

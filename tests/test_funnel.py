@@ -96,3 +96,48 @@ def test_hot_session_gives_same_counts(spark):
 def test_matches_reference_sql(spark, name, job, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches(job(spark, path), path, load_sql(fr.__file__, SQL_DIR, name))
+
+
+def test_daily_funnel_and_channel_summary_match_reference_sql(spark, sf001):
+    for name, job in (("shop_daily_funnel", fr.shop_daily_funnel), ("channel_funnel_summary", fr.channel_funnel_summary)):
+        assert_matches(job(spark, sf001), sf001, load_sql(fr.__file__, SQL_DIR, name))
+
+
+def _file_digests(folder):
+    import hashlib
+    out = {}
+    for root, _, files in os.walk(folder):
+        for f in files:
+            path = os.path.join(root, f)
+            with open(path, "rb") as fh:
+                out[os.path.relpath(path, folder)] = hashlib.sha256(fh.read()).hexdigest()
+    return out
+
+
+def test_partition_rewrite_spares_other_partitions(spark, sf001, scratch):
+    from shoplytics.sources import sinks
+    from .oracle import rows_of
+    table = os.path.join(scratch, "report")
+    fr.write_report_table(spark, sf001, table)
+    before = {k: v for k, v in _file_digests(table).items() if k.startswith("ds=") and not k.startswith("ds=2016-06-01")}
+    for _ in range(2):
+        fr.rewrite_report_partition(spark, sf001, table, "2016-06-01")
+    after = {k: v for k, v in _file_digests(table).items() if k.startswith("ds=") and not k.startswith("ds=2016-06-01")}
+    assert after == before and before
+    cols = [c for c in fn.REPORT_COLUMNS if c != "upt_time"]
+    back = fr.read_report_table(spark, table)
+    assert rows_of(back.select(*cols)) == rows_of(fr.report_all_dates_rows(spark, sf001).select(*cols))
+    assert rows_of(fr.report_partition_overwrite(spark, sf001).select(*cols)) == rows_of(back.select(*cols))
+    # An empty rewrite leaves the partition empty.
+    empty = fr.report_all_dates_rows(spark, sf001).where(F.lit(False))
+    sinks.overwrite_partition(empty, table, "ds", "2016-06-01")
+    assert fr.read_report_table(spark, table).where(F.col("ds") == "2016-06-01").count() == 0
+
+
+def test_report_stamp_is_one_instant(spark, sf001):
+    as_of = dt.datetime(2016, 6, 5, tzinfo=dt.timezone.utc)
+    stamps = {r.upt_time for r in fr.report_load_stamp(spark, sf001, as_of).select("upt_time").distinct().collect()}
+    assert stamps == {dt.datetime(2016, 6, 5)}
+    report = fr.shop_session_report(spark, sf001)
+    assert report.select("upt_time").distinct().count() == 1
+    assert {r.ds for r in report.select("ds").distinct().collect()} <= {"2015-06-01", "2016-06-01"}

@@ -139,3 +139,9 @@ def test_strict_validation_fails(spark, sf001):
 def test_matches_reference_sql(spark, name, job, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches(job(spark, path), path, load_sql(kv.__file__, "kv_reports_sql", name))
+
+
+def test_key_counts_and_archive_sql(spark, sf001):
+    from shoplytics.operators import windows as W2
+    counts = W2.key_counts(kv._pairs(spark, sf001), 60, 2).select("window_end", "topic", "k", "pairs", "total")
+    assert_matches(counts, sf001, load_sql(kv.__file__, "kv_reports_sql", "kv_window_key_sums"))
