@@ -252,6 +252,11 @@ def profile_session_metrics(traffic: DataFrame, active: "DataFrame | None", date
     has no pages for are 0.
     """
     wanted = list(metrics or METRICS)
+    days = set(dates.values())
+    if None not in days:
+        # An explicit date list reaches the scan, so a table partitioned by
+        # ds only reads the profiles' dates.
+        traffic = traffic.where(F.col("ds").isin(sorted(days)))
     typed = typed_traffic(traffic)
     per_profile = []
     keep_any = F.lit(False)

@@ -57,10 +57,11 @@ def churn_labeled_features(spark: SparkSession, folder: str) -> DataFrame:
 def churn_labeled_features_strict(spark: SparkSession, folder: str, strict: bool = False,
                                   quarantine: "str | None" = None) -> DataFrame:
     """Rows with no bad cell, laid out strictly.  Rejected rows are written to
-    ``quarantine`` with their first bad column; ``strict`` fails on any."""
+    the new folder ``quarantine`` with their first bad column; ``strict`` fails
+    on any."""
     passing, rejected = C.strict_features(_churn(spark, folder))
     quarantine = quarantine or fresh_dir(spark, "churn_quarantine")
-    rejected.write.mode("overwrite").parquet(quarantine)
+    rejected.write.parquet(quarantine)
     if strict:
         n = spark.read.parquet(quarantine).count()
         if n:

@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from ..operators import quality as q
 from ..session import fresh_dir
-from ..sources import sinks
 from ..sources.tables import TRAFFIC_COLUMNS, TRAFFIC_SCHEMA, read_table, read_traffic
 
 
@@ -32,11 +31,12 @@ def traffic_heavy_sessions(spark: SparkSession, folder: str, n: int = 10) -> Dat
 def traffic_ingest_validate(spark: SparkSession, folder: str, out: "str | None" = None) -> DataFrame:
     """Read traffic with the declared all-string schema, write rows passing every
     rule to ``<out>/clean`` partitioned by ds and the rest with their reason to
-    ``<out>/quarantine``.  Returns the quarantine read back."""
+    ``<out>/quarantine``; ``out`` must not exist yet.  Returns the quarantine
+    read back."""
     out = out or fresh_dir(spark, "traffic_ingest")
     checked = q.ingest_reason(read_traffic(spark, folder))
-    sinks.write_partitioned(checked.where(F.col("reason").isNull()).drop("reason"), f"{out}/clean", "ds")
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.where(F.col("reason").isNull()).drop("reason").write.partitionBy("ds").parquet(f"{out}/clean")
+    checked.where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
     schema = T.StructType(TRAFFIC_SCHEMA.fields + [T.StructField("reason", T.StringType())])
     return spark.read.schema(schema).parquet(f"{out}/quarantine").select(*TRAFFIC_COLUMNS, "reason")
 

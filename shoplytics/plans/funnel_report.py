@@ -210,3 +210,30 @@ def channel_funnel_summary(spark: SparkSession, folder: str) -> DataFrame:
                  F.count_distinct("session_id", "shop_id").alias("sessions"),
                  F.sum("order_num").cast("long").alias("order_num"),
                  F.sum("vaild_order_num").cast("long").alias("vaild_order_num")))
+
+
+def shop_funnel_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date, shop and profile: how shop-page traffic converts.
+
+    ``shop_views`` = home + user-defined + category page views;
+    ``detail_rate`` = product views reached from shop pages per shop view;
+    ``cart_session_rate`` and ``order_session_rate`` = share of sessions with
+    a cart or an order after shop navigation; ``valid_order_share`` = valid
+    orders per order.  Rates are NULL when their denominator is 0.
+    """
+    cols = ["hp_pv", "ud_pv", "cls_pv", "dtl_pv", "cart_pv", "order_num", "vaild_order_num"]
+    m = fn.profile_session_metrics(read_traffic(spark, folder), fn.active_orders(_orders(spark, folder)),
+                                   {"A": None, "B": None}, cols)
+    per = m.groupBy("ds", "shop_id", "profile").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum(F.col("hp_pv") + F.col("ud_pv") + F.col("cls_pv")).cast("long").alias("shop_views"),
+        F.sum("dtl_pv").cast("long").alias("detail_views"),
+        F.count_if(F.col("cart_pv") > 0).alias("_cart_sessions"),
+        F.count_if(F.col("order_num") > 0).alias("_order_sessions"),
+        F.sum("order_num").alias("_orders"), F.sum("vaild_order_num").alias("_valid"))
+    return per.select(
+        "ds", "shop_id", "profile", "sessions", "shop_views", "detail_views",
+        F.try_divide(F.col("detail_views").cast("double"), F.col("shop_views")).alias("detail_rate"),
+        F.try_divide(F.col("_cart_sessions").cast("double"), F.col("sessions")).alias("cart_session_rate"),
+        F.try_divide(F.col("_order_sessions").cast("double"), F.col("sessions")).alias("order_session_rate"),
+        F.try_divide(F.col("_valid").cast("double"), F.col("_orders")).alias("valid_order_share"))

@@ -102,10 +102,11 @@ def clean_series(series: DataFrame, sentinel: float = -1.0, default: float = 0.0
 
 
 def series_clean(spark: SparkSession, folder: str, out: "str | None" = None, method: str = "auto") -> DataFrame:
-    """Clean the series, write the cleaned table to ``out`` and log how many
-    minute keys did not convert.  Returns the cleaned table read back."""
+    """Clean the series, write the cleaned table to the new folder ``out`` and
+    log how many minute keys did not convert.  Returns the cleaned table read
+    back."""
     out = out or fresh_dir(spark, "series_clean")
-    clean_series(_series(spark, folder), method=method).write.mode("overwrite").parquet(out)
+    clean_series(_series(spark, folder), method=method).write.parquet(out)
     cleaned = spark.read.parquet(out)
     bad = cleaned.where(F.col("stat_ts").isNull()).count()
     log.info("series_clean: %d minute keys did not convert", bad)

@@ -141,3 +141,9 @@ def test_report_stamp_is_one_instant(spark, sf001):
     report = fr.shop_session_report(spark, sf001)
     assert report.select("upt_time").distinct().count() == 1
     assert {r.ds for r in report.select("ds").distinct().collect()} <= {"2015-06-01", "2016-06-01"}
+
+
+def test_conversion_matches_reference_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_matches(fr.shop_funnel_conversion(spark, folder), folder,
+                       load_sql(fr.__file__, SQL_DIR, "shop_funnel_conversion"))
