@@ -201,3 +201,16 @@ def archive_stream(messages: DataFrame, out: str, checkpoint: str, trigger: "dic
     and its checkpoint make restarts neither lose nor repeat lines."""
     lines = messages.where(F.col("value").isNotNull()).select("value")
     return _start(lines.writeStream.format("text").option("path", out), checkpoint, trigger)
+
+
+def query_file_versions(spark, path: str) -> Callable[[], DataFrame]:
+    """A ``versions`` source for ``live_window_sql_stream`` backed by one SQL
+    file: it is read again for every micro-batch (through Spark, so the file
+    may live on shared storage), and its text applies to every window.  A
+    missing file fails the batch; an empty file means the default query."""
+    def versions() -> DataFrame:
+        text = spark.read.option("wholetext", True).text(path).first()
+        sql = text.value if text is not None and text.value.strip() else "select * from kv"
+        return spark.createDataFrame([(0, 0, sql)], "version_id long, valid_from long, sql_text string").select(
+            "version_id", F.timestamp_seconds("valid_from").alias("valid_from"), "sql_text")
+    return versions

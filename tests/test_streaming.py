@@ -106,3 +106,16 @@ def test_key_sums_and_archive(spark, scratch):
     run(J.archive_stream(read_message_files(spark, src), f"{scratch}/a", f"{scratch}/ac", trigger=NOW))
     want = Counter(r[5] for c in CHUNKS for r in c if r[5] is not None)
     assert Counter(r.value for r in spark.read.text(f"{scratch}/a").collect()) == want
+
+
+def test_query_file_is_reread_every_batch(spark, scratch):
+    src = os.path.join(scratch, "in")
+    qfile = os.path.join(scratch, "query.sql")
+    with open(qfile, "w") as fh:
+        fh.write("select count(*) as n from kv\nignored second line\n")
+    for rows in CHUNKS + END:
+        write_chunk(spark, src, rows)
+    run(J.live_window_sql_stream(read_message_files(spark, src), J.query_file_versions(spark, qfile),
+                                 f"{scratch}/f", f"{scratch}/fc", length_s=4, trigger=NOW))
+    got = sorted((r.window_end, r.line) for r in spark.read.parquet(f"{scratch}/f").collect())
+    assert got == [(t(2), "2"), (t(4), "5"), (t(6), "3"), (t(12), "1"), (t(14), "1")]
