@@ -106,26 +106,34 @@ def live_window_sql_stream(messages: DataFrame, versions: Callable[[], DataFrame
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = _restore(batch)
-        texts = sorted(versions().select("version_id", F.unix_micros("valid_from").alias("valid_from"),
-                                         "sql_text").collect(), key=lambda r: r.valid_from)
-        parts = []
-        for i, v in enumerate(texts):
-            line = first_line(v.sql_text)
-            if not line:
-                continue
-            end = F.unix_micros("window_end")
-            cond = end >= F.lit(v.valid_from)
-            if i + 1 < len(texts):
-                cond = cond & (end < F.lit(texts[i + 1].valid_from))
-            result = sql_per_window(rows.where(cond), line)
-            fields = [c for c in result.columns if c != "window_end"]
-            parts.append(result.select("window_end", F.lit(v.version_id).cast("long").alias("version_id"),
-                                       result_line(result, fields).alias("line")))
-        merged = parts[0] if parts else spark.createDataFrame([], "window_end timestamp, version_id long, line string")
-        for p in parts[1:]:
-            merged = merged.unionByName(p)
-        merged.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        # The batch feeds one plan per query text, so it is computed once.
+        rows = _restore(batch).persist()
+        try:
+            span = rows.agg(F.min(F.unix_micros("window_end")).alias("lo"),
+                            F.max(F.unix_micros("window_end")).alias("hi")).first()
+            texts = sorted(versions().select("version_id", F.unix_micros("valid_from").alias("valid_from"),
+                                             "sql_text").collect(), key=lambda r: r.valid_from)
+            parts = []
+            for i, v in enumerate(texts):
+                line = first_line(v.sql_text)
+                until = texts[i + 1].valid_from if i + 1 < len(texts) else None
+                if not line or span.lo is None or span.hi < v.valid_from or (until is not None and span.lo >= until):
+                    continue
+                end = F.unix_micros("window_end")
+                cond = end >= F.lit(v.valid_from)
+                if until is not None:
+                    cond = cond & (end < F.lit(until))
+                result = sql_per_window(rows.where(cond), line)
+                fields = [c for c in result.columns if c != "window_end"]
+                parts.append(result.select("window_end", F.lit(v.version_id).cast("long").alias("version_id"),
+                                           result_line(result, fields).alias("line")))
+            merged = parts[0] if parts else spark.createDataFrame(
+                [], "window_end timestamp, version_id long, line string")
+            for p in parts[1:]:
+                merged = merged.unionByName(p)
+            merged.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
 
     return _start(held.writeStream.outputMode("append").foreachBatch(emit), checkpoint, trigger)
 
