@@ -208,8 +208,9 @@ def churn_forest_train_evaluate(spark: SparkSession, folder: str, sql: str = JOB
     result = C.metrics(scored).collect()[0]
     log.info("held-out rows %d, accuracy %.4f, mean squared error %.4f", result.n, result.accuracy or 0.0,
              result.mse or 0.0)
-    for r in scored.orderBy(C.ID).limit(preview).collect():
-        log.debug("cust %s label %s prediction %s", r[C.ID], r.label, r.prediction)
+    shown = scored.orderBy(C.ID).limit(preview).collect()
+    log.info("first %d held-out predictions (cust_id, label, prediction):\n%s", len(shown),
+             "\n".join(f"{r[C.ID]}\t{r.label}\t{r.prediction}" for r in shown))
     return scored
 
 

@@ -145,3 +145,24 @@ def test_key_counts_and_archive_sql(spark, sf001):
     from shoplytics.operators import windows as W2
     counts = W2.key_counts(kv._pairs(spark, sf001), 60, 2).select("window_end", "topic", "k", "pairs", "total")
     assert_matches(counts, sf001, load_sql(kv.__file__, "kv_reports_sql", "kv_window_key_sums"))
+
+
+def test_read_delimited_file_as_view(spark, scratch):
+    from shoplytics.sources.delimited import read_delimited
+    path = os.path.join(scratch, "people.txt")
+    # Made-up roster lines, including a line without a comma and extra fields.
+    with open(path, "w") as fh:
+        fh.write("Ann, 29\nBob,  41 ,x\nno comma here\n, 7\n")
+    read_delimited(spark, path, ["name", "age"], view="people", trim=("age",))
+    got = [tuple(r) for r in spark.sql("SELECT name, age FROM people").collect()]
+    assert sorted(got, key=str) == sorted([("Ann", "29"), ("Bob", "41"), ("no comma here", None), ("", "7")], key=str)
+
+
+def test_folder_publish_round_trip(spark, sf001, scratch):
+    sink = os.path.join(scratch, "topics")
+    msgs = kv.kv_pairs_publish(spark, sf001, sink=sink)
+    back = spark.read.json(sink)
+    assert Counter(r.value for r in back.collect()) == Counter(r.value for r in msgs.collect())
+    assert {r.topic for r in back.select("topic").distinct().collect()} == {"pairs_out"}
+    lines = kv.replay_lines_publish(spark, sf001, sink=os.path.join(scratch, "replay"), copies=2)
+    assert spark.read.json(os.path.join(scratch, "replay")).count() == lines.count()

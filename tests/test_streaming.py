@@ -119,3 +119,12 @@ def test_query_file_is_reread_every_batch(spark, scratch):
                                  f"{scratch}/f", f"{scratch}/fc", length_s=4, trigger=NOW))
     got = sorted((r.window_end, r.line) for r in spark.read.parquet(f"{scratch}/f").collect())
     assert got == [(t(2), "2"), (t(4), "5"), (t(6), "3"), (t(12), "1"), (t(14), "1")]
+
+
+def test_archive_restart_neither_loses_nor_repeats(spark, scratch):
+    src, out, cp = f"{scratch}/in", f"{scratch}/a", f"{scratch}/ac"
+    for rows in CHUNKS:
+        write_chunk(spark, src, rows)
+        run(J.archive_stream(read_message_files(spark, src), out, cp, trigger=NOW))
+    want = Counter(r[5] for c in CHUNKS for r in c if r[5] is not None)
+    assert Counter(r.value for r in spark.read.text(out).collect()) == want
