@@ -58,6 +58,7 @@ def heavy_sessions(traffic: DataFrame, n: int = 10) -> DataFrame:
                 F.count_distinct("ds").alias("dates"),
                 F.count_distinct(shop).alias("shops")))
     top = per.orderBy(F.col("rows").desc(), F.col("session_id").asc()).limit(n)
+    # The rank window runs over the n rows left after the limit only.
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("rows").desc(), F.col("session_id").asc())).cast("int"))
     return ranked.select("rank", "session_id", "rows", "dates", "shops",
