@@ -194,18 +194,28 @@ def churn_forest_param_grid(spark: SparkSession, folder: str, fraction: float =
     return out
 
 
-def churn_forest_train_evaluate(spark: SparkSession, folder: str, sql: str = JOB_SQL,
-                                fraction: float = FRACTION, seed: int = SEED, preview: int = 200,
-                                **forest) -> DataFrame:
-    """The churn job: select rows by SQL, split, train, score held-out
-    customers by majority vote, log accuracy, squared error and a preview."""
+def train_and_evaluate(spark: SparkSession, folder: str, sql: str = JOB_SQL, fraction: float = FRACTION,
+                       seed: int = SEED, **forest) -> "tuple[RandomForestClassificationModel, DataFrame, DataFrame]":
+    """The churn job as a library call: select rows by SQL, split by seed,
+    train (or load) the forest, score held-out customers by majority vote.
+    Returns the model, the predictions (cust_id, label, prediction) and a
+    one-row frame of n, accuracy and mean squared error."""
     settings = {**FOREST, **forest}
     selected = churn_feature_select(spark, folder, sql)
     train, test = _sides(C.labeled_features(selected), fraction, seed)
     path = model_path(spark, folder, "lenient", fraction, seed, settings, sql)
-    fit_or_load(spark, train, path, seed, settings)
+    model = fit_or_load(spark, train, path, seed, settings)
     scored = C.score_hard(path, settings["num_trees"], test).select(C.ID, "label", "prediction")
-    result = C.metrics(scored).collect()[0]
+    return model, scored, C.metrics(scored)
+
+
+def churn_forest_train_evaluate(spark: SparkSession, folder: str, sql: str = JOB_SQL,
+                                fraction: float = FRACTION, seed: int = SEED, preview: int = 200,
+                                **forest) -> DataFrame:
+    """The churn job: select rows by SQL, split, train, score held-out
+    customers by majority vote, log accuracy, squared error and a preview."""
+    _, scored, metrics = train_and_evaluate(spark, folder, sql, fraction, seed, **forest)
+    result = metrics.collect()[0]
     log.info("held-out rows %d, accuracy %.4f, mean squared error %.4f", result.n, result.accuracy or 0.0,
              result.mse or 0.0)
     shown = scored.orderBy(C.ID).limit(preview).collect()

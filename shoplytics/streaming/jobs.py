@@ -51,6 +51,13 @@ def _pairs(messages: DataFrame, topics: "list[str] | None", watermark: str) -> D
             .where(F.col("v").isNotNull()))
 
 
+def start_stream(df: DataFrame, fmt: str, path: str, checkpoint: str, trigger: "dict | None" = None,
+                 output_mode: str = "append") -> StreamingQuery:
+    """Start any streaming frame into a file sink on a fixed trigger (default:
+    every 2 seconds) with a checkpoint, so a restart resumes where it stopped."""
+    return _start(df.writeStream.outputMode(output_mode).format(fmt).option("path", path), checkpoint, trigger)
+
+
 def _start(writer, checkpoint: str, trigger: "dict | None", name: "str | None" = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER))
     if name:

@@ -166,3 +166,15 @@ def test_folder_publish_round_trip(spark, sf001, scratch):
     assert {r.topic for r in back.select("topic").distinct().collect()} == {"pairs_out"}
     lines = kv.replay_lines_publish(spark, sf001, sink=os.path.join(scratch, "replay"), copies=2)
     assert spark.read.json(os.path.join(scratch, "replay")).count() == lines.count()
+
+
+def test_lines_render_lists_and_prefix(spark):
+    from shoplytics.sources.sinks import result_line
+    df = spark.createDataFrame([("a", [1, 3], None)], "k string, vs array<bigint>, n long")
+    assert df.select(result_line(df, prefix="w1: ").alias("l")).collect()[0].l == "w1: a,[1,3],null"
+
+
+def test_read_sql_over_folder(spark, sf001):
+    from shoplytics.sources.catalog import read_sql
+    n = read_sql(spark, "SELECT count(*) AS n FROM order_dim", sf001, ("order_dim",)).collect()[0].n
+    assert n == spark.read.parquet(os.path.join(sf001, "order_dim.parquet")).count()
