@@ -9,9 +9,10 @@ later than that are dropped by Spark to keep the state bounded.
   ``(window, k, v) -> count`` in append mode, so every window reaches
   ``foreachBatch`` whole and exactly once after it closes.  The held state
   does not depend on the query text, so the text may change between batches.
-* Two topics with different window lengths: one stateful aggregate over the
-  longer window; rows of the shorter side are kept only in the last
-  ``length`` seconds of each window.  No stream-stream join is needed.
+* Two topics with different window lengths: windows of the longer length;
+  rows of the shorter side are kept only in the last ``length`` seconds of
+  each window.  No stream-stream join is needed.  The join sums first
+  aggregate per pane, then per window (two chained stateful aggregations).
 * Outputs go to file sinks or idempotent per-batch folders keyed by batch
   id, so a replayed batch after a failure overwrites its own output.
 """
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.pairs import comma_tokens, token_key, token_value
-from ..operators.windows import first_line, result_lines, spark_window, sql_per_window
+from ..operators.windows import first_line, pane_seconds, result_lines, spark_window, sql_per_window
 from ..sources.sinks import result_line
 
 DEFAULT_WATERMARK = "35 minutes"
@@ -159,12 +160,26 @@ def join_sum_stream(messages: DataFrame, out: str, checkpoint: str, left_topic:
                     right_topic: str = "pairs_b", left_len: int = 60, right_len: int = 4, slide_s: int = 2,
                     watermark: str = DEFAULT_WATERMARK, trigger: "dict | None" = None) -> StreamingQuery:
     """Per closed window and key present on both sides: the sum of both sides'
-    values, each counted once.  Written once per window to a Parquet file sink."""
-    w = _two_sided(messages, left_topic, right_topic, left_len, right_len, slide_s, watermark)
+    values, each counted once.  Written once per window to a Parquet file sink.
+
+    Two chained stateful aggregations keep the state small: pairs are first
+    summed per pane (the gcd of the lengths and the slide) and topic, and only
+    the pane sums enter the sliding windows (through ``window_time``), so a
+    busy key costs one state row per pane, not one per message and window.
+    """
+    pairs = _pairs(messages, [left_topic, right_topic], watermark)
+    pane = pane_seconds(left_len, right_len, slide_s)
+    panes = pairs.groupBy(F.window("ts", f"{pane} seconds").alias("pane"), "topic", "k").agg(
+        F.sum("v").alias("total"), F.count(F.lit(1)).alias("n"))
+    longest = max(left_len, right_len)
+    w = panes.select(spark_window(F.window_time("pane"), longest, slide_s).alias("window"),
+                     F.col("pane.start").alias("pane_start"), "topic", "k", "total", "n")
+    side_len = F.when(F.col("topic") == left_topic, F.lit(left_len)).otherwise(F.lit(right_len))
+    w = w.where(F.unix_micros("pane_start") >= F.unix_micros(F.col("window.end")) - side_len * F.lit(1_000_000))
     agg = w.groupBy("window", "k").agg(
-        F.sum("v").alias("total"),
-        F.count(F.when(F.col("is_left"), F.lit(1))).alias("nl"),
-        F.count(F.when(~F.col("is_left"), F.lit(1))).alias("nr"))
+        F.sum("total").alias("total"),
+        F.sum(F.when(F.col("topic") == left_topic, F.col("n")).otherwise(0)).alias("nl"),
+        F.sum(F.when(F.col("topic") == right_topic, F.col("n")).otherwise(0)).alias("nr"))
     result = agg.where((F.col("nl") > 0) & (F.col("nr") > 0)).select(
         F.col("window.end").alias("window_end"), "k", F.col("total").cast("long").alias("total"))
     return _start(result.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, trigger)
