@@ -98,10 +98,10 @@ def test_feature_profile_counts(spark, sf001):
     ("prediction_preview", cm.prediction_preview),
 ])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, name, job, folder):
+def test_matches_duckdb_sql(spark, name, job, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches(job(spark, path), path, load_sql(cm.__file__, "churn_model_sql", name))
 
 
-def test_feature_profile_matches_reference_sql(spark, sf001):
+def test_feature_profile_matches_duckdb_sql(spark, sf001):
     assert_matches(cm.churn_feature_profile(spark, sf001), sf001, load_sql(cm.__file__, "churn_model_sql", "churn_feature_profile"))

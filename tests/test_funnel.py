@@ -93,12 +93,12 @@ def test_hot_session_gives_same_counts(spark):
     ("session_channel_attach", fr.session_channel_attach),
 ])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, name, job, folder):
+def test_matches_duckdb_sql(spark, name, job, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches(job(spark, path), path, load_sql(fr.__file__, SQL_DIR, name))
 
 
-def test_daily_funnel_and_channel_summary_match_reference_sql(spark, sf001):
+def test_daily_funnel_and_channel_summary_match_duckdb_sql(spark, sf001):
     for name, job in (("shop_daily_funnel", fr.shop_daily_funnel), ("channel_funnel_summary", fr.channel_funnel_summary)):
         assert_matches(job(spark, sf001), sf001, load_sql(fr.__file__, SQL_DIR, name))
 
@@ -143,7 +143,7 @@ def test_report_stamp_is_one_instant(spark, sf001):
     assert {r.ds for r in report.select("ds").distinct().collect()} <= {"2015-06-01", "2016-06-01"}
 
 
-def test_conversion_matches_reference_sql(spark, sf001, odd):
+def test_conversion_matches_duckdb_sql(spark, sf001, odd):
     for folder in (sf001, odd):
         assert_matches(fr.shop_funnel_conversion(spark, folder), folder,
                        load_sql(fr.__file__, SQL_DIR, "shop_funnel_conversion"))

@@ -136,7 +136,7 @@ def test_strict_validation_fails(spark, sf001):
     ("roster_delimited_sql", kv.roster_delimited_sql),
 ])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, name, job, folder):
+def test_matches_duckdb_sql(spark, name, job, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches(job(spark, path), path, load_sql(kv.__file__, "kv_reports_sql", name))
 

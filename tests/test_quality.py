@@ -19,7 +19,7 @@ from .oracle import assert_matches, duck
     ("session_channel_fanout", dq.session_channel_fanout),
 ])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, name, job, folder):
+def test_matches_duckdb_sql(spark, name, job, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches(job(spark, path), path, load_sql(dq.__file__, "data_quality_sql", name))
 

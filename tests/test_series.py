@@ -106,6 +106,6 @@ def test_strict_minute_keys_fail(spark, odd):
     ("series_clean", sc.series_clean),
 ])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, name, job, folder):
+def test_matches_duckdb_sql(spark, name, job, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches(job(spark, path), path, load_sql(sc.__file__, "series_cleaning_sql", name))
