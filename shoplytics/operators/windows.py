@@ -118,17 +118,22 @@ def result_lines(result: DataFrame) -> DataFrame:
     return result.select("window_end", result_line(result, fields).alias("line"))
 
 
-def _side_windows(pairs: DataFrame, side: str, length_s: int, slide_s: int) -> DataFrame:
-    return with_window_end(pairs, "ts", length_s, slide_s, ["k", "v"]).withColumn("side", F.lit(side))
-
-
 def cogroup(left: DataFrame, right: DataFrame, left_len: int, right_len: int, slide_s: int) -> DataFrame:
     """Per (window_end, k) with a pair on either side: both sides' values,
-    ascending, duplicates kept, empty when a side has none."""
-    both = _side_windows(left, "L", left_len, slide_s).unionByName(_side_windows(right, "R", right_len, slide_s))
-    return (both.groupBy("window_end", "k").agg(
-        F.sort_array(F.collect_list(F.when(F.col("side") == "L", F.col("v")))).alias("left_values"),
-        F.sort_array(F.collect_list(F.when(F.col("side") == "R", F.col("v")))).alias("right_values")))
+    ascending, duplicates kept, empty when a side has none.
+
+    Values are first collected per pane and key, so the window fan-out copies
+    one short list per pane instead of every value."""
+    pane = pane_seconds(left_len, right_len, slide_s)
+
+    def side(pairs: DataFrame, name: str, length_s: int) -> DataFrame:
+        panes = pairs.groupBy(pane_start("ts", pane).alias("pane"), "k").agg(F.collect_list("v").alias("vs"))
+        return with_window_end(panes, "pane", length_s, slide_s, ["k", "vs"]).withColumn("side", F.lit(name))
+
+    both = side(left, "L", left_len).unionByName(side(right, "R", right_len))
+    return both.groupBy("window_end", "k").agg(
+        F.sort_array(F.flatten(F.collect_list(F.when(F.col("side") == "L", F.col("vs"))))).alias("left_values"),
+        F.sort_array(F.flatten(F.collect_list(F.when(F.col("side") == "R", F.col("vs"))))).alias("right_values"))
 
 
 def _pane_sums(pairs: DataFrame, side: str, length_s: int, slide_s: int, pane_s: int) -> DataFrame:
