@@ -276,9 +276,9 @@ def profile_session_metrics(traffic: DataFrame, active: "DataFrame | None", date
     if "vaild_order_num" in wanted:
         if active is None:
             raise ValueError("vaild_order_num needs the active orders")
-        # The split tests the aggregate's own output, so Catalyst cannot push it
-        # below the aggregation and both branches reuse one shuffle.
-        is_order = F.when(F.col("mask") >= 0, F.col("kind") == "o")
+        # Both branches filter on the item kind, which Catalyst pushes below
+        # the first aggregation: each branch aggregates only its own items.
+        is_order = F.col("kind") == "o"
         orders = flag_valid_codes(per_id.where(is_order), active, "id", "_valid")
         orders = orders.withColumn(
             "mask", F.col("mask") + F.when(F.col("_valid"), F.lit(1 << _BITS["vaild_order_num"])).otherwise(0)
