@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -72,9 +73,11 @@ def _windowed_pairs(pairs: DataFrame, length_s: int, slide_s: int) -> DataFrame:
 
 
 def first_line(sql: "str | None") -> str:
-    """The first line of a query text ('' when the text or its first line is empty)."""
+    """The first line of a query text without a trailing semicolon ('' when the
+    text or its first line is empty)."""
     text = sql or ""
-    return text.splitlines()[0].strip() if text.strip() else ""
+    line = text.splitlines()[0].strip() if text.strip() else ""
+    return line.rstrip(";").rstrip()
 
 
 def sql_per_window(windowed: DataFrame, sql: str) -> DataFrame:
@@ -93,9 +96,12 @@ def sql_per_window(windowed: DataFrame, sql: str) -> DataFrame:
         return spark.createDataFrame([], "window_end timestamp")
     view = f"kv_windows_{uuid.uuid4().hex[:12]}"
     windowed.select("window_end", "k", "v").createOrReplaceTempView(view)
-    return spark.sql(
-        f"SELECT w.window_end, q.* FROM (SELECT DISTINCT window_end FROM {view}) w, "
-        f"LATERAL (WITH kv AS (SELECT k, v FROM {view} r WHERE r.window_end = w.window_end) {line}) q")
+    try:
+        return spark.sql(
+            f"SELECT w.window_end, q.* FROM (SELECT DISTINCT window_end FROM {view}) w, "
+            f"LATERAL (WITH kv AS (SELECT k, v FROM {view} r WHERE r.window_end = w.window_end) {line}) q")
+    except AnalysisException as err:
+        raise ValueError(f"query cannot run once per window in one plan: {line!r}: {err}") from err
 
 
 def window_sql(pairs: DataFrame, sql: str, length_s: int = 60, slide_s: int = 2) -> DataFrame:

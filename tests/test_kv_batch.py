@@ -178,3 +178,12 @@ def test_read_sql_over_folder(spark, sf001):
     from shoplytics.sources.catalog import read_sql
     n = read_sql(spark, "SELECT count(*) AS n FROM order_dim", sf001, ("order_dim",)).collect()[0].n
     assert n == spark.read.parquet(os.path.join(sf001, "order_dim.parquet")).count()
+
+
+def test_window_sql_first_line_and_errors(spark):
+    df = kv_frame(spark, LEFT)
+    plain = W.window_sql(df, "select k, sum(v) as s from kv group by k", 4, 2).collect()
+    semi = W.window_sql(df, "select k, sum(v) as s from kv group by k;\nselect 1", 4, 2).collect()
+    assert sorted(plain) == sorted(semi)
+    with pytest.raises(ValueError):
+        W.window_sql(df, "select k, sum(v) from kv group by rollup(k)", 4, 2)
