@@ -147,3 +147,13 @@ def test_conversion_matches_duckdb_sql(spark, sf001, odd):
     for folder in (sf001, odd):
         assert_matches(fr.shop_funnel_conversion(spark, folder), folder,
                        load_sql(fr.__file__, SQL_DIR, "shop_funnel_conversion"))
+
+
+def test_metrics_unchanged_by_repartitioning(spark, odd):
+    from .oracle import rows_of
+    traffic = spark.read.parquet(os.path.join(odd, "traffic_log.parquet"))
+    orders = spark.read.parquet(os.path.join(odd, "order_dim.parquet"))
+    dates = {"A": None, "B": None}
+    once = rows_of(fr.profile_metrics(traffic, orders, dates))
+    spread = rows_of(fr.profile_metrics(traffic.repartition(13, "tracker_id"), orders.repartition(3), dates))
+    assert once == spread

@@ -109,3 +109,14 @@ def test_strict_minute_keys_fail(spark, odd):
 def test_matches_duckdb_sql(spark, name, job, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches(job(spark, path), path, load_sql(sc.__file__, "series_cleaning_sql", name))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=4102444799), min_size=1, max_size=30))
+def test_minute_keys_round_trip(spark, epochs):
+    df = spark.createDataFrame([(e,) for e in epochs], "e long")
+    rows = df.select("e", M.epoch_minute_key("e").alias("key")).select(
+        "e", "key", M.minute_key_epoch("key").alias("back"), M.is_calendar_minute("key").alias("real")).collect()
+    for r in rows:
+        assert r.back == r.e - r.e % 60
+        assert r.real

@@ -128,3 +128,28 @@ def test_archive_restart_neither_loses_nor_repeats(spark, scratch):
         run(J.archive_stream(read_message_files(spark, src), out, cp, trigger=NOW))
     want = Counter(r[5] for c in CHUNKS for r in c if r[5] is not None)
     assert Counter(r.value for r in spark.read.text(out).collect()) == want
+
+
+def test_query_file_change_applies_after_restart(spark, scratch):
+    src, out, cp = f"{scratch}/in", f"{scratch}/f", f"{scratch}/fc"
+    qfile = os.path.join(scratch, "query.sql")
+    with open(qfile, "w") as fh:
+        fh.write("select count(*) as n from kv")
+    write_chunk(spark, src, CHUNKS[0] + CHUNKS[1])
+    write_chunk(spark, src, [(20, "pairs_a", 1, 1, t(200), None)])
+    write_chunk(spark, src, [(21, "pairs_a", 1, 2, t(200), None)])
+    run(J.live_window_sql_stream(read_message_files(spark, src), J.query_file_versions(spark, qfile), out, cp,
+                                 length_s=4, watermark="10 seconds", trigger=NOW))
+    first = {r.window_end for r in spark.read.parquet(out).collect()}
+    with open(qfile, "w") as fh:
+        fh.write("select k from kv where v > 4")
+    write_chunk(spark, src, [(30, "pairs_a", 1, 3, t(300), "z,7")])
+    for rows in END:
+        write_chunk(spark, src, rows)
+    run(J.live_window_sql_stream(read_message_files(spark, src), J.query_file_versions(spark, qfile), out, cp,
+                                 length_s=4, watermark="10 seconds", trigger=NOW))
+    rows = spark.read.parquet(out).collect()
+    early = sorted(r.line for r in rows if r.window_end in first)
+    late = sorted(r.line for r in rows if r.window_end not in first)
+    assert early and all(line.isdigit() for line in early)
+    assert late == ["z", "z"]
