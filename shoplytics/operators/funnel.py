@@ -201,9 +201,6 @@ def _mask(conds: dict[str, Column]) -> Column:
     return total
 
 
-ORDER_METRICS = ("cart_pv", "order_num", "vaild_order_num")
-
-
 def typed_traffic(traffic: DataFrame) -> DataFrame:
     """Traffic with the three page types read as integers once per row, so
     scoping and every metric condition reuse them instead of re-parsing."""
