@@ -191,12 +191,20 @@ def distinct_pairs_approx(pairs: DataFrame, length_s: int, slide_s: int, lg_k: i
     return win.select("window_end", "topic", "pairs", F.hll_sketch_estimate("sk").cast("long").alias("distinct_est"))
 
 
-def value_quantiles_approx(pairs: DataFrame, length_s: int, slide_s: int, accuracy: int = 10000) -> DataFrame:
+def value_quantiles_approx(pairs: DataFrame, length_s: int, slide_s: int, k: int = 2000) -> DataFrame:
     """Pair count, approximate median and 90th percentile of ``v`` per
-    (window_end, topic); results are values present in the window, with rank
-    error at most n / accuracy."""
-    w = with_window_end(pairs, "ts", length_s, slide_s, ["topic", "v"])
-    q = F.percentile_approx("v", [0.5, 0.9], accuracy)
-    agg = w.groupBy("window_end", "topic").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-    return agg.select("window_end", "topic", "n", F.col("q")[0].cast("long").alias("p50"),
-                      F.col("q")[1].cast("long").alias("p90"))
+    (window_end, topic).
+
+    KLL sketches are built per pane and merged per window, so raw values are
+    not copied into every window.  Results are values present in the window;
+    with ``k`` = 2000 the rank error stays near 0.15% (the sketch is exact
+    while a window holds fewer values than it retains)."""
+    pane = pane_seconds(length_s, slide_s)
+    panes = (pairs.groupBy(pane_start("ts", pane).alias("pane"), "topic")
+             .agg(F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_bigint("v", k).alias("sk")))
+    win = (with_window_end(panes, "pane", length_s, slide_s, ["topic", "n", "sk"])
+           .groupBy("window_end", "topic")
+           .agg(F.sum("n").cast("long").alias("n"), F.kll_merge_agg_bigint("sk", k).alias("sk")))
+    return win.select("window_end", "topic", "n",
+                      F.kll_sketch_get_quantile_bigint("sk", F.lit(0.5)).cast("long").alias("p50"),
+                      F.kll_sketch_get_quantile_bigint("sk", F.lit(0.9)).cast("long").alias("p90"))
