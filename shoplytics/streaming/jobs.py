@@ -208,9 +208,18 @@ def key_sums_stream(messages: DataFrame, out: str, checkpoint: str, length_s: in
     watermark closes it, and drops messages later than the watermark delay.
     """
     pairs = _pairs(messages, None, watermark)
-    agg = pairs.groupBy(spark_window("ts", length_s, slide_s).alias("window"), "topic", "k").agg(
-        F.count(F.lit(1)).alias("pairs"), F.sum("v").alias("total"))
-    result = agg.select(F.col("window.end").alias("window_end"), "topic", "k", "pairs",
+    if output_mode == "append":
+        # Closed windows only: chain a per-pane aggregation before the window
+        # aggregation, so state grows with panes and keys, not messages.
+        pane = pane_seconds(length_s, slide_s)
+        panes = pairs.groupBy(F.window("ts", f"{pane} seconds").alias("pane"), "topic", "k").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("v").alias("v"))
+        agg = panes.groupBy(spark_window(F.window_time("pane"), length_s, slide_s).alias("window"), "topic", "k").agg(
+            F.sum("n").alias("pairs"), F.sum("v").alias("total"))
+    else:
+        agg = pairs.groupBy(spark_window("ts", length_s, slide_s).alias("window"), "topic", "k").agg(
+            F.count(F.lit(1)).alias("pairs"), F.sum("v").alias("total"))
+    result = agg.select(F.col("window.end").alias("window_end"), "topic", "k", F.col("pairs").cast("long").alias("pairs"),
                         F.col("total").cast("long").alias("total"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:

@@ -153,3 +153,11 @@ def test_query_file_change_applies_after_restart(spark, scratch):
     late = sorted(r.line for r in rows if r.window_end not in first)
     assert early and all(line.isdigit() for line in early)
     assert late == ["z", "z"]
+
+
+def test_append_key_sums_equal_batch(spark, scratch):
+    src = staged(spark, scratch)
+    run(J.key_sums_stream(read_message_files(spark, src), f"{scratch}/k", f"{scratch}/kc", length_s=4, trigger=NOW,
+                          output_mode="append"))
+    got = spark.read.parquet(f"{scratch}/k").select("window_end", "topic", "k", "pairs", "total")
+    assert bag(got) == bag(W.key_counts(batch_pairs(spark), 4, 2).select("window_end", "topic", "k", "pairs", "total"))
