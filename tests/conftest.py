@@ -6,8 +6,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from shoplytics.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -15,6 +13,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from shoplytics.session import build_session
+
     session = build_session("local[*]", "shoplytics-tests", shuffle_partitions=8)
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoplytics-tests-"))

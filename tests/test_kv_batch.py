@@ -2,6 +2,8 @@ import os
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoplytics.operators import pairs as P
@@ -187,3 +189,23 @@ def test_window_sql_first_line_and_errors(spark):
     assert sorted(plain) == sorted(semi)
     with pytest.raises(ValueError):
         W.window_sql(df, "select k, sum(v) from kv group by rollup(k)", 4, 2)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 500)), min_size=1, max_size=40))
+def test_running_max_matches_list_model(spark, events):
+    # Made-up offsets and event times in three topic partitions; tiny buckets
+    # force the carried maximum across many bucket boundaries.
+    rows, next_offset = [], {}
+    for i, (part, sec) in enumerate(events):
+        off = next_offset.get(part, 10) + (i % 3) + 1
+        next_offset[part] = off
+        rows.append((i, "t", part, off, ts(sec), "x"))
+    df = spark.createDataFrame(rows, MSG_SCHEMA)
+    got = {r.msg_id: r.prior for r in P.running_max_before(df, ["topic", "kpartition"], "msg_offset", "ts", "prior",
+                                                           bucket_width=3).collect()}
+    for part in {r[2] for r in rows}:
+        seen = None
+        for r in sorted((r for r in rows if r[2] == part), key=lambda r: r[3]):
+            assert got[r[0]] == seen
+            seen = r[4] if seen is None else max(seen, r[4])
