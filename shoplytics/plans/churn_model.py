@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import churn as C
+from ..operators.rows import cap_rows
 from ..session import fresh_dir, path_exists, path_signature, shared_dir
 from ..sources.tables import read_table, table_path
 
@@ -71,7 +72,7 @@ def churn_labeled_features_strict(spark: SparkSession, folder: str, strict: bool
 
 def churn_rows_capped(spark: SparkSession, folder: str, n: int = 10000) -> DataFrame:
     """The ``n`` customers with the smallest ids: a repeatable input cap."""
-    return _churn(spark, folder).select(C.ID, C.LABEL).orderBy(C.ID).limit(n)
+    return cap_rows(_churn(spark, folder).select(C.ID, C.LABEL), n, [C.ID])
 
 
 def churn_train_test_split(spark: SparkSession, folder: str, fraction: float = FRACTION, seed: int = SEED) -> DataFrame:
@@ -124,7 +125,7 @@ def prediction_mse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prediction_preview(spark: SparkSession, folder: str, n: int = 200) -> DataFrame:
-    return stand_in_predictions(_churn(spark, folder)).orderBy(C.ID).limit(n)
+    return cap_rows(stand_in_predictions(_churn(spark, folder)), n, [C.ID])
 
 
 def _sides(rows: DataFrame, fraction: float, seed: int) -> "tuple[DataFrame, DataFrame]":
