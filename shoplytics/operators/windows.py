@@ -102,6 +102,10 @@ def sql_per_window(windowed: DataFrame, sql: str) -> DataFrame:
             f"LATERAL (WITH kv AS (SELECT k, v FROM {view} r WHERE r.window_end = w.window_end) {line}) q")
     except AnalysisException as err:
         raise ValueError(f"query cannot run once per window in one plan: {line!r}: {err}") from err
+    finally:
+        # The query is analyzed already; dropping the view keeps a long-running
+        # stream (one call per micro-batch) from filling the session catalog.
+        spark.catalog.dropTempView(view)
 
 
 def window_sql(pairs: DataFrame, sql: str, length_s: int = 60, slide_s: int = 2) -> DataFrame:
