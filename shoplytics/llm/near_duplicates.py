@@ -7,8 +7,12 @@ sets meet where a band is equal: with a similarity of 0.8 that fails for one
 pair in twenty million.
 
 Groups of copies are never expanded into pairs.  In each band, sets are first
-compared with the two at the ends of the band's order.  Only sets that this
-leaves in different components are then compared with each other.
+compared with the two at the ends of the band's order.  Sets that this leaves
+in different components are compared only if they share one of their rarest
+marks.  Similar sets must, while sets that merely quote the same passages have
+too many marks of their own.  Marks are the shingles of a small set and the
+registers of a large one; sets of middling size have both, so that sets of
+similar sizes always have one kind in common.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from shoplytics.llm.words import find_words, mix, shingle_sets, text_chunks, wit
 
 BAND_REGISTERS = 4
 BANDS = 32
+SMALL_SET = 256
 _RANGE_BITS = 7
 _REST_BITS = 64 - _RANGE_BITS
 _MANTISSA_BITS = 10
@@ -78,15 +83,52 @@ def _profiles(docs: DataFrame, words: int, with_sets: bool) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def _across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets with different roots that share one of their rarest marks."""
+    size, similarity = F.size("shingles"), percent / 100
+    registers = F.flatten(F.transform("bands", lambda band, i: F.transform(F.array(*map(F.lit, range(BAND_REGISTERS))), lambda j: F.struct(
+        (i * BAND_REGISTERS + j).alias("place"), F.call_function("shiftright", band, 16 * j).bitwiseAND(0xFFFF).alias("value")))))
+    registers = F.filter(registers, lambda r: r["value"] > 0)
+    shingles = F.transform("shingles", lambda x: F.struct(F.lit(-1).alias("place"), x.alias("value")))
+    # Similar sets share so many shingles at least, and so many registers but for
+    # one pair in a million (five standard errors).
+    used = F.size("marks")
+    equal = F.when(F.col("exact"), F.floor((percent * used + 99) / 100)) \
+        .otherwise(F.ceil(similarity * used - 5 * F.sqrt(similarity * (1 - similarity) * used)))
+    known = apart.join(sets, "set_id")
+    marks = known.where(size <= SMALL_SET * 100 / percent).select("set_id", "root", F.lit(True).alias("exact"), shingles.alias("marks")) \
+        .union(known.where(size > SMALL_SET).select("set_id", "root", F.lit(False), registers)) \
+        .select("set_id", "root", F.greatest(equal, F.lit(1)).cast("int").alias("equal"), used.alias("used"), F.inline("marks"))
+    common = marks.groupBy("place", "value").agg(F.count("*").alias("count"), (F.min("root") < F.max("root")).alias("mixed")).where("count > 1")
+    shared = marks.join(common, ["place", "value"]).groupBy("set_id", "root", "equal", "used") \
+        .agg(F.array_sort(F.collect_list(F.struct("count", "place", "value", "mixed"))).alias("marks"))
+    # Marks that no other set has can't be shared, so they bound what any pair has in common.
+    left = F.size("marks") - F.col("equal") + 1
+    rarest = F.filter(F.slice("marks", F.lit(1), left), lambda m: m["mixed"])
+    rare = shared.where(left > 0).select("set_id", "root", "equal", "used", F.size("marks").alias("most"), (F.col("marks")[0]["place"] == -1).alias("exact"),
+                                         F.transform(rarest, lambda m: F.xxhash64(m["place"], m["value"])).alias("rare"))
+    rare = saved(rare.select("*", F.explode("rare").alias("mark")), "rare-marks")
+    groups = rare.select("mark", "root").distinct()
+    meeting = groups.join(groups.withColumnRenamed("root", "other"), "mark").where("root < other")
+    a = rare.join(meeting, ["mark", "root"]).alias("a")
+    most = F.least("a.most", "b.most")
+    enough = F.when(F.col("a.exact"), (100 + percent) * most >= percent * (F.col("a.used") + F.col("b.used"))) \
+        .otherwise(most >= F.greatest("a.equal", "b.equal"))
+    # A pair with several rare marks in common comes up once, for the least of them.
+    once = F.array_min(F.array_intersect("a.rare", "b.rare")) == F.col("a.mark")
+    same = (F.col("a.mark") == F.col("b.mark")) & (F.col("a.other") == F.col("b.root"))
+    return a.join(rare.alias("b"), same & enough & once).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+
+
 def _likely(pairs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs whose registers don't rule out the similarity (by six standard errors)."""
+    """Pairs whose registers don't rule out the similarity (by five standard errors)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 a, b = (np.array(batch.column(c).flatten()).view(np.uint16).reshape(batch.num_rows, -1) for c in ("bands_a", "bands_b"))
                 guess, used = estimated_similarity(a, b)
-                slack = 6 * np.sqrt(similarity * (1 - similarity) / np.maximum(used, 1))
+                slack = 5 * np.sqrt(similarity * (1 - similarity) / np.maximum(used, 1))
                 yield batch.select(["a", "b"]).filter(pa.array(guess >= similarity - slack))
 
     return pairs.mapInArrow(run, "a bigint, b bigint")
@@ -131,12 +173,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     placed = shared.select("band", "value", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("root", F.coalesce("root", "set_id"))
     mixed = placed.groupBy("band", "value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    apart = saved(placed.join(mixed.select("band", "value"), ["band", "value"]), "mixed-bands")
-    groups = apart.select("band", "value", "root").distinct()
-    meeting = groups.join(groups.withColumnRenamed("root", "other"), ["band", "value"]).where("root < other")
-    across = apart.withColumnRenamed("set_id", "a").join(meeting, ["band", "value", "root"]).drop("root") \
-        .join(apart.select("band", "value", F.col("root").alias("other"), F.col("set_id").alias("b")), ["band", "value", "other"])
-    second = _linked(across.select("a", "b"), sets, percent)
+    apart = saved(placed.join(mixed.select("band", "value"), ["band", "value"], "left_semi").select("set_id", "root").distinct(), "apart")
+    second = _linked(_across(apart, sets, percent), sets, percent)
 
     roots = saved(connected_components(first.union(second)), "near-roots")
     placed = profiles.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
