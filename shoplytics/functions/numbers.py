@@ -19,7 +19,7 @@ _HEX = r"0[xX](?:[0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+"
 # hexadecimal number with an optional f/F/d/D suffix.
 JAVA_DOUBLE = rf"[+-]?(?:NaN|Infinity|(?:{_DEC}|{_HEX})[fFdD]?)"
 # Java trims every character up to U+0020 from both ends before parsing.
-_PADDED = rf"^[\x00-\x20]*({JAVA_DOUBLE})[\x00-\x20]*$"
+_PADDED = rf"^[\x00-\x20]*({JAVA_DOUBLE})[\x00-\x20]*\z"
 
 INT32_MIN = -2147483648
 INT32_MAX = 2147483647
@@ -53,4 +53,4 @@ def coerce_int(c: "str | Column", default: int = 0) -> Column:
 def is_finite_decimal_text(c: "str | Column") -> Column:
     """True for text that is a finite plain decimal number (sign, digits, point,
     exponent, surrounding white space); used by strict feature reading."""
-    return as_col(c).rlike(r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$")
+    return as_col(c).rlike(r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .common import as_col
 
-INTEGER_TEXT = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *$"
+INTEGER_TEXT = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *\z"
 
 
 def page_type_int(c: "str | Column") -> Column:

@@ -99,46 +99,25 @@ def with_vector(df: DataFrame, num_classes: int = 2) -> DataFrame:
 STATS_MB = 256
 
 
-def _memory_mb(text: str) -> float:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    return float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / (1024 * 1024)
-
-
-def training_partitions(spark, current: int) -> "int | None":
-    """How many partitions to spread a training set over, or None to keep it.
-
-    A small table often sits in one partition, so every tree level would run
-    as a single task.  It is spread over the cluster's default parallelism
-    when each concurrent task still has at least twice ``STATS_MB`` of heap;
-    large inputs already have enough partitions and are left alone."""
-    sc = spark.sparkContext
-    conf = sc.getConf()
-    local = sc.master.startswith("local")
-    heap = _memory_mb(conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
-    cores = sc.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
-    target = sc.defaultParallelism
-    if current >= target or heap * 0.6 / max(cores, 1) < 2 * STATS_MB:
-        return None
-    return target
+# Tasks that a training set is spread over unless the caller says otherwise.
+TRAINING_PARTITIONS = 16
 
 
 def train_forest(train: DataFrame, num_trees: int = 1000, impurity: str = "gini", max_depth: int = 8,
                  max_bins: int = 100, seed: int = 7, num_classes: int = 2,
-                 partitions: "int | None" = None) -> RandomForestClassificationModel:
+                 partitions: int = TRAINING_PARTITIONS) -> RandomForestClassificationModel:
     """Fit a random forest on ``label, features`` rows; every feature is
     continuous and the feature subset per split is chosen automatically.
 
     Node ids are cached between levels (``cacheNodeIds``), which halves the
     training time of deep forests; the cache is checkpointed into the shared
-    checkpoint folder.  ``partitions`` spreads a small training set over more
-    tasks (each task then holds its own split statistics in memory); by
-    default ``training_partitions`` decides from the heap per task.
+    checkpoint folder.  Rows are placed in ``partitions`` tasks by customer id
+    and ordered there, so a seed gives the same trees on any machine; large
+    tables need more partitions, and another number gives other trees.
     """
-    data = with_vector(train, num_classes).select("label", "features_vec")
-    partitions = partitions or training_partitions(train.sparkSession, data.rdd.getNumPartitions())
-    if partitions:
-        data = data.repartition(partitions)
+    order = [ID] if ID in train.columns else ["label", "features"]
+    data = train.repartition(partitions, *order).sortWithinPartitions(*order, "label")
+    data = with_vector(data, num_classes).select("label", "features_vec")
     data = data.persist()
     try:
         rf = RandomForestClassifier(featuresCol="features_vec", labelCol="label", numTrees=num_trees,

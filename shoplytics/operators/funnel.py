@@ -300,14 +300,6 @@ def session_metrics(kept: DataFrame, active: "DataFrame | None", profile: "str |
     return profile_session_metrics(kept, active, {p.name: None}, metrics).drop("profile")
 
 
-def union_profiles(frames: list[DataFrame]) -> DataFrame:
-    """Bag union of per-profile metric rows; no re-aggregation."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def attach_channel(metrics: DataFrame, channels: DataFrame) -> DataFrame:
     """Inner join with every channel row of the same (session_id, shop_id):
     repeated channel rows fan out, sessions without one vanish."""

@@ -13,10 +13,8 @@ table.  The default ``method="split"`` keeps every task bounded instead:
 2. each row asks for the ``capacity`` ordinals before its own and fetches
    their values with an equi-join on ``(key, ordinal)``, whose keys are unique.
 
-``method="window"`` is the one-window form, cheaper when no key is large.
-``method="auto"`` (the default in the jobs) counts the rows of the largest
-key with one aggregate over the key columns and uses the window form only
-while that key stays below ``WINDOW_ROW_LIMIT`` rows.
+``method="window"`` is the one-window form, for callers who know that no key is
+large.  Nothing chooses it for them.
 """
 
 from __future__ import annotations
@@ -26,14 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 DEFAULT_BUCKET_WIDTH = 1 << 20
-# Largest key size (rows) that one window task is allowed to sort.
-WINDOW_ROW_LIMIT = 5_000_000
-
-
-def choose_method(df: DataFrame, keys: list[str], limit: int = WINDOW_ROW_LIMIT) -> str:
-    """'window' when every key has at most ``limit`` rows, else 'split'."""
-    biggest = df.groupBy(*keys).count().agg(F.max("count")).collect()[0][0]
-    return "window" if (biggest or 0) <= limit else "split"
 
 
 def _with_ordinals(df: DataFrame, keys: list[str], order: str, eligible: Column,
@@ -68,8 +58,6 @@ def trailing_mean(df: DataFrame, col: str, keys: list[str], order: str, row_id:
     """Mean of the non-NULL ``col`` of the up to ``capacity`` rows right before
     each row (NULLs take a slot but no weight); 0.0 when there are none.  A NaN
     among them gives NaN."""
-    if method == "auto":
-        method = choose_method(df, keys)
     if method == "window":
         w = Window.partitionBy(*keys).orderBy(order).rowsBetween(-capacity, -1)
         return df.withColumn(out, F.coalesce(F.avg(col).over(w), F.lit(0.0)))
@@ -94,8 +82,6 @@ def impute_sentinel(df: DataFrame, col: str, keys: list[str], order: str, row_id
     ``capacity`` valid readings of the same key (imputed values never count),
     or ``default`` before any.  NaN is a valid reading unless it is the sentinel."""
     valid = F.col(col).isNotNull() & (F.col(col) != F.lit(sentinel))
-    if method == "auto":
-        method = choose_method(df, keys)
     if method == "window":
         n = F.sum(valid.cast("int")).over(Window.partitionBy(*keys).orderBy(order)
                                            .rowsBetween(Window.unboundedPreceding, 0))

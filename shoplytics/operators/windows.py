@@ -99,7 +99,7 @@ def sql_per_window(windowed: DataFrame, sql: str) -> DataFrame:
     try:
         return spark.sql(
             f"SELECT w.window_end, q.* FROM (SELECT DISTINCT window_end FROM {view}) w, "
-            f"LATERAL (WITH kv AS (SELECT k, v FROM {view} r WHERE r.window_end = w.window_end) {line}) q")
+            f"LATERAL (WITH kv AS (SELECT k, v FROM {view} r WHERE r.window_end = w.window_end) (\n{line}\n)) q")
     except AnalysisException as err:
         raise ValueError(f"query cannot run once per window in one plan: {line!r}: {err}") from err
     finally:

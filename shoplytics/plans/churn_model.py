@@ -142,19 +142,28 @@ def model_path(spark: SparkSession, folder: str, layout: str, fraction: float, s
     return f"{shared_dir(spark)}/models/forest-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
-def fit_or_load(spark: SparkSession, train: DataFrame, path: str, seed: int, forest: dict) -> RandomForestClassificationModel:
-    """Load the forest saved at ``path``, or train it on ``train`` and save it."""
-    if path_exists(spark, f"{path}/metadata"):
-        return RandomForestClassificationModel.load(path)
+def fit_and_save(spark: SparkSession, train: DataFrame, seed: int, forest: dict,
+                 path: "str | None" = None) -> "tuple[RandomForestClassificationModel, str]":
+    """Train a forest and save it to the new folder ``path``, or one of its own."""
+    path = path or fresh_dir(spark, "forest")
     model = C.train_forest(train, seed=seed, **forest)
-    model.write().overwrite().save(path)
-    return model
+    model.write().save(path)
+    return model, path
 
 
-def _lenient_model(spark, folder, fraction, seed, forest):
+def _lenient_model(spark, folder, fraction, seed, forest, reuse=False):
+    """Train on the training side; with ``reuse``, a forest that was saved in full
+    for the same table and settings is loaded instead."""
     train, test = _sides(C.labeled_features(_churn(spark, folder)), fraction, seed)
-    path = model_path(spark, folder, "lenient", fraction, seed, forest)
-    return fit_or_load(spark, train, path, seed, forest), path, test
+    path = None
+    if reuse:
+        path = model_path(spark, folder, "lenient", fraction, seed, forest)
+        if path_exists(spark, f"{path}/data/_SUCCESS"):
+            return RandomForestClassificationModel.load(path), path, test
+        if path_exists(spark, path):
+            path = None
+    model, path = fit_and_save(spark, train, seed, forest, path)
+    return model, path, test
 
 
 def churn_forest_fit(spark: SparkSession, folder: str, fraction: float = FRACTION, seed: int = SEED,
@@ -168,14 +177,14 @@ def churn_forest_fit(spark: SparkSession, folder: str, fraction: float = FRACTIO
 def churn_forest_score_hard(spark: SparkSession, folder: str, fraction: float = FRACTION, seed: int = SEED,
                             **forest) -> DataFrame:
     settings = {**FOREST, **forest}
-    _, path, test = _lenient_model(spark, folder, fraction, seed, settings)
+    _, path, test = _lenient_model(spark, folder, fraction, seed, settings, reuse=True)
     return C.score_hard(path, settings["num_trees"], test)
 
 
 def churn_forest_score_soft(spark: SparkSession, folder: str, fraction: float = FRACTION, seed: int = SEED,
                             **forest) -> DataFrame:
     settings = {**FOREST, **forest}
-    model, _, test = _lenient_model(spark, folder, fraction, seed, settings)
+    model, _, test = _lenient_model(spark, folder, fraction, seed, settings, reuse=True)
     return C.score_soft(model, test)
 
 
@@ -198,14 +207,13 @@ def churn_forest_param_grid(spark: SparkSession, folder: str, fraction: float =
 def train_and_evaluate(spark: SparkSession, folder: str, sql: str = JOB_SQL, fraction: float = FRACTION,
                        seed: int = SEED, **forest) -> "tuple[RandomForestClassificationModel, DataFrame, DataFrame]":
     """The churn job as a library call: select rows by SQL, split by seed,
-    train (or load) the forest, score held-out customers by majority vote.
+    train the forest, score held-out customers by majority vote.
     Returns the model, the predictions (cust_id, label, prediction) and a
     one-row frame of n, accuracy and mean squared error."""
     settings = {**FOREST, **forest}
     selected = churn_feature_select(spark, folder, sql)
     train, test = _sides(C.labeled_features(selected), fraction, seed)
-    path = model_path(spark, folder, "lenient", fraction, seed, settings, sql)
-    model = fit_or_load(spark, train, path, seed, settings)
+    model, path = fit_and_save(spark, train, seed, settings)
     scored = C.score_hard(path, settings["num_trees"], test).select(C.ID, "label", "prediction")
     return model, scored, C.metrics(scored)
 
@@ -228,11 +236,10 @@ def churn_forest_train_evaluate(spark: SparkSession, folder: str, sql: str = JOB
 def churn_forest_train_strict(spark: SparkSession, folder: str, strict: bool = False, fraction: float = FRACTION,
                               seed: int = SEED, save_to: "str | None" = None, **forest) -> DataFrame:
     """Strict variant: rows with bad cells are quarantined (and fail the job in
-    ``strict`` mode); a forest of shallow trees is trained on the rest, saved,
+    ``strict`` mode); a forest of shallow trees is trained on the rest, saved (to the new folder ``save_to``),
     and scores the held-out passing rows by majority vote."""
     settings = {**STRICT_FOREST, **forest}
     passing = churn_labeled_features_strict(spark, folder, strict=strict)
     train, test = _sides(passing, fraction, seed)
-    path = save_to or model_path(spark, folder, "strict", fraction, seed, settings)
-    fit_or_load(spark, train, path, seed, settings)
+    _, path = fit_and_save(spark, train, seed, settings, save_to)
     return C.score_hard(path, settings["num_trees"], test).select(C.ID, "label", "prediction")

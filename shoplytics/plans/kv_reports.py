@@ -43,12 +43,12 @@ def kv_extract_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def kv_extract_pairs_validate(spark: SparkSession, folder: str, strict: bool = False,
                               quarantine: "str | None" = None) -> DataFrame:
-    """Rejected tokens with their message id.  ``quarantine`` (a new folder)
-    stores them; in ``strict`` mode the job raises when any token is rejected."""
+    """Rejected tokens with their message id.  They are stored in the
+    folder ``quarantine``, or one of their own under the shared folder; in ``strict`` mode the job raises when any token is rejected."""
     bad = P.rejected_tokens(_messages(spark, folder))
-    if quarantine:
-        bad.write.parquet(quarantine)
-        bad = spark.read.parquet(quarantine)
+    quarantine = quarantine or fresh_dir(spark, "kv_rejected_tokens")
+    bad.write.parquet(quarantine)
+    bad = spark.read.parquet(quarantine)
     if strict:
         n = bad.count()
         if n:
@@ -83,10 +83,10 @@ def kv_window_sql(spark: SparkSession, folder: str, sql: str = DEFAULT_SQL,
 def window_result_lines(spark: SparkSession, folder: str, sink: "str | None" = None,
                         sql: str = "select k, sum(v) as total, max(v) as top from kv group by k") -> DataFrame:
     """Windowed query results as comma-joined text lines, written to a new text
-    folder ``sink`` (window end, a tab, then the line)."""
+    folder ``sink``."""
     lines = W.result_lines(kv_window_sql(spark, folder, sql))
     sink = sink or fresh_dir(spark, "window_result_lines")
-    lines.select(F.concat_ws("\t", F.col("window_end").cast("string"), "line").alias("value")).write.text(sink)
+    lines.select(F.col("line").alias("value")).write.text(sink)
     return lines
 
 

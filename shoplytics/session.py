@@ -21,19 +21,17 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Keep hash-based aggregation for collected lists up to this many groups
-    # per task before falling back to sorting (the default, 128, sorts almost
-    # every windowed co-group).
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
 }
 
 
 def build_session(master: str = "local[*]", app: str = "shoplytics",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings these jobs are tuned for."""
+                  shuffle_partitions: "int | None" = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings these jobs are tuned for.
+    The cluster's own number of shuffle partitions holds unless one is given."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -69,15 +67,6 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with Python file APIs."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Hadoop can reach."""
     jvm = spark.sparkContext._jvm

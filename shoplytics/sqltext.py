@@ -10,8 +10,3 @@ def load_sql(module_file: str, folder: str, name: str) -> str:
     path = os.path.join(os.path.dirname(os.path.abspath(module_file)), folder, f"{name}.sql")
     with open(path, encoding="utf-8") as fh:
         return fh.read()
-
-
-def sql_names(module_file: str, folder: str) -> list[str]:
-    base = os.path.join(os.path.dirname(os.path.abspath(module_file)), folder)
-    return sorted(f[:-4] for f in os.listdir(base) if f.endswith(".sql"))

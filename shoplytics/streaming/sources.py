@@ -26,7 +26,10 @@ def read_topics(spark: SparkSession, servers: str, topics: str, starting_offsets
         F.col("timestamp").alias("ts"), F.col("value").cast("string").alias("value"))
 
 
-def read_message_files(spark: SparkSession, path: str, max_files_per_trigger: int = 1, fmt: str = "parquet") -> DataFrame:
-    """Message files dropped into a folder, read as a stream in arrival order."""
-    return (spark.readStream.schema(KV_MESSAGE_SCHEMA).format(fmt)
-            .option("maxFilesPerTrigger", max_files_per_trigger).load(path))
+def read_message_files(spark: SparkSession, path: str, max_files_per_trigger: "int | None" = None, fmt: str = "parquet") -> DataFrame:
+    """Message files dropped into a folder, read as a stream in arrival order.
+    A micro-batch takes all files that wait, or ``max_files_per_trigger`` of them."""
+    reader = spark.readStream.schema(KV_MESSAGE_SCHEMA).format(fmt)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path)

@@ -209,3 +209,13 @@ def test_running_max_matches_list_model(spark, events):
         for r in sorted((r for r in rows if r[2] == part), key=lambda r: r[3]):
             assert got[r[0]] == seen
             seen = r[4] if seen is None else max(seen, r[4])
+
+
+@pytest.mark.parametrize("sql", [
+    "with big as (select k, v from kv where v > 1) select k, sum(v) as total from big group by k",
+    "select k, sum(v) as total from kv where v > 1 group by k -- sums",
+])
+def test_window_sql_takes_with_and_comments(spark, sql):
+    pairs = spark.sql("select timestamp'2020-01-01 00:00:01' as ts, k, v from values ('a', 2), ('a', 3), ('b', 1) as t(k, v)")
+    rows = W.window_sql(pairs, sql, 2, 2).collect()
+    assert [(r.k, r.total) for r in rows] == [("a", 5)]

@@ -120,3 +120,12 @@ def test_minute_keys_round_trip(spark, epochs):
     for r in rows:
         assert r.back == r.e - r.e % 60
         assert r.real
+
+
+def test_numbers_followed_by_a_line_break_are_no_numbers(spark):
+    from shoplytics.functions.numbers import parse_java_double
+    from shoplytics.functions.page_types import page_type_int
+
+    row = spark.createDataFrame([("16\n", "7 ")], "page string, amount string") \
+        .select(page_type_int("page"), parse_java_double("amount")).first()
+    assert tuple(row) == (None, None)

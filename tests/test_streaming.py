@@ -58,8 +58,8 @@ def run(q):
 
 def test_join_and_cogroup_streams_equal_batch(spark, scratch):
     src = staged(spark, scratch)
-    run(J.join_sum_stream(read_message_files(spark, src), f"{scratch}/j", f"{scratch}/jc", left_len=4, right_len=2, trigger=NOW))
-    run(J.cogroup_stream(read_message_files(spark, src), f"{scratch}/c", f"{scratch}/cc", left_len=4, right_len=2, trigger=NOW))
+    run(J.join_sum_stream(read_message_files(spark, src, 1), f"{scratch}/j", f"{scratch}/jc", left_len=4, right_len=2, trigger=NOW))
+    run(J.cogroup_stream(read_message_files(spark, src, 1), f"{scratch}/c", f"{scratch}/cc", left_len=4, right_len=2, trigger=NOW))
     left, right = batch_pairs(spark, ["pairs_a"]), batch_pairs(spark, ["pairs_b"])
     assert bag(spark.read.parquet(f"{scratch}/j")) == bag(W.join_sum(left, right, 4, 2, 2))
     assert bag(spark.read.parquet(f"{scratch}/c")) == bag(W.cogroup(left, right, 4, 2, 2))
@@ -70,7 +70,7 @@ def test_join_and_cogroup_streams_equal_batch(spark, scratch):
 def test_window_sql_stream_equals_batch_and_writes_lines(spark, scratch):
     src = staged(spark, scratch)
     sql = "select k, sum(v) as s from kv group by k"
-    run(J.window_sql_stream(read_message_files(spark, src), sql, f"{scratch}/o", f"{scratch}/oc", length_s=4,
+    run(J.window_sql_stream(read_message_files(spark, src, 1), sql, f"{scratch}/o", f"{scratch}/oc", length_s=4,
                             trigger=NOW, lines_out=f"{scratch}/l"))
     out = spark.read.parquet(f"{scratch}/o").select("window_end", "k", "s")
     assert bag(out) == bag(W.window_sql(batch_pairs(spark, ["pairs_a"]), sql, 4, 2))
@@ -83,7 +83,7 @@ def test_live_sql_switches_text_by_window_end(spark, scratch):
     versions = spark.createDataFrame(
         [(1, t(0), "select count(*) as n from kv"), (2, t(5), ""), (3, t(9), "select k from kv\nselect 1")],
         "version_id long, valid_from timestamp, sql_text string")
-    run(J.live_window_sql_stream(read_message_files(spark, src), lambda: versions, f"{scratch}/v", f"{scratch}/vc",
+    run(J.live_window_sql_stream(read_message_files(spark, src, 1), lambda: versions, f"{scratch}/v", f"{scratch}/vc",
                                  length_s=4, trigger=NOW))
     got = sorted((r.window_end, r.version_id, r.line) for r in spark.read.parquet(f"{scratch}/v").collect())
     assert got == [(t(2), 1, "2"), (t(4), 1, "5"), (t(12), 3, "c"), (t(14), 3, "c")]
@@ -93,17 +93,17 @@ def test_restart_from_checkpoint_neither_loses_nor_repeats(spark, scratch):
     src, out, cp = f"{scratch}/in", f"{scratch}/j", f"{scratch}/jc"
     for i, rows in enumerate(CHUNKS + END):
         write_chunk(spark, src, rows)
-        run(J.join_sum_stream(read_message_files(spark, src), out, cp, left_len=4, right_len=2, trigger=NOW))
+        run(J.join_sum_stream(read_message_files(spark, src, 1), out, cp, left_len=4, right_len=2, trigger=NOW))
     once = bag(W.join_sum(batch_pairs(spark, ["pairs_a"]), batch_pairs(spark, ["pairs_b"]), 4, 2, 2))
     assert bag(spark.read.parquet(out)) == once
 
 
 def test_key_sums_and_archive(spark, scratch):
     src = staged(spark, scratch)
-    run(J.key_sums_stream(read_message_files(spark, src), f"{scratch}/k", f"{scratch}/kc", length_s=4, trigger=NOW))
+    run(J.key_sums_stream(read_message_files(spark, src, 1), f"{scratch}/k", f"{scratch}/kc", length_s=4, trigger=NOW))
     latest = J.latest_updates(spark.read.parquet(f"{scratch}/k"), ["window_end", "topic", "k"], ["pairs", "total"])
     assert bag(latest) == bag(W.key_counts(batch_pairs(spark), 4, 2).select("window_end", "topic", "k", "pairs", "total"))
-    run(J.archive_stream(read_message_files(spark, src), f"{scratch}/a", f"{scratch}/ac", trigger=NOW))
+    run(J.archive_stream(read_message_files(spark, src, 1), f"{scratch}/a", f"{scratch}/ac", trigger=NOW))
     want = Counter(r[5] for c in CHUNKS for r in c if r[5] is not None)
     assert Counter(r.value for r in spark.read.text(f"{scratch}/a").collect()) == want
 
@@ -115,7 +115,7 @@ def test_query_file_is_reread_every_batch(spark, scratch):
         fh.write("select count(*) as n from kv\nignored second line\n")
     for rows in CHUNKS + END:
         write_chunk(spark, src, rows)
-    run(J.live_window_sql_stream(read_message_files(spark, src), J.query_file_versions(spark, qfile),
+    run(J.live_window_sql_stream(read_message_files(spark, src, 1), J.query_file_versions(spark, qfile),
                                  f"{scratch}/f", f"{scratch}/fc", length_s=4, trigger=NOW))
     got = sorted((r.window_end, r.line) for r in spark.read.parquet(f"{scratch}/f").collect())
     assert got == [(t(2), "2"), (t(4), "5"), (t(6), "3"), (t(12), "1"), (t(14), "1")]
@@ -125,7 +125,7 @@ def test_archive_restart_neither_loses_nor_repeats(spark, scratch):
     src, out, cp = f"{scratch}/in", f"{scratch}/a", f"{scratch}/ac"
     for rows in CHUNKS:
         write_chunk(spark, src, rows)
-        run(J.archive_stream(read_message_files(spark, src), out, cp, trigger=NOW))
+        run(J.archive_stream(read_message_files(spark, src, 1), out, cp, trigger=NOW))
     want = Counter(r[5] for c in CHUNKS for r in c if r[5] is not None)
     assert Counter(r.value for r in spark.read.text(out).collect()) == want
 
@@ -138,7 +138,7 @@ def test_query_file_change_applies_after_restart(spark, scratch):
     write_chunk(spark, src, CHUNKS[0] + CHUNKS[1])
     write_chunk(spark, src, [(20, "pairs_a", 1, 1, t(200), None)])
     write_chunk(spark, src, [(21, "pairs_a", 1, 2, t(200), None)])
-    run(J.live_window_sql_stream(read_message_files(spark, src), J.query_file_versions(spark, qfile), out, cp,
+    run(J.live_window_sql_stream(read_message_files(spark, src, 1), J.query_file_versions(spark, qfile), out, cp,
                                  length_s=4, watermark="10 seconds", trigger=NOW))
     first = {r.window_end for r in spark.read.parquet(out).collect()}
     with open(qfile, "w") as fh:
@@ -146,7 +146,7 @@ def test_query_file_change_applies_after_restart(spark, scratch):
     write_chunk(spark, src, [(30, "pairs_a", 1, 3, t(300), "z,7")])
     for rows in END:
         write_chunk(spark, src, rows)
-    run(J.live_window_sql_stream(read_message_files(spark, src), J.query_file_versions(spark, qfile), out, cp,
+    run(J.live_window_sql_stream(read_message_files(spark, src, 1), J.query_file_versions(spark, qfile), out, cp,
                                  length_s=4, watermark="10 seconds", trigger=NOW))
     rows = spark.read.parquet(out).collect()
     early = sorted(r.line for r in rows if r.window_end in first)
@@ -157,7 +157,7 @@ def test_query_file_change_applies_after_restart(spark, scratch):
 
 def test_append_key_sums_equal_batch(spark, scratch):
     src = staged(spark, scratch)
-    run(J.key_sums_stream(read_message_files(spark, src), f"{scratch}/k", f"{scratch}/kc", length_s=4, trigger=NOW,
+    run(J.key_sums_stream(read_message_files(spark, src, 1), f"{scratch}/k", f"{scratch}/kc", length_s=4, trigger=NOW,
                           output_mode="append"))
     got = spark.read.parquet(f"{scratch}/k").select("window_end", "topic", "k", "pairs", "total")
     assert bag(got) == bag(W.key_counts(batch_pairs(spark), 4, 2).select("window_end", "topic", "k", "pairs", "total"))
