@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from heapq import heappop, heappush
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from shoplytics.llm.pieces import PieceCache
-from shoplytics.llm.rows import list_array
+from shoplytics.llm.rows import kept_by_worker, list_array
 from shoplytics.llm.words import text_chunks, without_nulls
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -110,20 +111,20 @@ def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN,
     kept = docs.drop(ids)
     schema = T.StructType([*kept.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType(), False), False)])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def new_cache() -> PieceCache:
         import regex
 
         ranks = read_ranks(rank_file)
         words = regex.compile(pattern).findall
 
-        @lru_cache(200_000)
+        @lru_cache(300_000)
         def word_ids(word: str) -> list[int]:
             return merge(word.encode(), ranks)
 
-        def new_ids(pieces: list[str]) -> list[list[int]]:
-            return [[i for w in words(p) for i in word_ids(w)] for p in pieces]
+        return PieceCache(lambda pieces: [[i for w in words(p) for i in word_ids(w)] for p in pieces])
 
-        cache = PieceCache(new_ids)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache = kept_by_worker(f"ranks {sha256(rank_file + pattern.encode()).hexdigest()}", new_cache)
         for batch in batches:
             texts = without_nulls(batch.column(text))
             for start, end in text_chunks(texts):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplytics.llm.pieces import FileEncoder
+from shoplytics.llm.pieces import file_encoder
 from shoplytics.llm.rows import list_array
 from shoplytics.llm.words import text_chunks, without_nulls
 
@@ -44,7 +44,7 @@ def pack(docs: DataFrame, tokenizer_file: bytes, end_id: int, longest: int = 204
                            T.StructField("token_ids", T.ArrayType(T.IntegerType(), False), False)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = FileEncoder(tokenizer_file)
+        encoder = file_encoder(tokenizer_file)
         for batch in batches:
             texts = without_nulls(batch.column("text"))
             for first, last in text_chunks(texts):

@@ -10,9 +10,12 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Callable, Sequence
+from hashlib import sha256
 
 import numpy as np
 
+from shoplytics.llm.rows import kept_by_worker
+
 _SPACE_BEFORE_SPACE = re.compile(r" (?!\S)")
 _CUT = re.compile(r" (?=\S)")
 
@@ -75,3 +78,8 @@ class FileEncoder:
         if self.by_piece and not any(s in text for s in self.special):
             return self.cache.ids(text)
         return np.array(self._encode([text])[0], np.int32)
+
+
+def file_encoder(file: bytes) -> FileEncoder:
+    """The worker's encoder for a tokenizer file, with the pieces it knows by now."""
+    return kept_by_worker(f"encoder {sha256(file).hexdigest()}", lambda: FileEncoder(file))

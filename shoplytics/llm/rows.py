@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import os
+import sys
+from collections.abc import Callable
+from types import ModuleType
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +34,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+def kept_by_worker(name: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, made once for all tasks of a Python worker.  Only
+    for what speeds tasks up: a new worker starts without it."""
+    kept = sys.modules.setdefault("_kept_by_worker", ModuleType("_kept_by_worker"))
+    if not hasattr(kept, name):
+        setattr(kept, name, make())
+    return getattr(kept, name)
+
+
 def list_array(parts: list, kind: pa.DataType) -> pa.Array:
     """An Arrow list column from one numpy array for each row."""
     import numpy as np

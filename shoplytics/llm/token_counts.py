@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.llm.pieces import FileEncoder
+from shoplytics.llm.pieces import file_encoder
 from shoplytics.session import path_exists
 
 CACHE_SCHEMA = "content binary, tokenizer binary, n_tokens bigint"
@@ -24,7 +24,7 @@ def _encoded(texts: DataFrame, tokenizer_file: bytes) -> DataFrame:
     version = hashlib.sha256(tokenizer_file).digest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = FileEncoder(tokenizer_file)
+        encoder = file_encoder(tokenizer_file)
         for batch in batches:
             counts = [len(encoder.ids(t.as_py())) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
