@@ -104,18 +104,19 @@ def _across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .agg(F.array_sort(F.collect_list(F.struct("count", "place", "value", "mixed"))).alias("marks"))
     # Marks that no other set has can't be shared, so they bound what any pair has in common.
     left = F.size("marks") - F.col("equal") + 1
-    rarest = F.filter(F.slice("marks", F.lit(1), left), lambda m: m["mixed"])
-    rare = shared.where(left > 0).select("set_id", "root", "equal", "used", F.size("marks").alias("most"), (F.col("marks")[0]["place"] == -1).alias("exact"),
-                                         F.transform(rarest, lambda m: F.xxhash64(m["place"], m["value"])).alias("rare"))
-    rare = saved(rare.select("*", F.explode("rare").alias("mark")), "rare-marks")
+    rarest = F.filter(F.transform(F.slice("marks", F.lit(1), left), lambda m, i: F.struct(
+        F.xxhash64(m["place"], m["value"]).alias("mark"), (F.size("marks") - i).alias("rest"), m["mixed"].alias("mixed"))), lambda m: m["mixed"])
+    rare = shared.where(left > 0).select("set_id", "root", "equal", "used", (F.col("marks")[0]["place"] == -1).alias("exact"), rarest.alias("rarest"))
+    rare = saved(rare.select("set_id", "root", "equal", "used", "exact", F.col("rarest.mark").alias("rare"), F.inline("rarest")).drop("mixed"), "rare-marks")
     groups = rare.select("mark", "root").distinct()
     meeting = groups.join(groups.withColumnRenamed("root", "other"), "mark").where("root < other")
     a = rare.join(meeting, ["mark", "root"]).alias("a")
-    most = F.least("a.most", "b.most")
+    # A pair with several rare marks in common comes up once, for the first of them:
+    # array_intersect keeps the order.  What else both have comes after it.
+    once = F.array_intersect("a.rare", "b.rare")[0] == F.col("a.mark")
+    most = F.least("a.rest", "b.rest")
     enough = F.when(F.col("a.exact"), (100 + percent) * most >= percent * (F.col("a.used") + F.col("b.used"))) \
         .otherwise(most >= F.greatest("a.equal", "b.equal"))
-    # A pair with several rare marks in common comes up once, for the least of them.
-    once = F.array_min(F.array_intersect("a.rare", "b.rare")) == F.col("a.mark")
     same = (F.col("a.mark") == F.col("b.mark")) & (F.col("a.other") == F.col("b.root"))
     return a.join(rare.alias("b"), same & enough & once).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
 
