@@ -77,10 +77,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, counted through a new cache."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    docs = read_table(spark, folder, "documents").select("doc_id", size.alias("n_bytes"), "text")
     counted = count_tokens(docs, tokenizer_file(GPT_FILE), fresh_dir(spark, "token-counts"))
-    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
-                          (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
