@@ -3,15 +3,14 @@
 Merging takes the lowest rank first, leftmost first.  Waiting pairs lie in one
 bucket for each rank, and a two-level bitmap names the ranks that have any, so
 the next one is found by the lowest set bit.  A pair that another merge has
-changed stays in its bucket and is skipped there.  Each merge so costs the same
-in a word of ten bytes and in one of a million.
+changed stays in its bucket and is skipped there.  Each merge so costs about the
+same in a word of ten bytes and in one of a million.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
 from hashlib import sha256
 from heapq import heappop, heappush
 
@@ -33,75 +32,104 @@ def read_ranks(file: bytes) -> dict[bytes, int]:
 
 
 class RankQueue:
-    """Positions by rank; the lowest rank comes first, then the lowest position.
-    ``pairs`` holds the first ranks by position, below 0 where there is none."""
+    """Positions by rank, each rank's as a heap.  The lowest bits set in ``groups``
+    and in that group's ``ranks`` name the lowest rank that has any."""
 
-    def __init__(self, pairs: list[int]) -> None:
+    def __init__(self) -> None:
         self.groups, self.ranks, self.positions = 0, {}, {}
-        for position, rank in enumerate(pairs):
-            if rank in self.positions:
-                self.positions[rank].append(position)
-            elif rank >= 0:
-                self.positions[rank] = [position]
-                self.ranks[rank >> 8] = self.ranks.get(rank >> 8, 0) | 1 << (rank & 255)
-        for group in self.ranks:
-            self.groups |= 1 << group
-
-    def put(self, rank: int, position: int) -> None:
-        waiting = self.positions.get(rank)
-        if waiting:
-            heappush(waiting, position)
-            return
-        self.positions[rank] = [position]
+
+    def open(self, rank: int, positions: list[int]) -> None:
+        """Add a rank that has no positions yet, with some in ascending order."""
+        self.positions[rank] = positions
         group = rank >> 8
         self.ranks[group] = self.ranks.get(group, 0) | 1 << (rank & 255)
         self.groups |= 1 << group
 
-    def pop(self) -> tuple[int, int]:
+    def lowest(self) -> int:
         group = (self.groups & -self.groups).bit_length() - 1
         ranks = self.ranks[group]
-        rank = group << 8 | (ranks & -ranks).bit_length() - 1
-        waiting = self.positions[rank]
-        position = heappop(waiting)
-        if not waiting:
-            self.ranks[group] = ranks = ranks & ranks - 1
-            if not ranks:
-                self.groups &= self.groups - 1
-        return rank, position
-
-
-def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one word of the split pattern."""
-    if word in ranks:
-        return [ranks[word]]
-    size = len(word)
-    after, before = list(range(1, size + 2)), list(range(-1, size))
-    pair = [ranks.get(word[i:i + 2], -1) for i in range(size - 1)] + [-1]
-    queue = RankQueue(pair)
-    while queue.groups:
-        rank, left = queue.pop()
-        if pair[left] != rank:
-            continue
-        right = after[left]
-        end = after[right]
-        after[left], pair[right] = end, -1
-        if end < size:
-            before[end] = left
-            pair[left] = new = ranks.get(word[left:after[end]], -1)
-            if new >= 0:
-                queue.put(new, left)
-        else:
-            pair[left] = -1
-        if left:
-            start = before[left]
-            pair[start] = new = ranks.get(word[start:end], -1)
-            if new >= 0:
-                queue.put(new, start)
-    ids, at = [], 0
-    while at < size:
-        ids.append(ranks[word[at:after[at]]])
-        at = after[at]
-    return ids
+        return group << 8 | (ranks & -ranks).bit_length() - 1
+
+    def close(self, rank: int) -> None:
+        """Take out a rank whose positions are used up."""
+        del self.positions[rank]
+        group = rank >> 8
+        self.ranks[group] ^= 1 << (rank & 255)
+        if not self.ranks[group]:
+            self.groups ^= 1 << group
+
+
+class Merger:
+    """Token ids of words by merge ranks.  Many words share one queue, so that
+    finding the next rank is paid for once in all of them."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks = ranks
+        self.pairs = np.array([ranks.get(bytes([a, b]), -1) for a in range(256) for b in range(256)])
+
+    def ids(self, words: Sequence[bytes]) -> list[list[int]]:
+        found = [[self.ranks[w]] if w in self.ranks else None for w in words]
+        rest = [w for w, ids in zip(words, found, strict=True) if ids is None]
+        merged = iter(self._merged(rest))
+        return [next(merged) if ids is None else ids for ids in found]
+
+    def _merged(self, words: list[bytes]) -> list[list[int]]:
+        """A word starts where no pair leads from the byte before it."""
+        text = b"".join(words)
+        size, ends = len(text), np.cumsum([len(w) for w in words], dtype=np.int64)
+        data = np.frombuffer(text, np.uint8).astype(np.int64)
+        first = np.append(self.pairs[data[:-1] << 8 | data[1:]], -1)[:size]
+        first[ends[ends > 0] - 1] = -1
+        queue = RankQueue()
+        order = np.argsort(first, kind="stable")[np.count_nonzero(first < 0):]
+        for group in np.split(order, np.flatnonzero(np.diff(first[order])) + 1) if len(order) else []:
+            queue.open(int(first[group[0]]), group.tolist())
+        # ``stop`` is the end of the word that a position lies in, ``start`` its start.
+        stop = np.repeat(ends, np.diff(ends, prepend=0)).tolist()
+        start = np.repeat(ends - np.diff(ends, prepend=0), np.diff(ends, prepend=0)).tolist()
+        pair, after, before = first.tolist(), list(range(1, size + 1)), list(range(-1, size))
+        rank_of, waiting = self.ranks.get, queue.positions
+        while queue.groups:
+            rank = queue.lowest()
+            positions, lowest = waiting[rank], rank
+            while positions and lowest == rank:
+                left = heappop(positions)
+                if pair[left] != rank:
+                    continue
+                right = after[left]
+                end = after[left] = after[right]
+                before[end] = left
+                pair[right] = new = -1
+                if end < stop[left]:
+                    new = rank_of(text[left:after[end]], -1)
+                    if new >= 0:
+                        if new in waiting:
+                            heappush(waiting[new], left)
+                        else:
+                            queue.open(new, [left])
+                        if new < lowest:
+                            lowest = new
+                pair[left] = new
+                if left > start[left]:
+                    left = before[left]
+                    pair[left] = new = rank_of(text[left:end], -1)
+                    if new >= 0:
+                        if new in waiting:
+                            heappush(waiting[new], left)
+                        else:
+                            queue.open(new, [left])
+                        if new < lowest:
+                            lowest = new
+            if not positions:
+                queue.close(rank)
+        found, at = [], 0
+        for end in ends.tolist():
+            ids = []
+            while at < end:
+                ids.append(self.ranks[text[at:after[at]]])
+                at = after[at]
+            found.append(ids)
+        return found
 
 
 def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN,
@@ -114,21 +142,27 @@ def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN,
     def new_cache() -> PieceCache:
         import regex
 
-        ranks = read_ranks(rank_file)
-        words = regex.compile(pattern).findall
+        merger, words = Merger(read_ranks(rank_file)), regex.compile(pattern).findall
+        known: dict[str, list[int]] = {}
 
-        @lru_cache(300_000)
-        def word_ids(word: str) -> list[int]:
-            return merge(word.encode(), ranks)
+        def piece_ids(pieces: Sequence[str]) -> list[list[int]]:
+            split = list(map(words, pieces))
+            if len(known) > 300_000:
+                known.clear()
+            new = list(set().union(*split).difference(known))
+            for start in range(0, len(new), 4096):
+                some = new[start:start + 4096]
+                known.update(zip(some, merger.ids([w.encode() for w in some]), strict=True))
+            return [[i for w in found for i in known[w]] for found in split]
 
-        return PieceCache(lambda pieces: [[i for w in words(p) for i in word_ids(w)] for p in pieces])
+        return PieceCache(piece_ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = kept_by_worker(f"ranks {sha256(rank_file + pattern.encode()).hexdigest()}", new_cache)
         for batch in batches:
             texts = without_nulls(batch.column(text))
             for start, end in text_chunks(texts):
-                found = [cache.ids(t) for t in texts.slice(start, end - start).to_pylist()]
+                found = cache.ids(texts.slice(start, end - start).to_pylist())
                 rows = batch.slice(start, end - start)
                 yield pa.RecordBatch.from_arrays([*rows.columns, list_array(found, pa.int32())],
                                                  [*rows.schema.names, ids])

@@ -26,24 +26,21 @@ def cut(text: str) -> list[str]:
 
 
 class PieceCache:
-    """Ids of texts.  ``encode`` gets new pieces, each with its leading space,
-    and returns the ids of each; about ``most`` pieces are remembered at a time."""
+    """Ids of texts.  ``encode`` gets the new pieces of some texts together, each
+    with its leading space, and returns the ids of each; about ``most`` pieces are
+    remembered at a time."""
 
     def __init__(self, encode: Callable[[Sequence[str]], list[Sequence[int]]], most: int = 1_000_000):
         self.encode, self.most, self.known = encode, most, {}
 
-    def ids(self, text: str) -> np.ndarray:
-        head, *pieces = cut(text)
-        found = list(map(self.known.get, pieces))
-        if None in found:
-            if len(self.known) > self.most:
-                self.known.clear()
-            new = list(dict.fromkeys(p for p in pieces if p not in self.known))
-            self.known.update(zip(new, self._packed([" " + p for p in new]), strict=True))
-            found = list(map(self.known.__getitem__, pieces))
-        if head:
-            found[:0] = self._packed([head])
-        return np.frombuffer(b"".join(found), np.int32)
+    def ids(self, texts: Sequence[str]) -> list[np.ndarray]:
+        pieces = [cut(t) for t in texts]
+        heads = self._packed([p.pop(0) for p in pieces])
+        if len(self.known) > self.most:
+            self.known.clear()
+        new = list(set().union(*pieces).difference(self.known))
+        self.known.update(zip(new, self._packed([" " + p for p in new]), strict=True))
+        return [np.frombuffer(head + b"".join(map(self.known.__getitem__, p)), np.int32) for head, p in zip(heads, pieces, strict=True)]
 
     def _packed(self, pieces: Sequence[str]) -> list[bytes]:
         return [array("i", ids).tobytes() for ids in self.encode(pieces)]
@@ -74,10 +71,11 @@ class FileEncoder:
     def _encode(self, texts: Sequence[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def ids(self, text: str) -> np.ndarray:
-        if self.by_piece and not any(s in text for s in self.special):
-            return self.cache.ids(text)
-        return np.array(self._encode([text])[0], np.int32)
+    def ids(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text.  Callers pass a few megabytes at a time."""
+        whole = [not self.by_piece or any(s in t for s in self.special) for t in texts]
+        by_piece = iter(self.cache.ids([t for t, w in zip(texts, whole, strict=True) if not w]))
+        return [np.array(self._encode([t])[0], np.int32) if w else next(by_piece) for t, w in zip(texts, whole, strict=True)]
 
 
 def file_encoder(file: bytes) -> FileEncoder:
