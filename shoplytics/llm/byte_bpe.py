@@ -10,6 +10,7 @@ same in a word of ten bytes and in one of a million.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator, Sequence
 from hashlib import sha256
 from heapq import heappop, heappush
@@ -143,17 +144,18 @@ def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN,
         import regex
 
         merger, words = Merger(read_ranks(rank_file)), regex.compile(pattern).findall
-        known: dict[str, list[int]] = {}
+        known: dict[str, bytes] = {}
 
-        def piece_ids(pieces: Sequence[str]) -> list[list[int]]:
+        def piece_ids(pieces: Sequence[str]) -> list[bytes]:
             split = list(map(words, pieces))
             if len(known) > 300_000:
                 known.clear()
             new = list(set().union(*split).difference(known))
             for start in range(0, len(new), 4096):
                 some = new[start:start + 4096]
-                known.update(zip(some, merger.ids([w.encode() for w in some]), strict=True))
-            return [[i for w in found for i in known[w]] for found in split]
+                ids = merger.ids([w.encode() for w in some])
+                known.update(zip(some, [array("i", i).tobytes() for i in ids], strict=True))
+            return [b"".join(map(known.__getitem__, found)) for found in split]
 
         return PieceCache(piece_ids)
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplytics.llm.pieces import file_encoder
 from shoplytics.llm.rows import list_array
+from shoplytics.llm.token_files import file_encoder
 from shoplytics.llm.words import text_chunks, without_nulls
 
 
@@ -49,8 +49,8 @@ def pack(docs: DataFrame, tokenizer_file: bytes, end_id: int, longest: int = 204
             texts = without_nulls(batch.column("text"))
             for first, last in text_chunks(texts):
                 rows, starts, pieces, totals = [], [], [], []
-                for row, ids in enumerate(encoder.ids(texts.slice(first, last - first).to_pylist()), first):
-                    ids, start = np.append(ids, np.int32(end_id)), 0
+                for row, value in enumerate(texts.slice(first, last - first).to_pylist(), first):
+                    ids, start = np.append(encoder.ids(value), np.int32(end_id)), 0
                     for length in piece_lengths(len(ids), longest):
                         rows.append(row)
                         starts.append(start)

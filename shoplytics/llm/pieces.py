@@ -8,14 +8,10 @@ several white-space characters stay whole within a piece.
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Callable, Sequence
-from hashlib import sha256
 
 import numpy as np
 
-from shoplytics.llm.rows import kept_by_worker
-
 _SPACE_BEFORE_SPACE = re.compile(r" (?!\S)")
 _CUT = re.compile(r" (?=\S)")
 
@@ -27,57 +23,18 @@ def cut(text: str) -> list[str]:
 
 class PieceCache:
     """Ids of texts.  ``encode`` gets the new pieces of some texts together, each
-    with its leading space, and returns the ids of each; about ``most`` pieces are
-    remembered at a time."""
+    with its leading space, and returns the ids of each as the bytes of 32-bit
+    numbers, which the garbage collector need not visit.  About ``most`` pieces
+    are remembered at a time."""
 
-    def __init__(self, encode: Callable[[Sequence[str]], list[Sequence[int]]], most: int = 1_000_000):
+    def __init__(self, encode: Callable[[Sequence[str]], list[bytes]], most: int = 1_000_000):
         self.encode, self.most, self.known = encode, most, {}
 
     def ids(self, texts: Sequence[str]) -> list[np.ndarray]:
         pieces = [cut(t) for t in texts]
-        heads = self._packed([p.pop(0) for p in pieces])
+        heads = self.encode([p.pop(0) for p in pieces])
         if len(self.known) > self.most:
             self.known.clear()
         new = list(set().union(*pieces).difference(self.known))
-        self.known.update(zip(new, self._packed([" " + p for p in new]), strict=True))
+        self.known.update(zip(new, self.encode([" " + p for p in new]), strict=True))
         return [np.frombuffer(head + b"".join(map(self.known.__getitem__, p)), np.int32) for head, p in zip(heads, pieces, strict=True)]
-
-    def _packed(self, pieces: Sequence[str]) -> list[bytes]:
-        return [array("i", ids).tobytes() for ids in self.encode(pieces)]
-
-
-class FileEncoder:
-    """Ids as the ``tokenizers`` library gives them for a tokenizer file, without
-    added begin or end tokens.  Pieces are used where the file describes plain
-    byte-level BPE; any other tokenizer gets each text whole."""
-
-    def __init__(self, file: bytes):
-        import json
-        import os
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(file.decode())
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        rules = json.loads(file)
-        before = rules.get("pre_tokenizer") or {}
-        self.by_piece = (rules.get("normalizer") is None and before.get("type") == "ByteLevel"
-                         and before.get("use_regex", True) and not before.get("add_prefix_space"))
-        self.special = [t["content"] for t in rules.get("added_tokens", [])]
-        self.cache = PieceCache(self._encode)
-
-    def _encode(self, texts: Sequence[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def ids(self, texts: Sequence[str]) -> list[np.ndarray]:
-        """The ids of each text.  Callers pass a few megabytes at a time."""
-        whole = [not self.by_piece or any(s in t for s in self.special) for t in texts]
-        by_piece = iter(self.cache.ids([t for t, w in zip(texts, whole, strict=True) if not w]))
-        return [np.array(self._encode([t])[0], np.int32) if w else next(by_piece) for t, w in zip(texts, whole, strict=True)]
-
-
-def file_encoder(file: bytes) -> FileEncoder:
-    """The worker's encoder for a tokenizer file, with the pieces it knows by now."""
-    return kept_by_worker(f"encoder {sha256(file).hexdigest()}", lambda: FileEncoder(file))

@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.llm.pieces import file_encoder
-from shoplytics.llm.words import text_chunks
+from shoplytics.llm.token_files import file_encoder
 from shoplytics.session import path_exists
 
 CACHE_SCHEMA = "content binary, tokenizer binary, n_tokens bigint"
@@ -27,8 +26,7 @@ def _encoded(texts: DataFrame, tokenizer_file: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = file_encoder(tokenizer_file)
         for batch in batches:
-            texts = batch.column("text")
-            counts = [len(ids) for a, b in text_chunks(texts) for ids in encoder.ids(texts.slice(a, b - a).to_pylist())]
+            counts = [len(encoder.ids(t.as_py())) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("content"), pa.array([version] * len(counts), pa.binary()), pa.array(counts, pa.int64())],
                 ["content", "tokenizer", "n_tokens"])
