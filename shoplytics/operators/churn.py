@@ -1,17 +1,16 @@
 """Churn features, seeded splits and random-forest scoring.
 
-Training uses ``pyspark.ml``'s random forest.  Scoring by majority vote (each
-tree votes for its leaf's class) is done from the saved model's node table:
-the trees are read as Parquet, checked against a size limit, broadcast as
-flat numpy arrays and evaluated per Arrow batch with ``mapInPandas``.  A
-forest above the limit is scored in chunks of trees whose votes are summed,
-so no single broadcast grows with the forest.
+Training uses ``pyspark.ml``'s random forest.  For a majority vote, Spark gives
+the leaf that each row reaches in every tree, and the leaves' classes are counted.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -31,9 +30,6 @@ FEATURES = [
 LABEL = "loss_3mon_flag"
 ID = "cust_id"
 
-# Upper bound on tree nodes broadcast at once for hard voting.
-MAX_BROADCAST_NODES = 2_000_000
-
 
 def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
@@ -53,6 +49,14 @@ def labeled_features(df: DataFrame, features=FEATURES, label: str = LABEL, key:
                      F.array(*[lenient_cell(df, c) for c in features]).alias("features"))
 
 
+def features_before_label(df: DataFrame) -> DataFrame:
+    """``label, features`` of any table: its last column is the label, all others
+    are features, read leniently."""
+    names = [f"c{i}" for i in range(len(df.columns))]
+    df = df.toDF(*names)
+    return df.select(lenient_cell(df, names[-1]).alias("label"), F.array(*[lenient_cell(df, c) for c in names[:-1]]).alias("features"))
+
+
 def _strict_bad(df: DataFrame, c: str) -> Column:
     if isinstance(df.schema[c].dataType, T.StringType):
         return F.col(c).isNull() | ~is_finite_decimal_text(c)
@@ -134,90 +138,50 @@ def tree_summary(model: RandomForestClassificationModel) -> "list[tuple[int, int
     return [(i, t.depth, t.numNodes) for i, t in enumerate(model.trees)]
 
 
-def forest_nodes(spark, model_path: str) -> DataFrame:
-    """The node table of a saved forest: one row per node of every tree."""
-    return spark.read.parquet(f"{model_path}/data").select(
-        F.col("treeID").alias("tree"), "nodeData.id", "nodeData.prediction", "nodeData.leftChild",
-        "nodeData.rightChild", F.col("nodeData.split.featureIndex").alias("feature"),
-        F.coalesce(F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0), F.lit(0.0)).alias("threshold"))
-
-
-def _pack(rows) -> dict:
-    """Flat arrays of a set of trees; children point at global positions."""
-    rows = sorted(rows, key=lambda r: (r.tree, r.id))
-    offsets: dict[int, int] = {}
-    for pos, r in enumerate(rows):
-        offsets.setdefault(r.tree, pos)
-    trees = sorted(offsets)
-    left = np.array([offsets[r.tree] + r.leftChild if r.leftChild >= 0 else -1 for r in rows], dtype=np.int64)
-    right = np.array([offsets[r.tree] + r.rightChild if r.rightChild >= 0 else -1 for r in rows], dtype=np.int64)
-    return {
-        "roots": np.array([offsets[t] for t in trees], dtype=np.int64),
-        "left": left, "right": right,
-        "feature": np.array([max(r.feature, 0) for r in rows], dtype=np.int64),
-        "threshold": np.array([r.threshold for r in rows], dtype=np.float64),
-        "is_one": np.array([r.prediction == 1.0 for r in rows], dtype=bool),
-    }
-
-
-def _vote_batches(forest_bc, key: str):
-    def vote(batches):
-        f = forest_bc.value
-        for pdf in batches:
-            n = len(pdf)
-            x = np.stack(pdf["features"].to_numpy()) if n else np.zeros((0, 1))
-            rows = np.arange(n)
-            votes = np.zeros(n, dtype=np.int32)
-            for root in f["roots"]:
-                node = np.full(n, root, dtype=np.int64)
-                while n:
-                    inner = f["left"][node] >= 0
-                    if not inner.any():
-                        break
-                    go_left = x[rows, f["feature"][node]] <= f["threshold"][node]
-                    child = np.where(go_left, f["left"][node], f["right"][node])
-                    node = np.where(inner, child, node)
-                votes += f["is_one"][node]
-            yield pd.DataFrame({key: pdf[key].to_numpy(), "votes_1": votes})
-    return vote
-
-
-def hard_votes(scoring: DataFrame, model_path: str, key: str = ID,
-               max_nodes: int = MAX_BROADCAST_NODES) -> DataFrame:
-    """``key, votes_1``: how many trees predict class 1 for each row of
-    ``scoring`` (``key, features``)."""
-    spark = scoring.sparkSession
-    nodes = forest_nodes(spark, model_path)
-    sizes = sorted((r.tree, r.n) for r in nodes.groupBy("tree").agg(F.count(F.lit(1)).alias("n")).collect())
-    chunks, current, total = [], [], 0
-    for tree, n in sizes:
-        if current and total + n > max_nodes:
-            chunks.append(current)
-            current, total = [], 0
-        current.append(tree)
-        total += n
-    if current:
-        chunks.append(current)
-    schema = T.StructType([scoring.schema[key], T.StructField("votes_1", T.IntegerType())])
-    parts = []
-    for trees in chunks:
-        packed = _pack(nodes.where(F.col("tree").isin(trees)).collect())
-        bc = spark.sparkContext.broadcast(packed)
-        parts.append(scoring.select(key, "features").mapInPandas(_vote_batches(bc, key), schema))
-    if len(parts) == 1:
-        return parts[0]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy(key).agg(F.sum("votes_1").cast("int").alias("votes_1"))
-
-
-def score_hard(model_path: str, num_trees: int, rows: DataFrame, key: str = ID) -> DataFrame:
-    """``key, label, votes_1, prediction``: class 1 exactly when more than half
-    of the trees vote for it (ties go to class 0)."""
-    votes = hard_votes(rows, model_path, key)
-    pred = F.when(F.col("votes_1") * 2 > F.lit(num_trees), F.lit(1.0)).otherwise(F.lit(0.0))
-    return rows.select(key, "label").join(votes, key).select(key, "label", "votes_1", pred.alias("prediction"))
+def leaf_classes(model: RandomForestClassificationModel) -> np.ndarray:
+    """The class that each leaf votes for: a row per tree, leaves from left to
+    right, which is how Spark numbers them in a model's leaf column."""
+    trees = re.split(r"(?m)^ *Tree \d+ .*$", model.toDebugString)[1:]
+    found = [[int(float(x)) for x in re.findall(r"Predict: (\S+)", t)] for t in trees]
+    table = np.zeros((len(found), max(map(len, found))), np.int32)
+    for row, classes in zip(table, found):
+        row[:len(classes)] = classes
+    return table
+
+
+def hard_votes(rows: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
+    """``rows`` with ``votes`` in place of ``features``: how many trees vote for
+    each class.  Spark finds every tree's leaf; tasks only count classes."""
+    classes, kinds = leaf_classes(model), model.numClasses
+    finder = model.copy().setFeaturesCol("features_vec").setLeafCol("leaf")
+    finder = finder.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("")
+    kept = [f for f in rows.schema.fields if f.name != "features"]
+    names = [f.name for f in kept]
+    leaves = finder.transform(rows.withColumn("features_vec", array_to_vector("features"))).select(
+        *names, vector_to_array("leaf").cast("array<int>").alias("leaf"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees = np.arange(len(classes))
+        for batch in batches:
+            leaf = np.asarray(batch.column("leaf").flatten()).reshape(-1, len(classes))
+            voted = classes[trees, leaf]
+            votes = np.stack([(voted == k).sum(1) for k in range(kinds)], 1).astype(np.int32)
+            column = pa.ListArray.from_arrays(np.arange(len(votes) + 1, dtype=np.int32) * kinds, pa.array(votes.ravel()))
+            yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], column], [*names, "votes"])
+
+    return leaves.mapInArrow(count, T.StructType([*kept, T.StructField("votes", T.ArrayType(T.IntegerType()))]))
+
+
+def majority(votes: str = "votes") -> Column:
+    """The class with the most votes, the lowest of equal ones."""
+    return (F.array_position(votes, F.array_max(votes)) - 1).cast("double")
+
+
+def score_hard(model: RandomForestClassificationModel, rows: DataFrame, key: str = ID) -> DataFrame:
+    """``key, label, votes_1, prediction``: the class that most trees vote for
+    (ties go to the lowest), and the votes for class 1."""
+    voted = hard_votes(rows.select(key, "label", "features"), model)
+    return voted.select(key, "label", F.col("votes")[1].alias("votes_1"), majority().alias("prediction"))
 
 
 def score_soft(model: RandomForestClassificationModel, rows: DataFrame, key: str = ID) -> DataFrame:

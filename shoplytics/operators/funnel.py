@@ -147,12 +147,12 @@ def flag_valid_codes(df: DataFrame, active: DataFrame, code: str, out: str) -> D
 
     Never multiplies rows (``active`` is distinct per (ds, code)).  The empty
     code is matched through a broadcast of the dates where it is active, which
-    holds at most one row per date; other rows that cannot match get a unique
-    key, so no single join key collects them.
+    holds at most one row per date; other rows that cannot match are spread by a
+    hash of their values, so no single join key collects them.
     """
     real = F.concat(F.lit("\u0001"), F.col(code))
-    unique = F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string"))
-    keyed = df.withColumn("_vkey", F.when(F.length(code) > 0, real).otherwise(unique))
+    spread = F.concat(F.lit("\u0000"), F.xxhash64(*df.columns).cast("string"))
+    keyed = df.withColumn("_vkey", F.when(F.length(code) > 0, real).otherwise(spread))
     nonblank = (active.where(F.length("parnt_ordr_code") > 0)
                 .select(F.col("ds").alias("_vds"),
                         F.concat(F.lit("\u0001"), F.col("parnt_ordr_code")).alias("_vkey2"),
@@ -307,6 +307,21 @@ def attach_channel(metrics: DataFrame, channels: DataFrame) -> DataFrame:
     return metrics.join(ch, ["session_id", "shop_id"], "inner")
 
 
+def order_revenue(traffic: DataFrame, orders: DataFrame, channels: DataFrame) -> DataFrame:
+    """``orders`` and ``amount`` per date, platform and channel.
+
+    An active order counts once for each channel of the sessions that show it,
+    with the sum of its active child orders.  Repeated rows change nothing."""
+    child = (orders.where((F.col("ordr_activ_flg") == 1) & (F.col("parnt_ordr_code") != ""))
+             .groupBy("ds", "parnt_ordr_code", "ordr_code").agg(F.max("pay_amt").alias("pay_amt")))
+    paid = child.groupBy("ds", F.col("parnt_ordr_code").alias("ordr_code")).agg(F.coalesce(F.sum("pay_amt"), F.lit(0.0)).alias("paid"))
+    shown = traffic.where((F.col("ordr_code") != "") & (F.col("shop_id") != "")).select("ds", "session_id", "shop_id", "ordr_code").distinct()
+    sources = channels.where(F.col("shop_id") != "").select("session_id", "shop_id", "pltfm_id", "chanl_id").distinct()
+    by_source = (shown.join(paid, ["ds", "ordr_code"]).join(sources, ["session_id", "shop_id"])
+                 .select("ds", "pltfm_id", "chanl_id", "ordr_code", "paid").distinct())
+    return by_source.groupBy("ds", "pltfm_id", "chanl_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("paid").alias("amount"))
+
+
 def stamp_load_time(df: DataFrame, as_of: "_dt.datetime | None" = None) -> DataFrame:
     """Add ``upt_time``: ``as_of``, or the current time taken once on the driver,
     so every row and every re-evaluation of this frame carries the same value."""

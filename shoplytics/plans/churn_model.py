@@ -36,6 +36,9 @@ FOREST = {"num_trees": 1000, "impurity": "gini", "max_depth": 8, "max_bins": 100
 STRICT_FOREST = {"num_trees": 1000, "impurity": "gini", "max_depth": 4, "max_bins": 32}
 # Default caller SQL: the 31 features and the label, in table order.
 DEFAULT_SQL = "SELECT " + ", ".join(C.FEATURES + [C.LABEL]) + " FROM churn_features"
+# Predict how often a customer ordered last month (0, 1 or 2, more) from the other features.
+ORDER_BAND_SQL = ("SELECT " + ", ".join(C.FEATURES[:-1]) + ", CASE WHEN ordr_num_p1 < 1 THEN 0 WHEN ordr_num_p1 < 3 THEN 1 ELSE 2 END AS band "
+                  "FROM churn_features WHERE ordr_num_p1 IS NOT NULL")
 # The training job also needs the customer id, to key held-out predictions.
 JOB_SQL = "SELECT " + ", ".join([C.ID] + C.FEATURES + [C.LABEL]) + " FROM churn_features"
 
@@ -177,8 +180,8 @@ def churn_forest_fit(spark: SparkSession, folder: str, fraction: float = FRACTIO
 def churn_forest_score_hard(spark: SparkSession, folder: str, fraction: float = FRACTION, seed: int = SEED,
                             **forest) -> DataFrame:
     settings = {**FOREST, **forest}
-    _, path, test = _lenient_model(spark, folder, fraction, seed, settings, reuse=True)
-    return C.score_hard(path, settings["num_trees"], test)
+    model, _, test = _lenient_model(spark, folder, fraction, seed, settings, reuse=True)
+    return C.score_hard(model, test)
 
 
 def churn_forest_score_soft(spark: SparkSession, folder: str, fraction: float = FRACTION, seed: int = SEED,
@@ -196,14 +199,21 @@ def churn_forest_param_grid(spark: SparkSession, folder: str, fraction: float =
         for depth in depths:
             for imp in impurities:
                 settings = {"num_trees": nt, "impurity": imp, "max_depth": depth, "max_bins": 100}
-                _, path, test = _lenient_model(spark, folder, fraction, seed, settings)
-                m = C.metrics(C.score_hard(path, nt, test)).select(
+                model, _, test = _lenient_model(spark, folder, fraction, seed, settings)
+                m = C.metrics(C.score_hard(model, test)).select(
                     F.lit(nt).alias("num_trees"), F.lit(depth).alias("max_depth"), F.lit(imp).alias("impurity"),
                     "accuracy", "mse")
                 out = m if out is None else out.unionByName(m)
     return out
 
 
+def _written(scored: DataFrame) -> DataFrame:
+    """Predictions written once, for the metrics, the preview and the caller."""
+    path = fresh_dir(scored.sparkSession, "predictions")
+    scored.write.parquet(path)
+    return scored.sparkSession.read.schema(scored.schema).parquet(path)
+
+
 def train_and_evaluate(spark: SparkSession, folder: str, sql: str = JOB_SQL, fraction: float = FRACTION,
                        seed: int = SEED, **forest) -> "tuple[RandomForestClassificationModel, DataFrame, DataFrame]":
     """The churn job as a library call: select rows by SQL, split by seed,
@@ -213,8 +223,8 @@ def train_and_evaluate(spark: SparkSession, folder: str, sql: str = JOB_SQL, fra
     settings = {**FOREST, **forest}
     selected = churn_feature_select(spark, folder, sql)
     train, test = _sides(C.labeled_features(selected), fraction, seed)
-    model, path = fit_and_save(spark, train, seed, settings)
-    scored = C.score_hard(path, settings["num_trees"], test).select(C.ID, "label", "prediction")
+    model, _ = fit_and_save(spark, train, seed, settings)
+    scored = _written(C.score_hard(model, test).select(C.ID, "label", "prediction"))
     return model, scored, C.metrics(scored)
 
 
@@ -241,5 +251,22 @@ def churn_forest_train_strict(spark: SparkSession, folder: str, strict: bool = F
     settings = {**STRICT_FOREST, **forest}
     passing = churn_labeled_features_strict(spark, folder, strict=strict)
     train, test = _sides(passing, fraction, seed)
-    _, path = fit_and_save(spark, train, seed, settings, save_to)
-    return C.score_hard(path, settings["num_trees"], test).select(C.ID, "label", "prediction")
+    model, _ = fit_and_save(spark, train, seed, settings, save_to)
+    return C.score_hard(model, test).select(C.ID, "label", "prediction")
+
+
+def order_band_forest(spark: SparkSession, folder: str, sql: str = ORDER_BAND_SQL, num_classes: int = 3,
+                      fraction: float = FRACTION, seed: int = SEED, **forest) -> DataFrame:
+    """Train and evaluate a forest on any caller SQL: the last column is the label
+    (0 to ``num_classes - 1``), all others are features.
+
+    Rows need no id: they are split by a hash of their values, so equal rows land
+    on the same side.  Returns label and prediction of each held-out row, and logs
+    accuracy and squared error."""
+    rows = C.features_before_label(churn_feature_select(spark, folder, sql))
+    side = C.split_side(F.xxhash64("label", "features"), fraction, seed)
+    model = C.train_forest(rows.where(side == "train"), seed=seed, num_classes=num_classes, **{**FOREST, **forest})
+    scored = _written(C.hard_votes(rows.where(side == "test"), model).select("label", C.majority().alias("prediction")))
+    result = C.metrics(scored).first()
+    log.info("held-out rows %d, accuracy %.4f, mean squared error %.4f", result.n, result.accuracy or 0.0, result.mse or 0.0)
+    return scored

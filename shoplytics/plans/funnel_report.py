@@ -212,6 +212,12 @@ def channel_funnel_summary(spark: SparkSession, folder: str) -> DataFrame:
                  F.sum("vaild_order_num").cast("long").alias("vaild_order_num")))
 
 
+def channel_order_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and paid amount per date, platform and channel: which traffic sources bring money."""
+    return fn.order_revenue(read_table(spark, folder, "traffic_log"), read_table(spark, folder, "order_dim"),
+                            read_table(spark, folder, "session_channel"))
+
+
 def shop_funnel_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Per date, shop and profile: how shop-page traffic converts.
 

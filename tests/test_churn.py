@@ -45,20 +45,25 @@ def test_strict_mode_fails_on_bad_rows(spark, sf001):
         cm.churn_labeled_features_strict(spark, sf001, strict=True)
 
 
-def test_hard_votes_match_each_tree(spark, sf01, scratch):
+def test_hard_votes_match_each_tree(spark, sf01):
     rows = C.labeled_features(spark.read.parquet(os.path.join(sf01, "churn_features.parquet")))
     model = C.train_forest(rows, num_trees=7, max_depth=5, max_bins=32, seed=3)
-    path = os.path.join(scratch, "forest")
-    model.write().save(path)
-    votes = {r.cust_id: r.votes_1 for r in C.hard_votes(rows, path).collect()}
+    votes = {r.cust_id: r.votes[1] for r in C.hard_votes(rows, model).collect()}
     vec = rows.withColumn("features_vec", __import__("pyspark.ml.functions", fromlist=["x"]).array_to_vector("features"))
     brute = {}
     for tree in model.trees:
         for r in tree.setFeaturesCol("features_vec").transform(vec).select("cust_id", "prediction").collect():
             brute[r.cust_id] = brute.get(r.cust_id, 0) + int(r.prediction == 1.0)
     assert votes == brute
-    chunked = {r.cust_id: r.votes_1 for r in C.hard_votes(rows, path, max_nodes=40).collect()}
-    assert chunked == brute
+
+
+def test_three_classes_from_any_query(spark, sf01):
+    scored = cm.order_band_forest(spark, sf01, num_trees=20)
+    counts = {r.label: r["count"] for r in scored.groupBy("label").count().collect()}
+    assert set(counts) == {0.0, 1.0, 2.0} == {r.prediction for r in scored.select("prediction").distinct().collect()}
+    assert C.metrics(scored).first().accuracy >= max(counts.values()) / sum(counts.values())
+    named_alike = "select buy_days as x, sku_num_y as x, loss_3mon_flag from churn_features"
+    assert cm.order_band_forest(spark, sf01, named_alike, 2, num_trees=3).columns == ["label", "prediction"]
 
 
 def test_forest_laws(spark, sf01):

@@ -157,3 +157,9 @@ def test_metrics_unchanged_by_repartitioning(spark, odd):
     once = rows_of(fr.profile_metrics(traffic, orders, dates))
     spread = rows_of(fr.profile_metrics(traffic.repartition(13, "tracker_id"), orders.repartition(3), dates))
     assert once == spread
+
+
+def test_channel_revenue_matches_duckdb_sql(spark, sf001, odd):
+    sql = load_sql(fr.__file__, SQL_DIR, "channel_order_revenue")
+    for folder in (sf001, odd):
+        assert_matches(fr.channel_order_revenue(spark, folder), folder, sql)
