@@ -52,11 +52,14 @@ def _pairs(messages: DataFrame, topics: "list[str] | None", watermark: str) -> D
             .where(F.col("v").isNotNull()))
 
 
-def start_stream(df: DataFrame, fmt: str, path: str, checkpoint: str, trigger: "dict | None" = None,
-                 output_mode: str = "append") -> StreamingQuery:
-    """Start any streaming frame into a file sink on a fixed trigger (default:
-    every 2 seconds) with a checkpoint, so a restart resumes where it stopped."""
-    return _start(df.writeStream.outputMode(output_mode).format(fmt).option("path", path), checkpoint, trigger)
+def start_stream(df: DataFrame, fmt: str, path: "str | None", checkpoint: str, trigger: "dict | None" = None,
+                 output_mode: str = "append", options: "dict | None" = None) -> StreamingQuery:
+    """Start any streaming frame on a fixed trigger (default: every 2 seconds) with
+    a checkpoint, so a restart resumes where it stopped.  File formats need
+    ``path``; for ``kafka`` or ``console`` it is None and ``options`` holds the
+    sink's own settings, such as ``kafka.bootstrap.servers``."""
+    settings = {**({"path": path} if path else {}), **(options or {})}
+    return _start(df.writeStream.outputMode(output_mode).format(fmt).options(**settings), checkpoint, trigger)
 
 
 def _start(writer, checkpoint: str, trigger: "dict | None", name: "str | None" = None) -> StreamingQuery:
@@ -229,6 +232,16 @@ def key_sums_stream(messages: DataFrame, out: str, checkpoint: str, length_s: in
     return _start(result.writeStream.outputMode(output_mode).foreachBatch(emit), checkpoint, trigger)
 
 
+def minute_totals(messages: DataFrame, topics: "list[str] | None" = None, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
+    """One message per topic, minute and key, once the minute is closed: ``topic``
+    (with ``_minute`` added), ``ts`` (the minute's end) and ``value``, which is
+    ``key,sum`` and a tab, as consumers of the pair topics read it.  Publish it
+    with ``start_stream``."""
+    totals = _pairs(messages, topics, watermark).groupBy(F.window("ts", "60 seconds").alias("minute"), "topic", "k").agg(F.sum("v").alias("total"))
+    return totals.select(F.concat("topic", F.lit("_minute")).alias("topic"), F.col("minute.end").alias("ts"),
+                         F.concat("k", F.lit(","), F.col("total").cast("string"), F.lit("\t")).alias("value"))
+
+
 def latest_updates(updates: DataFrame, keys: "list[str]", values: "list[str]") -> DataFrame:
     """The last emitted value per key from per-batch update outputs."""
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))

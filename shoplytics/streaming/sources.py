@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from ..sources.tables import KV_MESSAGE_SCHEMA
 
 
-def read_topics(spark: SparkSession, servers: str, topics: str, starting_offsets: str = "earliest") -> DataFrame:
-    """Comma-separated Kafka topics as one stream of string payloads; the
-    message key is not used."""
+def read_topics(spark: SparkSession, servers: str, topics: str, starting_offsets: str = "earliest",
+                group: "str | None" = None) -> DataFrame:
+    """Comma-separated Kafka topics as one stream of string payloads, read under
+    the consumer group ``group`` if one is given; the message key is not used."""
     raw = (spark.readStream.format("kafka")
+           .options(**({"kafka.group.id": group} if group else {}))
            .option("kafka.bootstrap.servers", servers)
            .option("subscribe", topics)
            .option("startingOffsets", starting_offsets)
