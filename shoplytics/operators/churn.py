@@ -99,8 +99,8 @@ def with_vector(df: DataFrame, num_classes: int = 2) -> DataFrame:
         "label", F.col("label").alias("label", metadata=meta))
 
 
-# Split statistics each training task may hold (Spark's default maxMemoryInMB).
-STATS_MB = 256
+# Split statistics each training task may hold: small enough for eight tasks in a heap of 1 GB.
+STATS_MB = 64
 
 
 # Tasks that a training set is spread over unless the caller says otherwise.
