@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from math import log
+from string import ascii_letters, digits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,23 +24,54 @@ KINDS = ["assign", "access", "hex", "owned"]
 ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# A letter and a digit near the start of a run keep words and numbers out.
-RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,12}[0-9])(?=[0-9+/_-]{0,12}[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}")
+RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
+# Per cent of letters in European prose, and how often a small letter (a), a
+# capital (A) or a digit (0) follows another in words, names and numbers.
+_LETTERS = {"e": 15.2, "a": 8.4, "n": 7.9, "t": 7.2, "i": 7.2, "s": 7.0, "r": 6.7, "o": 6.0, "d": 4.3, "l": 4.6, "u": 4.4, "c": 3.2, "m": 2.8,
+            "h": 3.4, "p": 2.3, "g": 1.9, "f": 1.5, "b": 1.4, "v": 1.2, "w": 1.1, "y": 0.9, "k": 0.8, "q": 0.7, "z": 0.6, "j": 0.3, "x": 0.3}
+_FOLLOWS = {"a": {"a": 0.89, "A": 0.1, "0": 0.01}, "A": {"a": 0.6, "A": 0.39, "0": 0.01}, "0": {"a": 0.02, "A": 0.02, "0": 0.96},
+            "": {"a": 1.0, "A": 1.0, "0": 1.0}}
+# A random letter or digit is worth about 3.6 nats (one of 36).
+_USUAL, _RANDOM_FROM = 3.6, 8.0
 SPAN = "kind string, start int, end int"
 
 
+def _class(c: str) -> str:
+    return "0" if c.isdigit() else "a" if c.islower() else "A"
+
+
+_EXCESS = {(before, c): -log(_FOLLOWS[before][_class(c)]) - log(0.1 if c.isdigit() else _LETTERS[c.lower()] / 100) - _USUAL
+           for before in _FOLLOWS for c in ascii_letters + digits}
+
+
+def looks_random(run: str) -> bool:
+    """Whether some stretch of ``run`` is much less likely as words, names and
+    numbers than as random letters and digits.  Words beside it do not hide it."""
+    total, before = 0.0, ""
+    for c in run:
+        if c in "+/_-=":
+            before = ""
+            continue
+        total = max(total, 0.0) + _EXCESS[before, c]
+        if total >= _RANDOM_FROM:
+            return True
+        before = _class(c)
+    return False
+
+
 def find_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[int, int]]]:
     """Spans that are secrets by their form, and those of other random-looking strings."""
     certain = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
     certain += [("access", *m.span()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
     certain += [("hex", *m.span()) for m in HEX.finditer(text)]
     certain.sort(key=lambda s: (s[1], KINDS.index(s[0])))
-    other = []
-    for match in RANDOM.finditer(text):
-        start, end = match.span()
-        if sum(c.isdigit() for c in match[0]) >= 4 and not any(a < end and start < b for _, a, b in certain):
-            other.append((start, end))
-    return certain, other
+    # What stands beside a certain span in the same run is judged without it.
+    pieces, at = [], 0
+    for _, start, end in certain:
+        pieces += [text[at:start], " " * (end - max(start, at))]
+        at = max(at, end)
+    rest = "".join([*pieces, text[at:]])
+    return certain, [m.span() for m in RUN.finditer(rest) if looks_random(m[0])]
 
 
 def find_secrets(docs: DataFrame, identifier: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
