@@ -111,7 +111,7 @@ def largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every document holds credentials, and how many of each kind."""
+    """Where every document holds credentials, how many of each kind, and which are copied examples."""
     found = find_secrets(read_table(spark, folder, "documents"))
 
     def of_kind(kind: str) -> Column:
@@ -122,4 +122,5 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     base = F.filter("secrets", lambda s: s["kind"] != "owned")
     return found.select("doc_id", *[F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")],
-                        F.sha2(listed(base), 256).alias("base_sha256"), listed("secrets").alias("spans"))
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed("secrets").alias("spans"),
+                        listed(F.filter("secrets", lambda s: s["copied"])).alias("copied_spans"))

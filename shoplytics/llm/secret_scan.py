@@ -1,15 +1,17 @@
 """Credentials in texts: fixed patterns, and strings that one owner alone has.
 
 Besides assignments, access keys and long hex strings, a text is searched for
-other strings that look random.  Those are grouped over the whole table by
-hash.  A string that several owners have is an example that people copy; one
-that a single owner has may be live and is reported as ``owned``.
+other strings that look random.  All of them are grouped over the whole table by
+hash.  A string that several owners have, or that stands in many documents, is
+an example that people copy; any other may be live.  Of the random strings only
+those are reported, as ``owned``.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 from math import log
 from string import ascii_letters, digits
 
@@ -33,7 +35,6 @@ _FOLLOWS = {"a": {"a": 0.89, "A": 0.1, "0": 0.01}, "A": {"a": 0.6, "A": 0.39, "0
             "": {"a": 1.0, "A": 1.0, "0": 1.0}}
 # A random letter or digit is worth about 3.6 nats (one of 36).
 _USUAL, _RANDOM_FROM = 3.6, 8.0
-SPAN = "kind string, start int, end int"
 
 
 def _class(c: str) -> str:
@@ -59,68 +60,64 @@ def looks_random(run: str) -> bool:
     return False
 
 
-def find_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[int, int]]]:
-    """Spans that are secrets by their form, and those of other random-looking strings."""
-    certain = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
-    certain += [("access", *m.span()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
-    certain += [("hex", *m.span()) for m in HEX.finditer(text)]
-    certain.sort(key=lambda s: (s[1], KINDS.index(s[0])))
-    # What stands beside a certain span in the same run is judged without it.
+def find_spans(text: str) -> list[tuple[str, int, int, str]]:
+    """Kind, start, end and secret value of each candidate, by start, then in the order of ``KINDS``."""
+    found = [("assign", *m.span(), m[2].rstrip(".")) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
+    found += [("access", *m.span(), m[0]) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
+    found += [("hex", *m.span(), m[0]) for m in HEX.finditer(text)]
+    # What stands beside one of these in the same run is judged without it.
     pieces, at = [], 0
-    for _, start, end in certain:
+    for _, start, end, _ in sorted(found, key=lambda s: s[1]):
         pieces += [text[at:start], " " * (end - max(start, at))]
         at = max(at, end)
     rest = "".join([*pieces, text[at:]])
-    return certain, [m.span() for m in RUN.finditer(rest) if looks_random(m[0])]
+    found += [("owned", *m.span(), m[0]) for m in RUN.finditer(rest) if looks_random(m[0])]
+    return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def find_secrets(docs: DataFrame, identifier: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
+def find_secrets(docs: DataFrame, identifier: str = "doc_id", text: str = "text", owner: str = "source", most_documents: int = 10) -> DataFrame:
     """For each row of ``docs``: ``row_key`` (id and text, hashed), the identifier
-    and ``secrets``, an array of ``kind``, ``start`` and ``end`` in code points,
-    by start, then in the order of ``KINDS``.
+    and ``secrets``, an array of ``kind``, ``start`` and ``end`` in code points and
+    ``copied``, by start, then in the order of ``KINDS``.
 
-    A null text has none.  Rows without an owner count as one more owner."""
+    ``copied`` marks a value that more than one owner has, or that stands in more
+    than ``most_documents`` documents.  A null text has no secrets.  Rows without
+    an owner count as one more owner."""
     schema = T.StructType([T.StructField("row_key", T.LongType()), T.StructField("owner", T.StringType()),
                            T.StructField("name", docs.schema[identifier].dataType)])
-    span = T.ArrayType(T.StructType.fromDDL(SPAN), False)
-    out = T.StructType([*schema.fields, T.StructField("certain", span),
-                        T.StructField("other", T.ArrayType(T.StructType.fromDDL("start int, end int, value string")))])
+    out = T.StructType([*schema.fields, T.StructField("found", T.ArrayType(T.StructType.fromDDL("kind string, start int, end int, digest binary")))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        others = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
+        spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("digest", pa.binary())]))
         for batch in batches:
-            certain, other = [], []
-            for value in batch.column("text"):
-                value = value.as_py() or ""
-                found, more = find_spans(value)
-                certain.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
-                other.append([{"start": a, "end": b, "value": value[a:b]} for a, b in more])
-            yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in schema.names], pa.array(certain, spans), pa.array(other, others)], out.names)
-
-    rows = docs.select(row_key(identifier, text).alias("row_key"), F.col(owner).cast("string").alias("owner"),
+            found = [[{"kind": k, "start": a, "end": b, "digest": sha256(v.encode()).digest()} for k, a, b, v in find_spans(value.as_py() or "")]
+                     for value in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in schema.names], pa.array(found, spans)], out.names)
+
+    rows = docs.select(row_key(identifier, text).alias("row_key"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
                        F.col(identifier).alias("name"), F.col(text).alias("text"))
-    hashed = F.transform("other", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.unhex(F.sha2(s["value"], 256)).alias("digest")))
-    scanned = saved(rows.mapInArrow(run, out).select("row_key", "name", "owner", "certain", hashed.alias("other")), "secret-spans")
+    scanned = saved(rows.mapInArrow(run, out), "secret-spans")
 
-    seen = scanned.select("row_key", F.coalesce("owner", F.lit("")).alias("owner"), F.explode("other").alias("s")) \
-        .select("row_key", "owner", "s.start", "s.end", "s.digest")
-    single = seen.groupBy("digest", "owner").agg(F.lit(1)).groupBy("digest").count().where("count = 1").select("digest")
-    owned = seen.join(single, "digest").groupBy("row_key").agg(
-        F.collect_set(F.struct(F.lit("owned").alias("kind"), "start", "end")).alias("owned"))
-    order = F.array_sort(F.concat("certain", F.coalesce("owned", F.array().cast(span))), _by_place)
-    return scanned.join(owned, "row_key", "left").select("row_key", F.col("name").alias(identifier), order.alias("secrets"))
+    # One row for each value and document first, so that no task gets all copies of a value.
+    seen = scanned.select("row_key", "owner", F.explode("found.digest").alias("digest")).groupBy("digest", "row_key") \
+        .agg(F.min("owner").alias("low"), F.max("owner").alias("high"))
+    copied = seen.groupBy("digest").agg(F.min("low").alias("least"), F.max("high").alias("most"), F.count(F.lit(1)).alias("documents")) \
+        .where((F.col("least") != F.col("most")) | (F.col("documents") > most_documents)).select("digest")
+    marks = seen.join(copied, "digest").groupBy("row_key").agg(F.collect_set("digest").alias("copied"))
 
+    def marked(s: F.Column) -> F.Column:
+        is_copied = F.coalesce(F.array_contains("copied", s["digest"]), F.lit(False))
+        return F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), is_copied.alias("copied"))
 
-def _by_place(a: F.Column, b: F.Column) -> F.Column:
-    kinds = F.array(*map(F.lit, KINDS))
-    by_kind = F.array_position(kinds, a["kind"]) - F.array_position(kinds, b["kind"])
-    return F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(by_kind).cast("int")
+    secrets = F.filter(F.transform("found", marked), lambda s: (s["kind"] != "owned") | ~s["copied"])
+    return scanned.join(marks, "row_key", "left").select("row_key", F.col("name").alias(identifier), secrets.alias("secrets"))
 
 
 def redact(docs: DataFrame, mask: str = "[secret]", identifier: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
-    """``docs`` with each secret in the text column replaced by ``mask``; spans that overlap give one."""
-    found = find_secrets(docs, identifier, text, owner).where(F.size("secrets") > 0).dropDuplicates(["row_key"])
+    """``docs`` with each secret in the text column replaced by ``mask``; spans that
+    overlap give one.  Examples that were copied stay."""
+    live = F.filter("secrets", lambda s: ~s["copied"])
+    found = find_secrets(docs, identifier, text, owner).withColumn("secrets", live).where(F.size("secrets") > 0).dropDuplicates(["row_key"])
     rows = docs.withColumn("_key", row_key(identifier, text)).join(found.select(F.col("row_key").alias("_key"), F.col("secrets").alias("_secrets")), "_key", "left")
 
     # Walks the spans in order and keeps the text between them.
