@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents kept so far and the folder of the
 source tables.  ``run`` writes each stage's result to the shared folder, so a
-lost executor never repeats more than one stage.
+lost executor never repeats more than one stage.  The sequences lie there in a
+folder for each length, from which batches of one length can be read.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 
 from shoplytics.llm.jobs import GOOD_QUALITY, GPT_END, GPT_FILE
 from shoplytics.llm.near_duplicates import near_duplicates
-from shoplytics.llm.packing import pack
+from shoplytics.llm.packing import pack, write_by_length
 from shoplytics.llm.quality_rules import learn_quality, quality_scores
 from shoplytics.llm.repeated_text import remove_repeats
 from shoplytics.llm.rows import row_key, saved, tokenizer_file
 from shoplytics.llm.secret_scan import redact
+from shoplytics.session import fresh_dir
 from shoplytics.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -70,6 +72,9 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the folder's documents."""
     docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES:
+    for name, stage in STAGES[:-1]:
         docs = saved(stage(spark, docs, folder), name.replace(" ", "-"))
-    return docs
+    name, stage = STAGES[-1]
+    sequences, path = stage(spark, docs, folder), fresh_dir(spark, name)
+    write_by_length(sequences, path)
+    return spark.read.schema(sequences.schema).parquet(path).select(sequences.columns)
