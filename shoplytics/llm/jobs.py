@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.llm.byte_bpe import decode, encode
+from shoplytics.llm.lexical_search import search_documents
 from shoplytics.llm.near_duplicates import near_duplicates
 from shoplytics.llm.packing import pack
 from shoplytics.llm.quality_rules import learn_quality, quality_scores
 from shoplytics.llm.repeated_text import remove_repeats
 from shoplytics.llm.rows import tokenizer_file
 from shoplytics.llm.secret_scan import find_secrets
+from shoplytics.llm.source_mix import mix_sources
 from shoplytics.llm.token_counts import count_tokens
 from shoplytics.llm.url_filter import judge_urls
 from shoplytics.llm.vector_search import largest_products, nearest_by_angle
@@ -124,3 +126,13 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")],
                         F.sha2(listed(base), 256).alias("base_sha256"), listed("secrets").alias("spans"),
                         listed(F.filter("secrets", lambda s: s["copied"])).alias("copied_spans"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best, by their terms."""
+    return search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    return mix_sources(read_table(spark, folder, "documents"))
