@@ -15,15 +15,26 @@ from __future__ import annotations
 
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from ..session import fresh_dir, remove_fresh_dir
 from ..sources.sinks import result_line
 
 MICROS = 1_000_000
+WINDOWS_PER_JOB = 16
+JOBS_AT_ONCE = 8
+SMALL_WINDOW = 100_000
+SMALL_WINDOW_CONF = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1",
+                     "spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+_PART_S = 120
 
 
 def window_ends(ts: "str | Column", length_s: int, slide_s: int) -> Column:
@@ -80,38 +91,103 @@ def first_line(sql: "str | None") -> str:
     return line.rstrip(";").rstrip()
 
 
+def whole_query(sql: "str | None") -> str:
+    """A query text of any number of lines without its closing semicolon."""
+    return (sql or "").strip().rstrip(";").rstrip()
+
+
 def sql_per_window(windowed: DataFrame, sql: str) -> DataFrame:
-    """Run the first line of ``sql`` on every window of already windowed rows
-    ``(window_end, k, v)``, seen as ``kv(k, v)``; output ``window_end`` plus the
-    query's columns.
-
-    All windows run as one plan: the query becomes a LATERAL subquery over the
-    distinct window ends, which Catalyst decorrelates into joins and
-    aggregations keyed by ``window_end``.  An empty first line gives no rows,
-    and windows without rows give none either.
+    """Run a query on every window of already windowed rows ``(window_end, k, v)``,
+    seen as ``kv(k, v)``; output ``window_end`` plus the query's columns.
+
+    Where Spark can, all windows run as one plan: the query becomes a LATERAL
+    subquery over the distinct window ends.  Spark cannot do so with ``ROLLUP`` or
+    with subqueries over ``kv``; such queries run window by window, as
+    ``run_each_window`` describes.  An empty text gives no rows, and windows
+    without rows give none either.
     """
+    if not sql:
+        return windowed.sparkSession.createDataFrame([], "window_end timestamp")
+    together = _in_one_plan(windowed, sql)
+    return run_each_window(windowed, sql) if together is None else together
+
+
+def _in_one_plan(windowed: DataFrame, sql: str) -> "DataFrame | None":
     spark = windowed.sparkSession
-    line = first_line(sql)
-    if not line:
-        return spark.createDataFrame([], "window_end timestamp")
     view = f"kv_windows_{uuid.uuid4().hex[:12]}"
     windowed.select("window_end", "k", "v").createOrReplaceTempView(view)
     try:
-        return spark.sql(
+        result = spark.sql(
             f"SELECT w.window_end, q.* FROM (SELECT DISTINCT window_end FROM {view}) w, "
-            f"LATERAL (WITH kv AS (SELECT k, v FROM {view} r WHERE r.window_end = w.window_end) (\n{line}\n)) q")
-    except AnalysisException as err:
-        raise ValueError(f"query cannot run once per window in one plan: {line!r}: {err}") from err
+            f"LATERAL (WITH kv AS (SELECT k, v FROM {view} r WHERE r.window_end = w.window_end) (\n{sql}\n)) q")
+        # References to a window that Spark failed to turn into joins stay in the
+        # plan and would only fail when it runs.
+        left = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.OUTER_REFERENCE()
+        return None if result._jdf.queryExecution().optimizedPlan().containsPattern(left) else result
+    except (AnalysisException, Py4JJavaError):
+        return None
     finally:
         # The query is analyzed already; dropping the view keeps a long-running
         # stream (one call per micro-batch) from filling the session catalog.
         spark.catalog.dropTempView(view)
 
 
-def window_sql(pairs: DataFrame, sql: str, length_s: int = 60, slide_s: int = 2) -> DataFrame:
-    """Run the first line of ``sql`` on every non-empty sliding window of
-    ``pairs (ts, k, v)``; see ``sql_per_window``."""
-    return sql_per_window(_windowed_pairs(pairs, length_s, slide_s), sql)
+def run_each_window(windowed: DataFrame, sql: str) -> DataFrame:
+    """Run a query once for each window, on a view ``kv`` of its rows alone.
+
+    The windowed rows are written once, in the order of their windows, so that
+    each run reads its own part.  ``WINDOWS_PER_JOB`` windows share a Spark job and
+    ``JOBS_AT_ONCE`` jobs run side by side, each in a copy of the session with its
+    own ``kv``; the driver holds one number for each window.  A query that is not
+    valid on ``kv`` raises ``ValueError``."""
+    spark = windowed.sparkSession
+
+    def copied() -> SparkSession:
+        return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+    checked = copied()
+    checked.createDataFrame([], "k string, v bigint").createOrReplaceTempView("kv")
+    try:
+        columns = checked.sql(sql).schema
+    except AnalysisException as err:
+        raise ValueError(f"not a query on kv(k, v): {sql!r}: {err}") from err
+
+    held, out = fresh_dir(spark, "windowed-rows"), fresh_dir(spark, "window-results")
+    part = F.floor(F.unix_seconds("window_end") / _PART_S)
+    windowed.select("window_end", "k", "v").repartitionByRange("window_end", "k", "v").sortWithinPartitions("window_end") \
+        .withColumn("part", part).write.partitionBy("part").parquet(held)
+    stored = "window_end timestamp, k string, v bigint, part bigint"
+    sizes = spark.read.schema(stored).parquet(held).groupBy(F.unix_micros("window_end").alias("end")).count().orderBy("end").collect()
+
+    def run(job: int) -> None:
+        session, results = copied(), []
+        windows = sizes[job * WINDOWS_PER_JOB:(job + 1) * WINDOWS_PER_JOB]
+        small = max(w["count"] for w in windows) <= SMALL_WINDOW
+        # In a small window, starting many tasks and compiling code takes longer than the work.
+        for name, value in SMALL_WINDOW_CONF.items() if small else ():
+            session.conf.set(name, value)
+        rows = session.read.schema(stored).parquet(held)
+        for window in windows:
+            at = F.timestamp_micros(F.lit(window.end))
+            own = rows.where((F.col("part") == window.end // (_PART_S * MICROS)) & (F.col("window_end") == at)).select("k", "v")
+            (own.coalesce(1) if small else own).createOrReplaceTempView("kv")
+            results.append(session.sql(sql).select(at.alias("window_end"), "*"))
+        reduce(DataFrame.union, results).write.parquet(f"{out}/job={job}")
+
+    try:
+        with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+            jobs = range(-(-len(sizes) // WINDOWS_PER_JOB))
+            list(pool.map(run, jobs))
+    finally:
+        remove_fresh_dir(spark, held)
+    columns = T.StructType([T.StructField("window_end", T.TimestampType()), *columns])
+    return spark.read.schema(columns).parquet(*[f"{out}/job={job}" for job in jobs]) if jobs else spark.createDataFrame([], columns)
+
+
+def window_sql(pairs: DataFrame, sql: str, length_s: int = 60, slide_s: int = 2, whole: bool = False) -> DataFrame:
+    """Run the first line of ``sql``, or the ``whole`` text, on every non-empty
+    sliding window of ``pairs (ts, k, v)``; see ``sql_per_window``."""
+    return sql_per_window(_windowed_pairs(pairs, length_s, slide_s), whole_query(sql) if whole else first_line(sql))
 
 
 def spark_window(ts: str, length_s: int, slide_s: int) -> Column:

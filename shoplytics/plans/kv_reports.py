@@ -20,6 +20,7 @@ from ..sources import sinks
 from ..sources.delimited import split_fields
 from ..sources.tables import read_table
 
+ROLLUP_SQL = "select k, count(*) as pairs, sum(v) as total from kv where v >= (select avg(v) from kv) group by rollup(k)"
 DEFAULT_SQL = "select * from kv"
 LEFT_TOPIC, RIGHT_TOPIC = "pairs_a", "pairs_b"
 LEFT_LEN, RIGHT_LEN, SLIDE = 60, 4, 2
@@ -80,6 +81,13 @@ def kv_window_sql(spark: SparkSession, folder: str, sql: str = DEFAULT_SQL,
     return W.window_sql(_pairs(spark, folder, topics), sql, length_s, slide_s)
 
 
+def kv_window_sql_rollup(spark: SparkSession, folder: str, sql: str = ROLLUP_SQL, topics: "tuple[str, ...]" = (LEFT_TOPIC,),
+                         length_s: int = 60, slide_s: int = 2) -> DataFrame:
+    """Caller SQL with subtotals and subqueries over each non-empty window: by
+    default the pairs at or above the window's mean value, per key and in all."""
+    return W.window_sql(_pairs(spark, folder, topics), sql, length_s, slide_s, whole=True)
+
+
 def window_result_lines(spark: SparkSession, folder: str, sink: "str | None" = None,
                         sql: str = "select k, sum(v) as total, max(v) as top from kv group by k") -> DataFrame:
     """Windowed query results as comma-joined text lines, written to a new text

@@ -24,6 +24,9 @@ DEFAULT_CONF = {
 }
 
 
+_fresh: set[str] = set()
+
+
 def build_session(master: str = "local[*]", app: str = "shoplytics",
                   shuffle_partitions: "int | None" = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings these jobs are tuned for.
@@ -63,8 +66,18 @@ def shared_dir(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared folder, for one run of a job."""
-    base = shared_dir(spark)
-    return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _fresh.add(path)
+    return path
+
+
+def remove_fresh_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``fresh_dir`` named in this process; no other path is touched."""
+    if path in _fresh:
+        _fresh.discard(path)
+        jvm = spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -187,8 +187,9 @@ def test_window_sql_first_line_and_errors(spark):
     plain = W.window_sql(df, "select k, sum(v) as s from kv group by k", 4, 2).collect()
     semi = W.window_sql(df, "select k, sum(v) as s from kv group by k;\nselect 1", 4, 2).collect()
     assert sorted(plain) == sorted(semi)
-    with pytest.raises(ValueError):
-        W.window_sql(df, "select k, sum(v) from kv group by rollup(k)", 4, 2)
+    for wrong in ("select k, sum(v) from kv group by rollup(x)", "select from from", "select * from other"):
+        with pytest.raises(ValueError):
+            W.window_sql(df, wrong, 4, 2)
 
 
 @settings(max_examples=12, deadline=None)
@@ -219,3 +220,26 @@ def test_window_sql_takes_with_and_comments(spark, sql):
     pairs = spark.sql("select timestamp'2020-01-01 00:00:01' as ts, k, v from values ('a', 2), ('a', 3), ('b', 1) as t(k, v)")
     rows = W.window_sql(pairs, sql, 2, 2).collect()
     assert [(r.k, r.total) for r in rows] == [("a", 5)]
+
+
+# Queries that one plan over all windows cannot hold.
+EACH_WINDOW = {
+    "select k, sum(v) as n from kv group by rollup(k)": lambda kv: [(k, sum(v for x, v in kv if x == k)) for k in {k for k, _ in kv}] + [(None, sum(v for _, v in kv))],
+    "select k, v as n from kv where v = (select max(v) from kv)": lambda kv: [(k, v) for k, v in kv if v == max(v for _, v in kv)],
+    "select k, v as n from kv where k in (select max(k) from kv)": lambda kv: [(k, v) for k, v in kv if k == max(k for k, _ in kv)],
+    "select 'all' as k, (select count(*) from kv) as n": lambda kv: [("all", len(kv))],
+    "with t as (select max(v) as m from kv) -- the top\nselect k, (select m from t) as n\nfrom kv order by k limit 1;": lambda kv: [(min(k for k, _ in kv), max(v for _, v in kv))],
+}
+
+
+@pytest.mark.parametrize("sql", EACH_WINDOW)
+def test_any_query_runs_on_each_window(spark, monkeypatch, sql):
+    monkeypatch.setattr(W, "WINDOWS_PER_JOB", 3)
+    events = [(0, "a", 1), (1, "b", 2), (1, "b", 2), (3, "a", 3), (5, "", 9), (3700, "c", 4), (3701, "a", 4)]
+    pairs = spark.createDataFrame([(ts(s), k, v) for s, k, v in events], "ts timestamp, k string, v bigint")
+    want = Counter()
+    for end in range(2, 3708, 2):
+        kv = [(k, v) for s, k, v in events if end - 4 <= s < end]
+        want.update([(ts(end), *r) for r in EACH_WINDOW[sql](kv)] if kv else [])
+    assert Counter((r.window_end, r.k, r.n) for r in W.window_sql(pairs, sql, 4, 2, whole=True).collect()) == want
+    assert W.window_sql(pairs.limit(0), sql, 4, 2, whole=True).count() == 0

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplytics.operators import pairs as P
@@ -78,6 +79,15 @@ def test_window_sql_stream_equals_batch_and_writes_lines(spark, scratch):
     assert lines == sorted(f"{r.k},{r.s}" for r in out.collect())
 
 
+@pytest.mark.parametrize("sql", ["select k, sum(v) as n from kv\ngroup by rollup(k)", "select k, v as n from kv where v = (select max(v) from kv)",
+                                 "select k, v as n from kv where k in (select max(k) from kv)"])
+def test_stream_runs_queries_that_need_a_run_for_each_window(spark, scratch, sql):
+    src = staged(spark, scratch)
+    run(J.window_sql_stream(read_message_files(spark, src, 1), sql, f"{scratch}/o", f"{scratch}/oc", length_s=4, trigger=NOW, whole=True))
+    out = bag(spark.read.parquet(f"{scratch}/o").select("window_end", "k", "n"))
+    assert out and out == bag(W.window_sql(batch_pairs(spark, ["pairs_a"]), sql, 4, 2, whole=True))
+
+
 def test_live_sql_switches_text_by_window_end(spark, scratch):
     src = staged(spark, scratch)
     versions = spark.createDataFrame(
