@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import KV_MESSAGE_SCHEMA
+from ..sources.tables import KV_MESSAGE_SCHEMA, TRAFFIC_SCHEMA
 
 
 def read_topics(spark: SparkSession, servers: str, topics: str, starting_offsets: str = "earliest",
                 group: "str | None" = None) -> DataFrame:
     """Comma-separated Kafka topics as one stream of string payloads, read under
-    the consumer group ``group`` if one is given; the message key is not used."""
+    the consumer group ``group`` if one is given; the message key is not used.
+    ``msg_id`` is a hash of topic, partition and offset."""
     raw = (spark.readStream.format("kafka")
            .options(**({"kafka.group.id": group} if group else {}))
            .option("kafka.bootstrap.servers", servers)
@@ -23,7 +24,7 @@ def read_topics(spark: SparkSession, servers: str, topics: str, starting_offsets
            .option("startingOffsets", starting_offsets)
            .load())
     return raw.select(
-        (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("msg_id"),
+        F.xxhash64("topic", "partition", "offset").alias("msg_id"),
         "topic", F.col("partition").alias("kpartition"), F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("ts"), F.col("value").cast("string").alias("value"))
 
@@ -35,3 +36,11 @@ def read_message_files(spark: SparkSession, path: str, max_files_per_trigger: "i
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
+
+
+def read_traffic_files(spark: SparkSession, path: str, max_files_per_trigger: "int | None" = None) -> DataFrame:
+    """Page-view files dropped into a folder, read as a stream."""
+    reader = spark.readStream.schema(TRAFFIC_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
