@@ -92,6 +92,20 @@ def split_side(key: "str | Column", fraction: float, seed: int) -> Column:
     return F.when(bucket < F.lit(int(round(fraction * 1_000_000))), F.lit("train")).otherwise(F.lit("test"))
 
 
+def split_rows(rows: DataFrame, fraction: float, seed: int, copies_together: int = 10_000) -> DataFrame:
+    """``rows`` with ``copy`` and ``side``, for rows without an id: each row is put
+    on the training side with a chance of ``fraction``, equal rows one by one.
+
+    Equal rows are counted, and each copy's side follows from its number, so a
+    rerun or another partitioning gives the same rows on each side.  Copies are
+    written out ``copies_together`` at a time by different tasks."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    parts = counted.withColumn("_part", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / copies_together))))
+    last = F.least(F.col("_copies"), (F.col("_part") + 1) * copies_together) - 1
+    copies = parts.repartition(F.xxhash64(*rows.columns), "_part").withColumn("copy", F.explode(F.sequence(F.col("_part") * copies_together, last)))
+    return copies.select(*rows.columns, "copy", split_side(F.xxhash64(*rows.columns, "copy"), fraction, seed).alias("side"))
+
+
 def with_vector(df: DataFrame, num_classes: int = 2) -> DataFrame:
     """Features as an ML vector; the label carries its class count as metadata."""
     meta = {"ml_attr": {"type": "nominal", "num_vals": int(num_classes)}}
@@ -115,11 +129,12 @@ def train_forest(train: DataFrame, num_trees: int = 1000, impurity: str = "gini"
 
     Node ids are cached between levels (``cacheNodeIds``), which halves the
     training time of deep forests; the cache is checkpointed into the shared
-    checkpoint folder.  Rows are placed in ``partitions`` tasks by customer id
-    and ordered there, so a seed gives the same trees on any machine; large
-    tables need more partitions, and another number gives other trees.
+    checkpoint folder.  Rows are placed in ``partitions`` tasks by customer id, or
+    by their values and the number of their ``copy``, and ordered there, so a seed
+    gives the same trees on any machine; large tables need more partitions, and
+    another number gives other trees.
     """
-    order = [ID] if ID in train.columns else ["label", "features"]
+    order = [ID] if ID in train.columns else [c for c in ("label", "features", "copy") if c in train.columns]
     data = train.repartition(partitions, *order).sortWithinPartitions(*order, "label")
     data = with_vector(data, num_classes).select("label", "features_vec")
     data = data.persist()

@@ -207,11 +207,11 @@ def churn_forest_param_grid(spark: SparkSession, folder: str, fraction: float =
     return out
 
 
-def _written(scored: DataFrame) -> DataFrame:
-    """Predictions written once, for the metrics, the preview and the caller."""
-    path = fresh_dir(scored.sparkSession, "predictions")
-    scored.write.parquet(path)
-    return scored.sparkSession.read.schema(scored.schema).parquet(path)
+def _written(rows: DataFrame) -> DataFrame:
+    """Rows written once for all that read them, such as metrics, preview and caller."""
+    path = fresh_dir(rows.sparkSession, "churn-rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def train_and_evaluate(spark: SparkSession, folder: str, sql: str = JOB_SQL, fraction: float = FRACTION,
@@ -260,13 +260,12 @@ def order_band_forest(spark: SparkSession, folder: str, sql: str = ORDER_BAND_SQ
     """Train and evaluate a forest on any caller SQL: the last column is the label
     (0 to ``num_classes - 1``), all others are features.
 
-    Rows need no id: they are split by a hash of their values, so equal rows land
-    on the same side.  Returns label and prediction of each held-out row, and logs
-    accuracy and squared error."""
-    rows = C.features_before_label(churn_feature_select(spark, folder, sql))
-    side = C.split_side(F.xxhash64("label", "features"), fraction, seed)
-    model = C.train_forest(rows.where(side == "train"), seed=seed, num_classes=num_classes, **{**FOREST, **forest})
-    scored = _written(C.hard_votes(rows.where(side == "test"), model).select("label", C.majority().alias("prediction")))
+    Rows need no id; equal rows are split one by one.  Returns label and prediction
+    of each held-out row, and logs accuracy and squared error."""
+    split = _written(C.split_rows(C.features_before_label(churn_feature_select(spark, folder, sql)), fraction, seed))
+    train, test = (split.where(F.col("side") == side).drop("side") for side in ("train", "test"))
+    model = C.train_forest(train, seed=seed, num_classes=num_classes, **{**FOREST, **forest})
+    scored = _written(C.hard_votes(test.drop("copy"), model).select("label", C.majority().alias("prediction")))
     result = C.metrics(scored).first()
     log.info("held-out rows %d, accuracy %.4f, mean squared error %.4f", result.n, result.accuracy or 0.0, result.mse or 0.0)
     return scored

@@ -8,6 +8,7 @@ from shoplytics.plans import churn_model as cm
 from shoplytics.sqltext import load_sql
 
 from .oracle import assert_matches
+from .oracle import rows_of as bag
 
 
 def test_metrics_example(spark):
@@ -40,6 +41,44 @@ def test_split_is_repeatable_and_balanced(spark):
     assert sorted(a.collect()) != sorted(other.collect())
 
 
+def test_equal_rows_are_split_one_by_one(spark):
+    # Made-up rows: half of them are one row repeated.
+    rows = spark.range(8000).select(F.when(F.col("id") < 4000, 0.0).otherwise(F.col("id") % 3).cast("double").alias("label"),
+                                    F.array(F.when(F.col("id") < 4000, 7.0).otherwise(F.col("id").cast("double"))).alias("features"))
+    split = C.split_rows(rows, 0.7, 5, copies_together=300)
+    assert bag(split.select("label", "features")) == bag(rows)
+    held_out = split.where("side = 'test'")
+    assert abs(held_out.count() / 8000 - 0.3) <= 0.02 and abs(held_out.where("features[0] = 7").count() / 4000 - 0.3) <= 0.02
+    assert bag(split) == bag(C.split_rows(rows.repartition(13), 0.7, 5)) != bag(C.split_rows(rows, 0.7, 6))
+    assert C.split_rows(rows.limit(0), 0.7, 5).count() == 0
+
+
+def test_a_seed_gives_the_same_forest_twice(spark, sf01):
+    split = C.split_rows(C.labeled_features(spark.read.parquet(os.path.join(sf01, "churn_features.parquet"))).drop("cust_id"), 0.7, 3)
+    forests = [C.train_forest(rows, num_trees=5, max_depth=5, seed=seed).toDebugString.split("\n", 1)[1]
+               for rows, seed in ((split, 3), (split.repartition(5), 3), (split, 4))]
+    assert forests[0] == forests[1] != forests[2]
+
+
+def test_main_jobs_score_the_held_out_customers(spark, sf01):
+    table = spark.read.parquet(os.path.join(sf01, "churn_features.parquet"))
+    held_out = {r.cust_id for r in cm.churn_train_test_split(spark, sf01).where("side = 'test'").collect()}
+    labels = {r.cust_id: float(r.loss_3mon_flag or 0) for r in table.collect()}
+    scored = cm.churn_forest_train_evaluate(spark, sf01, num_trees=12).collect()
+    assert {r.cust_id for r in scored} <= held_out and all(r.label == labels[r.cust_id] for r in scored)
+    direct = {r.cust_id: r.prediction for r in cm.churn_forest_score_hard(spark, sf01, num_trees=12).collect()}
+    assert sum(r.prediction == direct[r.cust_id] for r in scored) >= 0.95 * len(scored) > 0
+    strict = cm.churn_forest_train_strict(spark, sf01, num_trees=12).collect()
+    passing = {r.cust_id for r in cm.churn_labeled_features_strict(spark, sf01).collect()}
+    assert {r.cust_id for r in strict} == held_out & passing
+    for rows in (scored, strict):
+        right = sum(r.label == r.prediction for r in rows)
+        assert right >= max(sum(r.label == x for r in rows) for x in (0.0, 1.0))
+    grid = cm.churn_forest_param_grid(spark, sf01, trees=(12,), depths=(8,), impurities=("gini",)).collect()
+    assert [(r.num_trees, r.max_depth, r.impurity) for r in grid] == [(12, 8, "gini")]
+    assert grid[0].accuracy == pytest.approx(sum(direct[i] == labels[i] for i in direct) / len(direct)) == pytest.approx(1 - grid[0].mse)
+
+
 def test_strict_mode_fails_on_bad_rows(spark, sf001):
     with pytest.raises(ValueError):
         cm.churn_labeled_features_strict(spark, sf001, strict=True)
