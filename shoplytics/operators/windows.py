@@ -190,7 +190,7 @@ def window_sql(pairs: DataFrame, sql: str, length_s: int = 60, slide_s: int = 2,
     return sql_per_window(_windowed_pairs(pairs, length_s, slide_s), whole_query(sql) if whole else first_line(sql))
 
 
-def spark_window(ts: str, length_s: int, slide_s: int) -> Column:
+def spark_window(ts: "str | Column", length_s: int, slide_s: int) -> Column:
     """Spark's ``window()`` aligned so window ends are multiples of the slide.
     This form carries the event-time watermark, so streaming aggregates can
     close windows; it needs ``slide_s <= length_s``."""
@@ -198,6 +198,18 @@ def spark_window(ts: str, length_s: int, slide_s: int) -> Column:
     return F.window(ts, f"{int(length_s)} seconds", f"{int(slide_s)} seconds", f"{offset} seconds")
 
 
+def stream_windows(df: DataFrame, time: "str | Column", length_s: int, slide_s: int, cols: "list[str]") -> DataFrame:
+    """``cols`` of a stream once per window containing their row, after ``window``.
+
+    Windows that leave gaps are cut from windows as long as the slide: only rows in
+    the last ``length_s`` seconds of each stay."""
+    at = F.col(time) if isinstance(time, str) else time
+    out = df.select(spark_window(at, max(length_s, slide_s), slide_s).alias("window"), F.unix_micros(at).alias("_at"), *cols)
+    if slide_s > length_s:
+        out = out.where(F.col("_at") >= F.unix_micros(F.col("window.end")) - length_s * MICROS)
+    return out.drop("_at")
+
+
 def result_lines(result: DataFrame) -> DataFrame:
     """``window_end`` and the other columns joined by commas (NULL as ``null``)."""
     fields = [c for c in result.columns if c != "window_end"]

@@ -11,8 +11,10 @@ later than that are dropped by Spark to keep the state bounded.
   does not depend on the query text, so the text may change between batches.
 * Two topics with different window lengths: windows of the longer length;
   rows of the shorter side are kept only in the last ``length`` seconds of
-  each window.  No stream-stream join is needed.  The join sums first
-  aggregate per pane, then per window (two chained stateful aggregations).
+  each window.  No stream-stream join is needed.  Both jobs first aggregate
+  per pane, then per window (two chained stateful aggregations).
+* Windows close when later messages move event time on.  ``with_clock`` does
+  so on a live stream that falls idle.
 * Outputs go to file sinks or idempotent per-batch folders keyed by batch
   id, so a replayed batch after a failure overwrites its own output.
 """
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.pairs import comma_tokens, token_key, token_value
-from ..operators.windows import first_line, pane_seconds, result_lines, spark_window, sql_per_window, whole_query
+from ..operators.windows import first_line, pane_seconds, result_lines, spark_window, sql_per_window, stream_windows, whole_query
 from ..sources.sinks import result_line
 
 DEFAULT_WATERMARK = "35 minutes"
@@ -73,7 +75,7 @@ def held_windows(messages: DataFrame, topics: "list[str] | None", length_s: int,
                  watermark: str) -> DataFrame:
     """Closed windows' pairs as ``(window, k, v, count)``: append-mode state."""
     pairs = _pairs(messages, topics, watermark)
-    return pairs.groupBy(spark_window("ts", length_s, slide_s).alias("window"), "k", "v").count()
+    return stream_windows(pairs, "ts", length_s, slide_s, ["k", "v"]).groupBy("window", "k", "v").count()
 
 
 def _restore(batch: DataFrame) -> DataFrame:
@@ -150,16 +152,6 @@ def live_window_sql_stream(messages: DataFrame, versions: Callable[[], DataFrame
     return _start(held.writeStream.outputMode("append").foreachBatch(emit), checkpoint, trigger)
 
 
-def _two_sided(messages: DataFrame, left_topic: str, right_topic: str, left_len: int, right_len: int,
-               slide_s: int, watermark: str) -> DataFrame:
-    pairs = _pairs(messages, [left_topic, right_topic], watermark)
-    longest = max(left_len, right_len)
-    w = pairs.select(spark_window("ts", longest, slide_s).alias("window"), "topic", "ts", "k", "v")
-    side_len = F.when(F.col("topic") == left_topic, F.lit(left_len)).otherwise(F.lit(right_len))
-    keep = F.unix_micros("ts") >= F.unix_micros(F.col("window.end")) - side_len * F.lit(1_000_000)
-    return w.where(keep).withColumn("is_left", F.col("topic") == left_topic)
-
-
 def join_sum_stream(messages: DataFrame, out: str, checkpoint: str, left_topic: str = "pairs_a",
                     right_topic: str = "pairs_b", left_len: int = 60, right_len: int = 4, slide_s: int = 2,
                     watermark: str = DEFAULT_WATERMARK, trigger: "dict | None" = None) -> StreamingQuery:
@@ -175,7 +167,7 @@ def join_sum_stream(messages: DataFrame, out: str, checkpoint: str, left_topic:
     pane = pane_seconds(left_len, right_len, slide_s)
     panes = pairs.groupBy(F.window("ts", f"{pane} seconds").alias("pane"), "topic", "k").agg(
         F.sum("v").alias("total"), F.count(F.lit(1)).alias("n"))
-    longest = max(left_len, right_len)
+    longest = max(left_len, right_len, slide_s)
     w = panes.select(spark_window(F.window_time("pane"), longest, slide_s).alias("window"),
                      F.col("pane.start").alias("pane_start"), "topic", "k", "total", "n")
     side_len = F.when(F.col("topic") == left_topic, F.lit(left_len)).otherwise(F.lit(right_len))
@@ -192,13 +184,23 @@ def join_sum_stream(messages: DataFrame, out: str, checkpoint: str, left_topic:
 def cogroup_stream(messages: DataFrame, out: str, checkpoint: str, left_topic: str = "pairs_a",
                    right_topic: str = "pairs_b", left_len: int = 60, right_len: int = 4, slide_s: int = 2,
                    watermark: str = DEFAULT_WATERMARK, trigger: "dict | None" = None) -> StreamingQuery:
-    """Per closed window and key: both sides' value lists, ascending."""
-    w = _two_sided(messages, left_topic, right_topic, left_len, right_len, slide_s, watermark)
+    """Per closed window and key: both sides' value lists, ascending.
+
+    Values wait for late messages in lists per pane (the gcd of the lengths and the
+    slide), each value once; only closed panes enter the sliding windows."""
+    pairs = _pairs(messages, [left_topic, right_topic], watermark)
+    pane = pane_seconds(left_len, right_len, slide_s)
+    panes = pairs.groupBy(F.window("ts", f"{pane} seconds").alias("pane"), "topic", "k").agg(F.collect_list("v").alias("vs"))
+    longest = max(left_len, right_len, slide_s)
+    w = panes.select(spark_window(F.window_time("pane"), longest, slide_s).alias("window"),
+                     F.col("pane.start").alias("pane_start"), (F.col("topic") == left_topic).alias("is_left"), "k", "vs")
+    side_len = F.when(F.col("is_left"), F.lit(left_len)).otherwise(F.lit(right_len))
+    w = w.where(F.unix_micros("pane_start") >= F.unix_micros(F.col("window.end")) - side_len * F.lit(1_000_000))
     agg = w.groupBy("window", "k").agg(
-        F.collect_list(F.when(F.col("is_left"), F.col("v"))).alias("lv"),
-        F.collect_list(F.when(~F.col("is_left"), F.col("v"))).alias("rv"))
-    result = agg.select(F.col("window.end").alias("window_end"), "k",
-                        F.sort_array("lv").alias("left_values"), F.sort_array("rv").alias("right_values"))
+        F.collect_list(F.when(F.col("is_left"), F.col("vs"))).alias("lv"),
+        F.collect_list(F.when(~F.col("is_left"), F.col("vs"))).alias("rv"))
+    result = agg.select(F.col("window.end").alias("window_end"), "k", F.sort_array(F.flatten("lv")).alias("left_values"),
+                        F.sort_array(F.flatten("rv")).alias("right_values"))
     return _start(result.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, trigger)
 
 
@@ -218,10 +220,10 @@ def key_sums_stream(messages: DataFrame, out: str, checkpoint: str, length_s: in
         pane = pane_seconds(length_s, slide_s)
         panes = pairs.groupBy(F.window("ts", f"{pane} seconds").alias("pane"), "topic", "k").agg(
             F.count(F.lit(1)).alias("n"), F.sum("v").alias("v"))
-        agg = panes.groupBy(spark_window(F.window_time("pane"), length_s, slide_s).alias("window"), "topic", "k").agg(
+        agg = stream_windows(panes, F.window_time("pane"), length_s, slide_s, ["topic", "k", "n", "v"]).groupBy("window", "topic", "k").agg(
             F.sum("n").alias("pairs"), F.sum("v").alias("total"))
     else:
-        agg = pairs.groupBy(spark_window("ts", length_s, slide_s).alias("window"), "topic", "k").agg(
+        agg = stream_windows(pairs, "ts", length_s, slide_s, ["topic", "k", "v"]).groupBy("window", "topic", "k").agg(
             F.count(F.lit(1)).alias("pairs"), F.sum("v").alias("total"))
     result = agg.select(F.col("window.end").alias("window_end"), "topic", "k", F.col("pairs").cast("long").alias("pairs"),
                         F.col("total").cast("long").alias("total"))

@@ -29,6 +29,16 @@ def read_topics(spark: SparkSession, servers: str, topics: str, starting_offsets
         F.col("timestamp").alias("ts"), F.col("value").cast("string").alias("value"))
 
 
+def with_clock(messages: DataFrame) -> DataFrame:
+    """A live message stream and, once a second, a message of its own without
+    payload that carries the current time.  It moves event time on when nothing
+    else arrives, so the last windows close.  Not for replays of old messages,
+    which would all count as late."""
+    ticks = messages.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load()
+    values = {"msg_id": -1 - F.col("value"), "topic": F.lit("clock"), "kpartition": F.lit(0), "msg_offset": F.col("value"), "ts": F.col("timestamp")}
+    return messages.unionByName(ticks.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in KV_MESSAGE_SCHEMA]))
+
+
 def read_message_files(spark: SparkSession, path: str, max_files_per_trigger: "int | None" = None, fmt: str = "parquet") -> DataFrame:
     """Message files dropped into a folder, read as a stream in arrival order.
     A micro-batch takes all files that wait, or ``max_files_per_trigger`` of them."""

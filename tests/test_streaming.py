@@ -1,5 +1,7 @@
 import datetime as dt
+import glob
 import os
+import time
 from collections import Counter
 
 import pytest
@@ -9,7 +11,7 @@ from shoplytics.operators import pairs as P
 from shoplytics.operators import windows as W
 from shoplytics.sources.tables import KV_MESSAGE_SCHEMA
 from shoplytics.streaming import jobs as J
-from shoplytics.streaming.sources import read_message_files
+from shoplytics.streaming.sources import read_message_files, with_clock
 
 NOW = {"availableNow": True}
 
@@ -171,3 +173,42 @@ def test_append_key_sums_equal_batch(spark, scratch):
                           output_mode="append"))
     got = spark.read.parquet(f"{scratch}/k").select("window_end", "topic", "k", "pairs", "total")
     assert bag(got) == bag(W.key_counts(batch_pairs(spark), 4, 2).select("window_end", "topic", "k", "pairs", "total"))
+
+
+def test_windows_with_gaps_equal_batch(spark, scratch):
+    src, sql = staged(spark, scratch), "select k, count(*) as n from kv group by k"
+    left, right = batch_pairs(spark, ["pairs_a"]), batch_pairs(spark, ["pairs_b"])
+    run(J.window_sql_stream(read_message_files(spark, src, 1), sql, f"{scratch}/w", f"{scratch}/wc", length_s=2, slide_s=6, trigger=NOW))
+    assert bag(spark.read.parquet(f"{scratch}/w").select("window_end", "k", "n")) == bag(W.window_sql(left, sql, 2, 6)) != Counter()
+    sums = bag(W.key_counts(batch_pairs(spark), 2, 6).select("window_end", "topic", "k", "pairs", "total"))
+    for mode in ("append", "update"):
+        run(J.key_sums_stream(read_message_files(spark, src, 1), f"{scratch}/{mode}", f"{scratch}/{mode}c", length_s=2, slide_s=6, trigger=NOW, output_mode=mode))
+        assert bag(J.latest_updates(spark.read.parquet(f"{scratch}/{mode}"), ["window_end", "topic", "k"], ["pairs", "total"])) == sums
+    run(J.cogroup_stream(read_message_files(spark, src, 1), f"{scratch}/g", f"{scratch}/gc", left_len=4, right_len=2, slide_s=6, trigger=NOW))
+    assert bag(spark.read.parquet(f"{scratch}/g")) == bag(W.cogroup(left, right, 4, 2, 6))
+    run(J.join_sum_stream(read_message_files(spark, src, 1), f"{scratch}/j", f"{scratch}/jc", left_len=4, right_len=2, slide_s=6, trigger=NOW))
+    assert bag(spark.read.parquet(f"{scratch}/j")) == bag(W.join_sum(left, right, 4, 2, 6))
+
+
+def test_an_idle_stream_closes_its_last_window(spark, scratch):
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    write_chunk(spark, f"{scratch}/in", [(1, "pairs_a", 0, 1, now, "a,1"), (2, "pairs_a", 0, 2, now, "a,2")])
+    query = J.window_sql_stream(with_clock(read_message_files(spark, f"{scratch}/in")), "select k, sum(v) as s from kv group by k", f"{scratch}/o", f"{scratch}/c",
+                                length_s=2, watermark="3 seconds", trigger={"processingTime": "1 second"})
+    found, until = [], time.time() + 60
+    while not found and time.time() < until:
+        time.sleep(1)
+        found = [r.s for f in glob.glob(f"{scratch}/o/batch_id=*/_SUCCESS") for r in spark.read.parquet(os.path.dirname(f)).collect()]
+    query.stop()
+    assert found == [3]
+
+
+def test_messages_later_than_the_watermark_are_dropped(spark, scratch):
+    # Made-up messages: event time jumps ahead, then one message comes 50 seconds late and one 5.
+    for i, (sec, value) in enumerate([(0, "a,1"), (60, "a,2"), (61, None), (10, "a,10"), (56, "a,4")]):
+        write_chunk(spark, f"{scratch}/in", [(i, "pairs_a", 0, i, t(sec), value)])
+    for rows in END:
+        write_chunk(spark, f"{scratch}/in", rows)
+    run(J.key_sums_stream(read_message_files(spark, f"{scratch}/in", 1), f"{scratch}/k", f"{scratch}/kc", length_s=20, slide_s=20, watermark="10 seconds",
+                          trigger=NOW, output_mode="append"))
+    assert sorted((r.window_end, r.pairs, r.total) for r in spark.read.parquet(f"{scratch}/k").collect()) == [(t(20), 1, 1), (t(60), 1, 4), (t(80), 1, 2)]
