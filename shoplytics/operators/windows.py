@@ -20,12 +20,12 @@ from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from ..session import fresh_dir, remove_fresh_dir
+from ..session import fresh_dir, remove_fresh_dir, session_copy
 from ..sources.sinks import result_line
 
 MICROS = 1_000_000
@@ -141,11 +141,7 @@ def run_each_window(windowed: DataFrame, sql: str) -> DataFrame:
     own ``kv``; the driver holds one number for each window.  A query that is not
     valid on ``kv`` raises ``ValueError``."""
     spark = windowed.sparkSession
-
-    def copied() -> SparkSession:
-        return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-
-    checked = copied()
+    checked = session_copy(spark)
     checked.createDataFrame([], "k string, v bigint").createOrReplaceTempView("kv")
     try:
         columns = checked.sql(sql).schema
@@ -160,12 +156,10 @@ def run_each_window(windowed: DataFrame, sql: str) -> DataFrame:
     sizes = spark.read.schema(stored).parquet(held).groupBy(F.unix_micros("window_end").alias("end")).count().orderBy("end").collect()
 
     def run(job: int) -> None:
-        session, results = copied(), []
         windows = sizes[job * WINDOWS_PER_JOB:(job + 1) * WINDOWS_PER_JOB]
         small = max(w["count"] for w in windows) <= SMALL_WINDOW
         # In a small window, starting many tasks and compiling code takes longer than the work.
-        for name, value in SMALL_WINDOW_CONF.items() if small else ():
-            session.conf.set(name, value)
+        session, results = session_copy(spark, SMALL_WINDOW_CONF if small else None), []
         rows = session.read.schema(stored).parquet(held)
         for window in windows:
             at = F.timestamp_micros(F.lit(window.end))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from ..operators import funnel as fn
 from ..session import fresh_dir
 from ..sources import sinks
+from ..sources.catalog import fill_report
 from ..sources.tables import read_table, read_traffic
 
 REPORT_DATE = "2016-06-01"
@@ -243,3 +244,18 @@ def shop_funnel_conversion(spark: SparkSession, folder: str) -> DataFrame:
         F.try_divide(F.col("_cart_sessions").cast("double"), F.col("sessions")).alias("cart_session_rate"),
         F.try_divide(F.col("_order_sessions").cast("double"), F.col("sessions")).alias("order_session_rate"),
         F.try_divide(F.col("_valid").cast("double"), F.col("_orders")).alias("valid_order_share"))
+
+
+SESSIONS_SQL = ("select shop_id, count(distinct session_id) as sessions, count(distinct nullif(ordr_code, '')) as orders, "
+                "GetDateTime() as upt_time from traffic_log where ds = '${ds}' group by shop_id")
+
+
+def sql_report_backfill(spark: SparkSession, folder: str, table: "str | None" = None, sql: str = SESSIONS_SQL,
+                        dates: "list[str] | None" = None) -> DataFrame:
+    """Fill a named table, one partition for each date, by caller SQL: by default
+    each shop's sessions and orders.  Without ``table``, a new one is made."""
+    if dates is None:
+        found = read_traffic(spark, folder).select("ds").distinct().where(F.col("ds").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"))
+        dates = sorted(r.ds for r in found.collect())
+    path = None if table else fresh_dir(spark, "report")
+    return fill_report(spark, table or f"shop_report_{path[-12:]}", sql, dates, folder, path)

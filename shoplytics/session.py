@@ -43,6 +43,15 @@ def build_session(master: str = "local[*]", app: str = "shoplytics",
     return spark
 
 
+def session_copy(spark: SparkSession, conf: "dict[str, str] | None" = None) -> SparkSession:
+    """A session with the settings, views and functions of ``spark``, in which
+    further ones change nothing for others.  Catalog tables are shared."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in (conf or {}).items():
+        copy.conf.set(key, value)
+    return copy
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
@@ -87,6 +96,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder, on any file system Hadoop can reach."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def path_signature(spark: SparkSession, path: str) -> str:
     """Size, file count and modification time of a file or folder, so cached
     results keyed by it are not reused after the data changes."""
@@ -95,3 +110,10 @@ def path_signature(spark: SparkSession, path: str) -> str:
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     summary = fs.getContentSummary(p)
     return f"{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}"
+
+
+def table_names(spark: SparkSession, folder: str) -> "list[str]":
+    """The names of a folder's ``<name>.parquet`` tables, on any file system Hadoop can reach."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return sorted(f.getPath().getName()[:-len(".parquet")] for f in found if f.getPath().getName().endswith(".parquet"))

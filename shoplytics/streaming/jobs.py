@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.pairs import comma_tokens, token_key, token_value
 from ..operators.windows import first_line, pane_seconds, result_lines, spark_window, sql_per_window, stream_windows, whole_query
+from ..session import make_dir, path_exists
 from ..sources.sinks import result_line
 
 DEFAULT_WATERMARK = "35 minutes"
@@ -87,16 +88,24 @@ def _restore(batch: DataFrame) -> DataFrame:
 def window_sql_stream(messages: DataFrame, sql: str, out: str, checkpoint: str,
                       topics: "list[str] | None" = ("pairs_a",), length_s: int = 60, slide_s: int = 2,
                       watermark: str = DEFAULT_WATERMARK, trigger: "dict | None" = None,
-                      lines_out: "str | None" = None, whole: bool = False) -> StreamingQuery:
+                      lines_out: "str | None" = None, whole: bool = False,
+                      send: "Callable[[DataFrame], None] | None" = None) -> StreamingQuery:
     """Run the first line of ``sql``, or the ``whole`` text, on each window as it
     closes; see ``sql_per_window``.  Results go to
     ``out/batch_id=N`` (Parquet) and, when ``lines_out`` is given, as
-    comma-joined text lines to ``lines_out/batch_id=N``."""
+    comma-joined text lines to ``lines_out/batch_id=N``.
+
+    ``send`` gets each batch's new results, for a topic or the console.  A batch that
+    Spark repeats after a failure is not sent again, unless it failed before
+    ``send`` had returned."""
     held = held_windows(messages, list(topics) if topics else None, length_s, slide_s, watermark)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         result = sql_per_window(_restore(batch), whole_query(sql) if whole else first_line(sql))
         result.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        if send and not path_exists(batch.sparkSession, f"{out}/_sent/{batch_id}"):
+            send(batch.sparkSession.read.parquet(f"{out}/batch_id={batch_id}"))
+            make_dir(batch.sparkSession, f"{out}/_sent/{batch_id}")
         if lines_out:
             written = batch.sparkSession.read.parquet(f"{out}/batch_id={batch_id}")
             (result_lines(written).select(F.col("line").alias("value"))

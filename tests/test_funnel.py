@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.operators import funnel as fn
 from shoplytics.plans import funnel_report as fr
+from shoplytics.sources.catalog import fill_report
 from shoplytics.sqltext import load_sql
 from shoplytics.sources.tables import TRAFFIC_COLUMNS
 
@@ -163,3 +164,23 @@ def test_channel_revenue_matches_duckdb_sql(spark, sf001, odd):
     sql = load_sql(fr.__file__, SQL_DIR, "channel_order_revenue")
     for folder in (sf001, odd):
         assert_matches(fr.channel_order_revenue(spark, folder), folder, sql)
+
+
+def test_report_table_is_filled_date_by_date(spark, sf001, odd, scratch):
+    for folder in (sf001, odd):
+        report = fr.sql_report_backfill(spark, folder)
+        assert report.columns == ["ds", "shop_id", "sessions", "orders", "upt_time"] and report.select("upt_time").distinct().count() == 1
+        assert_matches(report.drop("upt_time"), folder, load_sql(fr.__file__, SQL_DIR, "sql_report_backfill"))
+
+    # A named table: dates are replaced one by one, emptied by an empty result, and otherwise left alone.
+    table, path = "report_" + os.path.basename(scratch).replace("-", "_"), f"{scratch}/report"
+    stamp = "select 'it''s' as note, GetDateTime() as at, cast('12x' as int) as n from traffic_log where ds = '${ds}' limit 1"
+    first, later = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
+    fill_report(spark, table, stamp, ["2016-06-01", "2016-06-02", "2016-06-03"], sf001, path, first)
+    fill_report(spark, table, stamp, ["2016-06-02"], sf001, path, later)
+    rows = fill_report(spark, table, stamp.replace("limit 1", "limit 0"), ["2016-06-03"], sf001, path)
+    assert sorted(map(tuple, rows.collect())) == [("2016-06-01", "it's", first, None), ("2016-06-02", "it's", later, None)]
+    assert spark.sql(f"select count(*) as n from {table} where ds = '2016-06-01'").first().n == 1
+    with pytest.raises(ValueError):
+        fill_report(spark, table, stamp, ["today"], sf001)
+    spark.sql(f"drop table {table}")

@@ -212,3 +212,21 @@ def test_messages_later_than_the_watermark_are_dropped(spark, scratch):
     run(J.key_sums_stream(read_message_files(spark, f"{scratch}/in", 1), f"{scratch}/k", f"{scratch}/kc", length_s=20, slide_s=20, watermark="10 seconds",
                           trigger=NOW, output_mode="append"))
     assert sorted((r.window_end, r.pairs, r.total) for r in spark.read.parquet(f"{scratch}/k").collect()) == [(t(20), 1, 1), (t(60), 1, 4), (t(80), 1, 2)]
+
+
+def test_a_repeated_batch_is_not_sent_again(spark, scratch):
+    src, sent = staged(spark, scratch), []
+
+    def start():
+        run(J.window_sql_stream(read_message_files(spark, src, 1), "select k, sum(v) as s from kv group by k", f"{scratch}/o", f"{scratch}/oc",
+                                length_s=4, trigger=NOW, send=lambda rows: sent.extend(map(tuple, rows.collect()))))
+
+    start()
+    want = bag(W.window_sql(batch_pairs(spark, ["pairs_a"]), "select k, sum(v) as s from kv group by k", 4, 2))
+    assert Counter(sent) == want
+    # As if the stream had died before it noted that its last batch was done.
+    last = max(int(os.path.basename(f)) for f in glob.glob(f"{scratch}/oc/commits/[0-9]*"))
+    os.remove(f"{scratch}/oc/commits/{last}")
+    os.remove(f"{scratch}/oc/commits/.{last}.crc")
+    start()
+    assert Counter(sent) == want == bag(spark.read.parquet(f"{scratch}/o").select("window_end", "k", "s"))
