@@ -1,15 +1,15 @@
 """Near-duplicate documents: HyperMinHash finds candidates, whole sets decide.
 
-Each distinct set of word shingles gets 128 registers.  A register covers one
+Each distinct set of word shingles gets 256 registers.  A register covers one
 part of the hash range and keeps the leading zeros of its smallest hash and the
-ten bits behind the first one, in 16 bits.  Four registers make a band.  Two
-sets meet where a band is equal: with a similarity of 0.8 that fails for one
-pair in twenty million.
-
-Groups of copies are never expanded into pairs.  In each band, sets are first
-compared with the two at the ends of the band's order.  Sets that this leaves
-in different components are compared only if they share one of their rarest
-marks.  Similar sets must, while sets that merely quote the same passages have
+ten bits behind the first one, in 16 bits.  Six registers make a band.  Two
+sets meet where a band is equal: with a similarity of 0.8 that fails for three
+pairs in a million.
+
+Groups of copies are never expanded into pairs.  Each band has a first and a last
+set; every set is compared with the two of these that it meets most often.  Sets
+that this leaves in different components are compared only if they share one of
+their rarest marks.  Similar sets must, while sets that merely quote the same passages have
 too many marks of their own.  Marks are the shingles of a small set and the
 registers of a large one; sets of middling size have both, so that sets of
 similar sizes always have one kind in common.
@@ -21,17 +21,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.llm.components import connected_components
 from shoplytics.llm.rows import list_array, row_key, saved
-from shoplytics.llm.words import find_words, mix, shingle_sets, text_chunks, without_nulls
+from shoplytics.llm.words import find_words, mix, powers, shingle_sets, text_chunks, without_nulls
 
-BAND_REGISTERS = 4
-BANDS = 32
+BAND_REGISTERS = 6
+BANDS = 42
 SMALL_SET = 256
-_RANGE_BITS = 7
+_RANGE_BITS = 8
+_PACKED = 4
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+# Sets from one size up to another, and how often their shingles are hashed.
+_HASHED_TIMES = [(0, 64, 64), (64, 1024, 8), (1024, np.inf, 1)]
 _REST_BITS = 64 - _RANGE_BITS
 _MANTISSA_BITS = 10
 # Chance that the smallest hashes of two unrelated sets share a register's value:
@@ -41,7 +45,7 @@ _CHANCE_EQUAL = 0.17 / (1 << _MANTISSA_BITS)
 
 def registers(shingles: list[np.ndarray]) -> np.ndarray:
     """A row of 16-bit registers for each sorted set; 0 where a part has no hash."""
-    parts = np.arange(BANDS * BAND_REGISTERS, dtype=np.uint64) << np.uint64(_REST_BITS)
+    parts = np.arange(1 << _RANGE_BITS, dtype=np.uint64) << np.uint64(_REST_BITS)
     least = np.zeros((len(shingles), len(parts)), np.uint64)
     full = np.zeros(least.shape, bool)
     for row, hashes in enumerate(shingles):
@@ -54,6 +58,25 @@ def registers(shingles: list[np.ndarray]) -> np.ndarray:
     return np.where(full, (exponent + 1) * (1 << _MANTISSA_BITS) + mantissa.astype(np.int64), 0).astype(np.uint16)
 
 
+def bands(shingles: list[np.ndarray], similarity: float) -> list[np.ndarray]:
+    """Hashes of each set's bands, which depend on the band's place.
+
+    Small sets would leave most registers empty, so their shingles are hashed
+    several times over.  How often depends on the size; sets near a limit get the
+    bands of both sides, so that similar sets always have one kind in common."""
+    found: list[list[np.ndarray]] = [[] for _ in shingles]
+    places = np.arange(BANDS, dtype=np.uint64)
+    for kind, (least, most, times) in enumerate(_HASHED_TIMES):
+        rows = [i for i, s in enumerate(shingles) if least * similarity <= len(s) < most and len(s)]
+        again = mix(np.arange(1, times + 1, dtype=np.uint64) + np.uint64(kind << 32))[:, None]
+        values = registers([np.sort(mix(shingles[i] ^ again).ravel()) if times > 1 else shingles[i] for i in rows])
+        grouped = values[:, :BANDS * BAND_REGISTERS].reshape(len(rows), BANDS, BAND_REGISTERS).astype(np.uint64)
+        hashes = mix(mix((grouped * powers(_ODD, BAND_REGISTERS)).sum(2, dtype=np.uint64)) + places + np.uint64(kind * BANDS)).view(np.int64)
+        for i, row, full in zip(rows, hashes, grouped.any(2), strict=True):
+            found[i].append(row[full])
+    return [np.concatenate(x) if x else np.zeros(0, np.int64) for x in found]
+
+
 def estimated_similarity(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Jaccard estimates for rows of registers, less the registers equal by
     chance, and the number of registers each rests on."""
@@ -62,9 +85,11 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.n
     return np.clip((equal - used * _CHANCE_EQUAL) / np.maximum(used, 1), 0, 1), used
 
 
-def _profiles(docs: DataFrame, words: int, with_sets: bool) -> DataFrame:
-    """Each row's key, set size, set id and bands, and the set where asked for."""
-    schema = "row_key bigint, doc_id bigint, n_shingles bigint, set_id bigint, bands array<bigint>" + ", shingles array<bigint>" * with_sets
+def _profiles(docs: DataFrame, words: int, percent: int, with_sets: bool) -> DataFrame:
+    """Each row's key, set size, set id and bands, or the registers (four to a
+    number) and the whole set."""
+    schema = "row_key bigint, doc_id bigint, n_shingles bigint, set_id bigint, " \
+        + ("registers array<bigint>, shingles array<bigint>" if with_sets else "bands array<bigint>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,21 +98,27 @@ def _profiles(docs: DataFrame, words: int, with_sets: bool) -> DataFrame:
                 sets = shingle_sets(find_words(texts.slice(start, end - start)), words)
                 sizes = np.array([len(s) for s in sets], np.int64)
                 ids = np.array([int(mix(s).sum(dtype=np.uint64)) for s in sets], np.uint64).view(np.int64)
-                bands = registers(sets).view(np.int64)
+                lists = [registers(sets).view(np.int64), [s.view(np.int64) for s in sets]] if with_sets else [bands(sets, percent / 100)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row_key").slice(start, end - start), batch.column("doc_id").slice(start, end - start),
-                     pa.array(sizes), pa.array(ids, mask=sizes == 0), list_array(list(bands), pa.int64()),
-                     *([list_array([s.view(np.int64) for s in sets], pa.int64())] if with_sets else [])],
+                     pa.array(sizes), pa.array(ids, mask=sizes == 0), *[list_array(list(x), pa.int64()) for x in lists]],
                     [c.split()[0] for c in schema.split(", ")])
 
     return docs.mapInArrow(run, schema)
 
 
+def _enough(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can share enough, if a mark is the first they have in common."""
+    most = F.least(f"{a}.rest", f"{b}.rest")
+    return F.when(F.col(f"{a}.exact"), (100 + percent) * most >= percent * (F.col(f"{a}.used") + F.col(f"{b}.used"))) \
+        .otherwise(most >= F.greatest(f"{a}.equal", f"{b}.equal"))
+
+
 def _across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets with different roots that share one of their rarest marks."""
     size, similarity = F.size("shingles"), percent / 100
-    registers = F.flatten(F.transform("bands", lambda band, i: F.transform(F.array(*map(F.lit, range(BAND_REGISTERS))), lambda j: F.struct(
-        (i * BAND_REGISTERS + j).alias("place"), F.call_function("shiftright", band, 16 * j).bitwiseAND(0xFFFF).alias("value")))))
+    registers = F.flatten(F.transform("registers", lambda four, i: F.transform(F.array(*map(F.lit, range(_PACKED))), lambda j: F.struct(
+        (i * _PACKED + j).alias("place"), F.call_function("shiftright", four, 16 * j).bitwiseAND(0xFFFF).alias("value")))))
     registers = F.filter(registers, lambda r: r["value"] > 0)
     shingles = F.transform("shingles", lambda x: F.struct(F.lit(-1).alias("place"), x.alias("value")))
     # Similar sets share so many shingles at least, and so many registers but for
@@ -108,17 +139,17 @@ def _across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.xxhash64(m["place"], m["value"]).alias("mark"), (F.size("marks") - i).alias("rest"), m["mixed"].alias("mixed"))), lambda m: m["mixed"])
     rare = shared.where(left > 0).select("set_id", "root", "equal", "used", (F.col("marks")[0]["place"] == -1).alias("exact"), rarest.alias("rarest"))
     rare = saved(rare.select("set_id", "root", "equal", "used", "exact", F.col("rarest.mark").alias("rare"), F.inline("rarest")).drop("mixed"), "rare-marks")
-    groups = rare.select("mark", "root").distinct()
-    meeting = groups.join(groups.withColumnRenamed("root", "other"), "mark").where("root < other")
+    # Two components meet at a mark only if their likeliest sets could be similar enough.
+    groups = rare.groupBy("mark", "exact", "root").agg(F.max("rest").alias("rest"), F.min("used").alias("used"), F.min("equal").alias("equal"))
+    x, y = groups.alias("x"), groups.alias("y")
+    meeting = x.join(y, (F.col("x.mark") == F.col("y.mark")) & (F.col("x.exact") == F.col("y.exact")) & (F.col("x.root") < F.col("y.root"))
+                     & _enough("x", "y", percent)).select("x.mark", "x.root", F.col("y.root").alias("other")).distinct()
     a = rare.join(meeting, ["mark", "root"]).alias("a")
     # A pair with several rare marks in common comes up once, for the first of them:
     # array_intersect keeps the order.  What else both have comes after it.
     once = F.array_intersect("a.rare", "b.rare")[0] == F.col("a.mark")
-    most = F.least("a.rest", "b.rest")
-    enough = F.when(F.col("a.exact"), (100 + percent) * most >= percent * (F.col("a.used") + F.col("b.used"))) \
-        .otherwise(most >= F.greatest("a.equal", "b.equal"))
     same = (F.col("a.mark") == F.col("b.mark")) & (F.col("a.other") == F.col("b.root"))
-    return a.join(rare.alias("b"), same & enough & once).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+    return a.join(rare.alias("b"), same & _enough("a", "b", percent) & once).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
 
 
 def _likely(pairs: DataFrame, similarity: float) -> DataFrame:
@@ -127,7 +158,7 @@ def _likely(pairs: DataFrame, similarity: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                a, b = (np.array(batch.column(c).flatten()).view(np.uint16).reshape(batch.num_rows, -1) for c in ("bands_a", "bands_b"))
+                a, b = (np.array(batch.column(c).flatten()).view(np.uint16).reshape(batch.num_rows, -1) for c in ("registers_a", "registers_b"))
                 guess, used = estimated_similarity(a, b)
                 slack = 5 * np.sqrt(similarity * (1 - similarity) / np.maximum(used, 1))
                 yield batch.select(["a", "b"]).filter(pa.array(guess >= similarity - slack))
@@ -141,7 +172,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return sets.select(F.col("set_id").alias(name), F.col(column).alias(f"{column}_{name}"))
 
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
-    pairs = _likely(pairs.join(side("a", "bands"), "a").join(side("b", "bands"), "b"), percent / 100)
+    pairs = _likely(pairs.join(side("a", "registers"), "a").join(side("b", "registers"), "b"), percent / 100)
     both = pairs.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
     common = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
     union = F.size("shingles_a") + F.size("shingles_b") - common
@@ -160,21 +191,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     nothing.  A row without an id takes part in links but names no component,
     and is kept only if nothing in its component has an id."""
     rows = docs.select(row_key(identifier, text).alias("row_key"), F.col(identifier).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    profiles = saved(_profiles(rows, words, False), "profiles")
-    members = profiles.where("n_shingles > 0").select("set_id", F.posexplode("bands").alias("band", "value")).where("value <> 0")
+    profiles = saved(_profiles(rows, words, percent, False), "profiles")
+    members = profiles.where("n_shingles > 0").select("set_id", F.explode("bands").alias("band"))
 
-    ends = members.groupBy("band", "value").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
-    shared = saved(members.join(ends, ["band", "value"]).distinct(), "shared-bands")
+    ends = members.groupBy("band").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
+    shared = saved(members.join(ends, "band").distinct(), "shared-bands")
     chosen = profiles.join(shared.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
-    sets = saved(_profiles(rows.join(chosen.select("row_key"), "row_key", "left_semi"), words, True)
-                 .dropDuplicates(["set_id"]).select("set_id", "bands", "shingles"), "shingle-sets")
+    sets = saved(_profiles(rows.join(chosen.select("row_key"), "row_key", "left_semi"), words, percent, True)
+                 .dropDuplicates(["set_id"]).select("set_id", "registers", "shingles"), "shingle-sets")
 
-    first = saved(_linked(shared.select(F.col("set_id").alias("a"), F.explode(F.array("low", "high")).alias("b")), sets, percent), "near-links")
+    met = shared.select(F.col("set_id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b").groupBy("a", "b").count()
+    most = met.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("count", "b")), False), 1, 2).alias("most"))
+    first = saved(_linked(most.select("a", F.explode("most.b").alias("b")), sets, percent), "near-links")
     roots = connected_components(first)
-    placed = shared.select("band", "value", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left") \
+    placed = shared.select("band", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("root", F.coalesce("root", "set_id"))
-    mixed = placed.groupBy("band", "value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    apart = saved(placed.join(mixed.select("band", "value"), ["band", "value"], "left_semi").select("set_id", "root").distinct(), "apart")
+    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    apart = saved(placed.join(mixed.select("band"), "band", "left_semi").select("set_id", "root").distinct(), "apart")
     second = _linked(_across(apart, sets, percent), sets, percent)
 
     roots = saved(connected_components(first.union(second)), "near-roots")

@@ -5,8 +5,8 @@ and at each word whose hash, with the next word's, is the least among its
 neighbours.  So a passage has the same units wherever it is pasted, also in the
 middle of a line.  Units are lower-cased (A to Z) and ignore white space.  All
 units are grouped by digest; only those of the document with the smallest id
-stay.  Whole lines are grouped in the same way, so that short ones go where all
-of the line is a copy.
+stay.  Whole lines are grouped in the same way, so that shorter ones can go where
+all of the line is a copy.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplytics.llm.rows import list_array, row_key
+from shoplytics.llm.rows import free_name, list_array, row_key
 from shoplytics.llm.words import Words, find_words, mix, span_hashes, text_chunks, without_nulls
 
 _REACH = 3
@@ -78,11 +78,11 @@ def _spans(words: Words, start: np.ndarray, gone: np.ndarray, whole: np.ndarray,
     return spans
 
 
-def remove_repeats(docs: DataFrame, least_words: int = 24, identifier: str = "doc_id", text: str = "text", least_line_words: int = 1) -> DataFrame:
+def remove_repeats(docs: DataFrame, least_words: int = 24, identifier: str = "doc_id", text: str = "text", least_line_words: int = 24) -> DataFrame:
     """``docs`` without passages of ``least_words`` or more words that are made up
     of units a document with a smaller id has, or the text itself has further up.
-    A line that is a copy as a whole goes from ``least_line_words`` words on; raise
-    that for program code, whose closing brackets are lines too.
+    A line that is a copy as a whole goes from ``least_line_words`` words on; with
+    fewer, set phrases and the closing brackets of program code would go too.
 
     The text column holds what is left.  ``removed`` (in place of any column of
     that name) lists the passages cut out, by code points ``start`` to ``end`` of
@@ -108,9 +108,10 @@ def remove_repeats(docs: DataFrame, least_words: int = 24, identifier: str = "do
 
     found = rows.mapInArrow(digests, "row_key bigint, rank bigint, unit bigint")
     first = found.groupBy("unit").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last").drop("last")
-    repeats = found.join(first, "unit").where("rank > first").groupBy("row_key").agg(F.collect_set("unit").alias("_units"))
+    repeats = found.join(first, "unit").where("rank > first").groupBy("row_key").agg(F.collect_set("unit").alias("units"))
 
     kept = docs.drop("removed")
+    key, copies = free_name(kept, "row_key"), free_name(kept, "units")
     schema = T.StructType([*kept.schema.fields, T.StructField("removed", T.ArrayType(SPAN, False), False)])
     names = kept.columns
 
@@ -121,7 +122,7 @@ def remove_repeats(docs: DataFrame, least_words: int = 24, identifier: str = "do
                 part = batch.slice(a, b - a)
                 words = find_words(texts.slice(a, b - a))
                 start, found, line, lines = units(words)
-                elsewhere = part.column("_units")
+                elsewhere = part.column(copies)
                 gone = _later_copies(found, np.searchsorted(start, words.first), elsewhere)
                 size = np.diff(line, append=len(words.hash))
                 copied = _later_copies(lines, np.searchsorted(line, words.first), elsewhere) & (size >= least_line_words)
@@ -145,5 +146,5 @@ def remove_repeats(docs: DataFrame, least_words: int = 24, identifier: str = "do
                 spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
                 yield pa.RecordBatch.from_arrays([*[columns[n] for n in names], pa.array(removed, spans_type)], [*names, "removed"])
 
-    return kept.withColumn("_key", row_key(identifier, text)).join(repeats.withColumnRenamed("row_key", "_key"), "_key", "left") \
-        .drop("_key").mapInArrow(cut, schema)
+    repeats = repeats.select(F.col("row_key").alias(key), F.col("units").alias(copies))
+    return kept.withColumn(key, row_key(identifier, text)).join(repeats, key, "left").drop(key).mapInArrow(cut, schema)

@@ -20,6 +20,13 @@ def row_key(identifier: str = "doc_id", text: str = "text") -> Column:
     return F.xxhash64(F.col(identifier), F.col(text))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as no column of ``df`` has."""
+    while name.lower() in (c.lower() for c in df.columns):
+        name = f"_{name}"
+    return name
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, which cuts its lineage."""
     spark: SparkSession = df.sparkSession

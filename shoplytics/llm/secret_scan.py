@@ -2,9 +2,8 @@
 
 Besides assignments, access keys and long hex strings, a text is searched for
 other strings that look random.  All of them are grouped over the whole table by
-hash.  A string that several owners have, or that stands in many documents, is
-an example that people copy; any other may be live.  Of the random strings only
-those are reported, as ``owned``.
+hash.  A string that very many owners have is an example that people copy; any
+other may be live.  Of the random strings only those are reported, as ``owned``.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplytics.llm.rows import row_key, saved
+from shoplytics.llm.rows import free_name, row_key, saved
 
 KINDS = ["assign", "access", "hex", "owned"]
 ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -75,13 +74,13 @@ def find_spans(text: str) -> list[tuple[str, int, int, str]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def find_secrets(docs: DataFrame, identifier: str = "doc_id", text: str = "text", owner: str = "source", most_documents: int = 10) -> DataFrame:
+def find_secrets(docs: DataFrame, identifier: str = "doc_id", text: str = "text", owner: str = "source", example_owners: int = 100) -> DataFrame:
     """For each row of ``docs``: ``row_key`` (id and text, hashed), the identifier
     and ``secrets``, an array of ``kind``, ``start`` and ``end`` in code points and
     ``copied``, by start, then in the order of ``KINDS``.
 
-    ``copied`` marks a value that more than one owner has, or that stands in more
-    than ``most_documents`` documents.  A null text has no secrets.  Rows without
+    ``copied`` marks a value that at least ``example_owners`` owners have, however
+    many documents of each.  A null text has no secrets.  Rows without
     an owner count as one more owner."""
     schema = T.StructType([T.StructField("row_key", T.LongType()), T.StructField("owner", T.StringType()),
                            T.StructField("name", docs.schema[identifier].dataType)])
@@ -98,11 +97,9 @@ def find_secrets(docs: DataFrame, identifier: str = "doc_id", text: str = "text"
                        F.col(identifier).alias("name"), F.col(text).alias("text"))
     scanned = saved(rows.mapInArrow(run, out), "secret-spans")
 
-    # One row for each value and document first, so that no task gets all copies of a value.
-    seen = scanned.select("row_key", "owner", F.explode("found.digest").alias("digest")).groupBy("digest", "row_key") \
-        .agg(F.min("owner").alias("low"), F.max("owner").alias("high"))
-    copied = seen.groupBy("digest").agg(F.min("low").alias("least"), F.max("high").alias("most"), F.count(F.lit(1)).alias("documents")) \
-        .where((F.col("least") != F.col("most")) | (F.col("documents") > most_documents)).select("digest")
+    # Counted by value and owner first, so that no task gets all copies of a value.
+    seen = scanned.select("row_key", "owner", F.explode("found.digest").alias("digest"))
+    copied = seen.groupBy("digest", "owner").count().groupBy("digest").count().where(F.col("count") >= example_owners).select("digest")
     marks = seen.join(copied, "digest").groupBy("row_key").agg(F.collect_set("digest").alias("copied"))
 
     def marked(s: F.Column) -> F.Column:
@@ -113,12 +110,17 @@ def find_secrets(docs: DataFrame, identifier: str = "doc_id", text: str = "text"
     return scanned.join(marks, "row_key", "left").select("row_key", F.col("name").alias(identifier), secrets.alias("secrets"))
 
 
-def redact(docs: DataFrame, mask: str = "[secret]", identifier: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
+def redact(docs: DataFrame, mask: str = "[secret]", identifier: str = "doc_id", text: str = "text", owner: str = "source",
+           keep_examples_of: int | None = None) -> DataFrame:
     """``docs`` with each secret in the text column replaced by ``mask``; spans that
-    overlap give one.  Examples that were copied stay."""
-    live = F.filter("secrets", lambda s: ~s["copied"])
-    found = find_secrets(docs, identifier, text, owner).withColumn("secrets", live).where(F.size("secrets") > 0).dropDuplicates(["row_key"])
-    rows = docs.withColumn("_key", row_key(identifier, text)).join(found.select(F.col("row_key").alias("_key"), F.col("secrets").alias("_secrets")), "_key", "left")
+    overlap give one.  With ``keep_examples_of``, values that at least so many
+    owners have stay, as examples that people copy."""
+    found = find_secrets(docs, identifier, text, owner, *([keep_examples_of] if keep_examples_of else []))
+    if keep_examples_of:
+        found = found.withColumn("secrets", F.filter("secrets", lambda s: ~s["copied"]))
+    key, spans = free_name(docs, "row_key"), free_name(docs, "secrets")
+    found = found.where(F.size("secrets") > 0).dropDuplicates(["row_key"]).select(F.col("row_key").alias(key), F.col("secrets").alias(spans))
+    rows = docs.withColumn(key, row_key(identifier, text)).join(found, key, "left")
 
     # Walks the spans in order and keeps the text between them.
     start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
@@ -128,5 +130,5 @@ def redact(docs: DataFrame, mask: str = "[secret]", identifier: str = "doc_id",
         mark = F.when((s["start"] >= state["at"]), F.lit(mask)).otherwise(F.lit(""))
         return F.struct(F.concat(state["done"], between, mark).alias("done"), F.greatest(state["at"], s["end"]).alias("at"))
 
-    clean = F.aggregate("_secrets", start, step, lambda s: F.concat(s["done"], F.substring(F.col(text), s["at"] + 1, F.length(text))))
-    return rows.withColumn(text, F.when(F.col("_secrets").isNotNull(), clean).otherwise(F.col(text))).select(docs.columns)
+    clean = F.aggregate(spans, start, step, lambda s: F.concat(s["done"], F.substring(F.col(text), s["at"] + 1, F.length(text))))
+    return rows.withColumn(text, F.when(F.col(spans).isNotNull(), clean).otherwise(F.col(text))).select(docs.columns)
