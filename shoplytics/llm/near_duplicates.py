@@ -138,18 +138,25 @@ def _across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     rarest = F.filter(F.transform(F.slice("marks", F.lit(1), left), lambda m, i: F.struct(
         F.xxhash64(m["place"], m["value"]).alias("mark"), (F.size("marks") - i).alias("rest"), m["mixed"].alias("mixed"))), lambda m: m["mixed"])
     rare = shared.where(left > 0).select("set_id", "root", "equal", "used", (F.col("marks")[0]["place"] == -1).alias("exact"), rarest.alias("rarest"))
-    rare = saved(rare.select("set_id", "root", "equal", "used", "exact", F.col("rarest.mark").alias("rare"), F.inline("rarest")).drop("mixed"), "rare-marks")
-    # Two components meet at a mark only if their likeliest sets could be similar enough.
+    # Each mark brings those before it, in 32 bits: a pair with several rare marks in
+    # common comes up for the first of them only.  Two different marks agree in these
+    # bits so seldom that it costs less than one pair in a million.
+    short = F.transform("rarest.mark", lambda m: F.hash(m))
+    rare = rare.select("set_id", "root", "equal", "used", "exact", short.alias("short"), F.posexplode("rarest").alias("at", "rarest")) \
+        .select("set_id", "root", "equal", "used", "exact", F.slice("short", F.lit(1), F.col("at")).alias("before"), "rarest.mark", "rarest.rest")
+    rare = saved(rare, "rare-marks")
+    # Two components meet at a mark only if their likeliest sets could be similar
+    # enough, and a set goes to another component only if it could match one there.
     groups = rare.groupBy("mark", "exact", "root").agg(F.max("rest").alias("rest"), F.min("used").alias("used"), F.min("equal").alias("equal"))
     x, y = groups.alias("x"), groups.alias("y")
     meeting = x.join(y, (F.col("x.mark") == F.col("y.mark")) & (F.col("x.exact") == F.col("y.exact")) & (F.col("x.root") < F.col("y.root"))
-                     & _enough("x", "y", percent)).select("x.mark", "x.root", F.col("y.root").alias("other")).distinct()
-    a = rare.join(meeting, ["mark", "root"]).alias("a")
-    # A pair with several rare marks in common comes up once, for the first of them:
-    # array_intersect keeps the order.  What else both have comes after it.
-    once = F.array_intersect("a.rare", "b.rare")[0] == F.col("a.mark")
-    same = (F.col("a.mark") == F.col("b.mark")) & (F.col("a.other") == F.col("b.root"))
-    return a.join(rare.alias("b"), same & _enough("a", "b", percent) & once).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+                     & _enough("x", "y", percent)).select("x.mark", "x.exact", "x.root", F.col("y.root").alias("other"), "y.rest", "y.used", "y.equal")
+    m, r = meeting.alias("m"), rare.alias("r")
+    a = r.join(m, (F.col("r.mark") == F.col("m.mark")) & (F.col("r.root") == F.col("m.root")) & (F.col("r.exact") == F.col("m.exact")) & _enough("r", "m", percent)) \
+        .select("r.*", "m.other").alias("a")
+    same = (F.col("a.mark") == F.col("b.mark")) & (F.col("a.other") == F.col("b.root")) & (F.col("a.exact") == F.col("b.exact"))
+    pairs = a.join(rare.alias("b"), same & _enough("a", "b", percent) & ~F.arrays_overlap("a.before", "b.before"))
+    return saved(pairs.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")), "candidates")
 
 
 def _likely(pairs: DataFrame, similarity: float) -> DataFrame:
