@@ -3,15 +3,11 @@
 Each row looks back at up to ``capacity`` earlier rows of its key (all rows,
 or only valid ones).  A plain ``Window.partitionBy(key).orderBy(order)`` puts a
 whole key in one task, which stalls when one shop holds a large share of the
-table.  The default ``method="split"`` keeps every task bounded instead:
-
-1. rows are cut into buckets of ``bucket_width`` consecutive order values
-   (the order column is unique within a key, so a bucket holds at most that
-   many rows); a per-bucket count plus a running sum over the much smaller
-   bucket table gives each bucket's offset, and a window inside each
-   ``(key, bucket)`` gives every eligible row its ordinal within the key;
-2. each row asks for the ``capacity`` ordinals before its own and fetches
-   their values with an equi-join on ``(key, ordinal)``, whose keys are unique.
+table.  The default ``method="split"`` keeps every task bounded instead: rows
+are cut into buckets of ``bucket_width`` consecutive order values (the order
+column is unique within a key, so a bucket holds at most that many rows), and
+each bucket also gets copies of the few earlier rows that its own look back at.
+Windows inside the buckets then give the same results as one over the whole key.
 
 ``method="window"`` is the one-window form, for callers who know that no key is
 large.  Nothing chooses it for them.
@@ -19,6 +15,8 @@ large.  Nothing chooses it for them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,33 +24,34 @@ from pyspark.sql.window import Window
 DEFAULT_BUCKET_WIDTH = 1 << 20
 
 
-def _with_ordinals(df: DataFrame, keys: list[str], order: str, eligible: Column,
-                   bucket_width: int) -> DataFrame:
-    """Add ``_e`` (1 when eligible) and ``_ord`` (eligible rows up to and
-    including this one, within the key, in ``order``)."""
-    d = df.withColumn("_b", F.floor(F.col(order) / F.lit(bucket_width))).withColumn("_e", eligible.cast("int"))
-    per_bucket = d.groupBy(*keys, "_b").agg(F.sum("_e").alias("_cnt"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*keys, "_b", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    d = d.join(offsets, [*keys, "_b"])
-    upto = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return d.withColumn("_ord", F.col("_off") + F.sum("_e").over(upto)).drop("_b", "_off")
-
-
-def _mean_of_previous(df: DataFrame, keys: list[str], order: str, row_id: str, value: Column,
-                      eligible: Column, capacity: int, out: str, bucket_width: int) -> DataFrame:
-    """``out`` = mean of the non-NULL ``value`` of the up to ``capacity``
-    eligible rows before each row (NULL when there are none)."""
-    d = _with_ordinals(df.withColumn("_val", value), keys, order, eligible, bucket_width)
-    src = d.where(F.col("_e") == 1).select(*keys, F.col("_ord").alias("_k"), F.col("_val").alias("_v"))
-    prev = F.col("_ord") - F.col("_e")
-    cand = (d.where(prev >= 1)
-            .select(row_id, *keys, F.explode(F.sequence(F.greatest(prev - capacity + 1, F.lit(1)), prev)).alias("_k")))
-    means = cand.join(src, [*keys, "_k"]).groupBy(row_id).agg(F.avg("_v").alias(out))
-    return d.join(means, row_id, "left").drop("_val", "_e", "_ord")
-
-
-def trailing_mean(df: DataFrame, col: str, keys: list[str], order: str, row_id: str,
+def in_buckets(df: DataFrame, keys: list[str], order: str, needs: list[tuple[Column, int]],
+               bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """``df`` with each row's ``_bucket``, plus copies of earlier rows, marked ``_copy``.
+
+    For each condition and count in ``needs``, a bucket gets the last so many rows
+    before it that meet the condition.  Only the last rows of each bucket are moved to find them."""
+    rows = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_width)))
+    starts = rows.select(*keys, "_bucket").distinct().withColumn("_found", F.lit(0))
+    from_end = Window.partitionBy(*keys, "_bucket").orderBy(F.desc(order))
+    in_turn = Window.partitionBy(*keys).orderBy("_bucket", "_found", F.col("_row")[order]).rowsBetween(Window.unboundedPreceding, 0)
+    copies = []
+    for condition, count in needs:
+        last = (rows.where(condition).withColumn("_place", F.row_number().over(from_end)).where(F.col("_place") <= count)
+                .select(*keys, "_bucket", F.lit(1).alias("_found"), F.struct(*df.columns).alias("_row")))
+        recent = Window.partitionBy(*keys).orderBy("_nth").rangeBetween(1 - count, 0)
+        before = (last.unionByName(starts, allowMissingColumns=True).withColumn("_nth", F.sum("_found").over(in_turn))
+                  .withColumn("_rows", F.collect_list("_row").over(recent)).where(F.col("_found") == 0))
+        copies.append(before.select("_bucket", F.explode("_rows").alias("_row")).select("_row.*", "_bucket"))
+    copied = copies[0] if len(copies) == 1 else reduce(DataFrame.unionByName, copies).distinct()
+    return rows.withColumn("_copy", F.lit(False)).unionByName(copied.withColumn("_copy", F.lit(True)))
+
+
+def without_copies(df: DataFrame) -> DataFrame:
+    """The rows that ``in_buckets`` was given, with what was computed since."""
+    return df.where(~F.col("_copy")).drop("_bucket", "_copy")
+
+
+def trailing_mean(df: DataFrame, col: str, keys: list[str], order: str,
                   capacity: int = 3, out: str = "trailing_mean", method: str = "split",
                   bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Mean of the non-NULL ``col`` of the up to ``capacity`` rows right before
@@ -61,8 +60,8 @@ def trailing_mean(df: DataFrame, col: str, keys: list[str], order: str, row_id:
     if method == "window":
         w = Window.partitionBy(*keys).orderBy(order).rowsBetween(-capacity, -1)
         return df.withColumn(out, F.coalesce(F.avg(col).over(w), F.lit(0.0)))
-    res = _mean_of_previous(df, keys, order, row_id, F.col(col), F.lit(True), capacity, out, bucket_width)
-    return res.withColumn(out, F.coalesce(F.col(out), F.lit(0.0)))
+    parts = in_buckets(df, keys, order, [(F.lit(True), capacity)], bucket_width)
+    return without_copies(trailing_mean(parts, col, [*keys, "_bucket"], order, capacity, out, "window"))
 
 
 def above_trailing_mean(value: Column, mean: Column) -> Column:
@@ -74,14 +73,19 @@ def above_trailing_mean(value: Column, mean: Column) -> Column:
             .otherwise(value > mean))
 
 
-def impute_sentinel(df: DataFrame, col: str, keys: list[str], order: str, row_id: str,
+def is_reading(col: str, sentinel: float = -1.0) -> Column:
+    """Whether a value is neither NULL nor the sentinel."""
+    return F.col(col).isNotNull() & (F.col(col) != F.lit(sentinel))
+
+
+def impute_sentinel(df: DataFrame, col: str, keys: list[str], order: str,
                     sentinel: float = -1.0, default: float = 0.0, capacity: int = 3,
                     out: str = "pv_filled", flag: str = "imputed", method: str = "split",
                     bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Replace ``sentinel`` and NULL readings with the mean of the last
     ``capacity`` valid readings of the same key (imputed values never count),
     or ``default`` before any.  NaN is a valid reading unless it is the sentinel."""
-    valid = F.col(col).isNotNull() & (F.col(col) != F.lit(sentinel))
+    valid = is_reading(col, sentinel)
     if method == "window":
         n = F.sum(valid.cast("int")).over(Window.partitionBy(*keys).orderBy(order)
                                            .rowsBetween(Window.unboundedPreceding, 0))
@@ -90,7 +94,5 @@ def impute_sentinel(df: DataFrame, col: str, keys: list[str], order: str, row_id
         mean = F.avg(F.when(F.col("_valid"), F.col(col))).over(frame)
         return (d.withColumn(out, F.when(F.col("_valid"), F.col(col)).otherwise(F.coalesce(mean, F.lit(float(default)))))
                 .withColumn(flag, ~F.col("_valid")).drop("_n", "_valid"))
-    d = _mean_of_previous(df.withColumn("_valid", valid), keys, order, row_id, F.col(col),
-                          F.col("_valid"), capacity, "_mean", bucket_width)
-    filled = F.when(F.col("_valid"), F.col(col)).otherwise(F.coalesce(F.col("_mean"), F.lit(float(default))))
-    return d.withColumn(out, filled).withColumn(flag, ~F.col("_valid")).drop("_mean", "_valid")
+    parts = in_buckets(df, keys, order, [(valid, capacity)], bucket_width)
+    return without_copies(impute_sentinel(parts, col, [*keys, "_bucket"], order, sentinel, default, capacity, out, flag, "window"))

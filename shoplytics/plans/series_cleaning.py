@@ -24,7 +24,6 @@ log = logging.getLogger(__name__)
 
 KEYS = ["shop_id"]
 ORDER = "seq"
-ROW_ID = "series_id"
 
 
 def _series(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,13 +68,13 @@ def minute_key_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def series_trailing_mean(spark: SparkSession, folder: str, capacity: int = 3, method: str = "split") -> DataFrame:
     s = _series(spark, folder).select("series_id", "shop_id", "seq", "pv")
-    return S.trailing_mean(s, "pv", KEYS, ORDER, ROW_ID, capacity, method=method).select(
+    return S.trailing_mean(s, "pv", KEYS, ORDER, capacity, method=method).select(
         "series_id", "shop_id", "seq", "pv", "trailing_mean")
 
 
 def series_above_trailing_mean(spark: SparkSession, folder: str, capacity: int = 3, method: str = "split") -> DataFrame:
     s = _series(spark, folder).select("series_id", "shop_id", "seq", "pv")
-    m = S.trailing_mean(s, "pv", KEYS, ORDER, ROW_ID, capacity, method=method)
+    m = S.trailing_mean(s, "pv", KEYS, ORDER, capacity, method=method)
     return m.select("series_id", "shop_id", "seq", "pv",
                     S.above_trailing_mean(F.col("pv"), F.col("trailing_mean")).alias("above"))
 
@@ -83,20 +82,27 @@ def series_above_trailing_mean(spark: SparkSession, folder: str, capacity: int =
 def series_impute_sentinel(spark: SparkSession, folder: str, sentinel: float = -1.0, default: float = 0.0,
                            capacity: int = 3, method: str = "split") -> DataFrame:
     s = _series(spark, folder).select("series_id", "shop_id", "seq", "pv")
-    return S.impute_sentinel(s, "pv", KEYS, ORDER, ROW_ID, sentinel, default, capacity, method=method).select(
+    return S.impute_sentinel(s, "pv", KEYS, ORDER, sentinel, default, capacity, method=method).select(
         "series_id", "shop_id", "seq", "pv", "pv_filled", "imputed")
 
 
 def clean_series(series: DataFrame, sentinel: float = -1.0, default: float = 0.0, capacity: int = 3,
-                 method: str = "split") -> DataFrame:
-    """One pass of every cleaning step over a series frame."""
-    s = series.select("series_id", "shop_id", "seq", "pv",
-                      coerce_double("amt_text", 0.0).alias("amt"),
-                      minute_key_timestamp("stat_minute").alias("stat_ts"))
-    s = S.impute_sentinel(s, "pv", KEYS, ORDER, ROW_ID, sentinel, default, capacity, method=method)
-    s = S.trailing_mean(s, "pv_filled", KEYS, ORDER, ROW_ID, capacity, out="_recent", method=method)
+                 method: str = "split", bucket_width: int = S.DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """One pass of every cleaning step over a series frame.
+
+    Recent means look back at ``capacity`` filled values, and filling the first of
+    them looks back at as many readings again, so buckets get copies of both."""
+    s = series.select("series_id", "shop_id", "seq", "pv", "amt_text", "stat_minute")
+    keys = KEYS
+    if method == "split":
+        keys = [*KEYS, "_bucket"]
+        s = S.in_buckets(s, KEYS, ORDER, [(F.lit(True), capacity), (S.is_reading("pv", sentinel), 2 * capacity)], bucket_width)
+    s = S.impute_sentinel(s, "pv", keys, ORDER, sentinel, default, capacity, method="window")
+    s = S.trailing_mean(s, "pv_filled", keys, ORDER, capacity, out="_recent", method="window")
+    s = S.without_copies(s) if method == "split" else s
     spike = F.coalesce(S.above_trailing_mean(F.col("pv_filled"), F.col("_recent")), F.lit(False))
-    return s.select("series_id", "shop_id", "seq", "amt", "stat_ts", "pv_filled", "imputed", spike.alias("spike"))
+    return s.select("series_id", "shop_id", "seq", coerce_double("amt_text", 0.0).alias("amt"),
+                    minute_key_timestamp("stat_minute").alias("stat_ts"), "pv_filled", "imputed", spike.alias("spike"))
 
 
 def series_clean(spark: SparkSession, folder: str, out: "str | None" = None, method: str = "split") -> DataFrame:

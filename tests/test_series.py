@@ -22,7 +22,7 @@ def frame(spark, values, shop="s", start=0):
 
 @pytest.mark.parametrize("method", ["split", "window"])
 def test_trailing_mean_example(spark, method):
-    df = S.trailing_mean(frame(spark, [3.0, 6.0, 9.0, 12.0, 1.0]), "pv", ["shop_id"], "seq", "series_id",
+    df = S.trailing_mean(frame(spark, [3.0, 6.0, 9.0, 12.0, 1.0]), "pv", ["shop_id"], "seq",
                          method=method, bucket_width=16)
     rows = df.orderBy("seq").collect()
     assert [r.trailing_mean for r in rows] == [0.0, 3.0, 4.5, 6.0, 9.0]
@@ -34,7 +34,7 @@ def test_trailing_mean_example(spark, method):
 @pytest.mark.parametrize("method", ["split", "window"])
 def test_impute_example(spark, method):
     vals = [-1.0, 3.0, -1.0, 6.0, -1.0, 9.0, 12.0, -1.0, -1.0]
-    df = S.impute_sentinel(frame(spark, vals), "pv", ["shop_id"], "seq", "series_id",
+    df = S.impute_sentinel(frame(spark, vals), "pv", ["shop_id"], "seq",
                            sentinel=-1.0, default=99.0, method=method, bucket_width=16)
     rows = df.orderBy("seq").collect()
     assert [r.pv_filled for r in rows] == [99.0, 3.0, 3.0, 6.0, 4.5, 9.0, 12.0, 9.0, 9.0]
@@ -66,12 +66,21 @@ def list_impute(values, sentinel=-1.0, default=0.0, cap=3):
 def test_split_matches_list_model(spark, values):
     # Tiny buckets force many bucket boundaries inside one shop.
     df = frame(spark, values)
-    tm = S.trailing_mean(df, "pv", ["shop_id"], "seq", "series_id", bucket_width=7).orderBy("seq").collect()
+    tm = S.trailing_mean(df, "pv", ["shop_id"], "seq", bucket_width=7).orderBy("seq").collect()
     assert [r.trailing_mean for r in tm] == pytest.approx(list_trailing(values))
-    im = S.impute_sentinel(df, "pv", ["shop_id"], "seq", "series_id", bucket_width=7).orderBy("seq").collect()
+    im = S.impute_sentinel(df, "pv", ["shop_id"], "seq", bucket_width=7).orderBy("seq").collect()
     assert [r.pv_filled for r in im] == pytest.approx(list_impute(values))
 
 
+def test_cleaning_is_the_same_across_buckets(spark):
+    # Made-up readings with long gaps, so that buckets look back over several others.
+    values = [5.0, None, -1.0, 8.0, *[-1.0] * 9, 2.0, 9.0, -1.0, -1.0, 40.0, None, 1.0, 3.0, -1.0] * 3
+    df = frame(spark, values).selectExpr("*", "'7' amt_text", "'202401010000' stat_minute")
+    whole = sc.clean_series(df, method="window").orderBy("seq").collect()
+    for width in (1, 25, 70):
+        assert sc.clean_series(df, bucket_width=width).orderBy("seq").collect() == whole
+
+
 def test_minute_key_examples(spark):
     keys = ["197001010000", "201502281230", "201502301200", "201513011200", "junk"]
     df = spark.createDataFrame([(k,) for k in keys], "k string")
