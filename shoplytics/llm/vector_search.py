@@ -183,14 +183,15 @@ def nearest_by_angle(vectors: DataFrame, is_query: Column, count: int = 5, ident
 
 
 def largest_products(vectors: DataFrame, is_query: Column, count: int = 10, identifier: str = "vec_id", vector: str = "vector",
-                     leading: int = 16, seeds: int = 2048) -> DataFrame:
+                     parts: tuple[float, ...] = (0.25, 0.5, 0.75, 0.875), seeds: int = 2048) -> DataFrame:
     """For each query row, the ``count`` other rows with the largest inner product,
     exactly; columns as in ``nearest_by_angle``, with whole-number scores.
 
     Vectors hold whole numbers, and products must fit a long.  The ``seeds``
     longest rows come first and set a score to reach.  Every later row is turned
-    so that its first ``leading`` components hold most of its length, and is left
-    out where their product, plus the most that the rest can add, falls short."""
+    so that its first components hold most of its length.  After each of ``parts``
+    of the components, pairs are left out where the product so far, plus the most
+    that the rest can add, falls short.  Only what is left is multiplied in full."""
     rows = whole_vectors(vectors, identifier, vector)
     length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     longest = rows.orderBy(length.desc(), "id").limit(seeds).toArrow().combine_chunks()
@@ -198,10 +199,11 @@ def largest_products(vectors: DataFrame, is_query: Column, count: int = 10, iden
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     seed_ids, seed = np.asarray(longest.column("id")), _matrix(longest.column("vector").chunk(0), np.int64)
     turn = _principal_axes(rows, seed.shape[1])
+    steps = sorted({max(1, round(part * seed.shape[1])) for part in parts})
 
     def prepare(ids: np.ndarray, queries: np.ndarray) -> Callable[..., Found]:
         turned = queries @ turn
-        rest = np.linalg.norm(turned[:, leading:], axis=1)
+        rests = [np.linalg.norm(turned[:, step:], axis=1)[:, None] for step in steps]
         whole = np.linalg.norm(queries.astype(float), axis=1)
         products = np.where(ids[:, None] != seed_ids, (queries @ seed.T).astype(float), -np.inf)
         # An id may be repeated, also among the seeds: count distinct rows only.
@@ -215,8 +217,14 @@ def largest_products(vectors: DataFrame, is_query: Column, count: int = 10, iden
             order = order[: np.searchsorted(-lengths[order], -((reach - slack) / np.maximum(whole, 1e-300)).min(), "right")]
             found, row_ids, lengths = found[order], row_ids[order], lengths[order]
             seen = found @ turn
-            most = turned[:, :leading] @ seen[:, :leading].T + rest[:, None] * np.linalg.norm(seen[:, leading:], axis=1)
-            query, row = np.nonzero((most >= reach[:, None] - slack) & (ids[:, None] != row_ids))
+            so_far, start, left = np.zeros((len(queries), len(found))), 0, np.arange(len(found))
+            for step, rest in zip(steps, rests, strict=True):
+                so_far += turned[:, start:step] @ seen[left, start:step].T
+                near = so_far + rest * np.linalg.norm(seen[left, step:], axis=1) >= reach[:, None] - slack
+                some = near.any(0)
+                so_far, near, left, start = so_far[:, some], near[:, some], left[some], step
+            query, row = np.nonzero(near & (ids[:, None] != row_ids[left]))
+            row = left[row]
             scores = np.concatenate([np.zeros(0, np.int64), *[np.einsum("nd,nd->n", queries[query[i:i + 65536]], found[row[i:i + 65536]])
                                                              for i in range(0, len(query), 65536)]])
             return Found(query, row_ids[row], scores)
