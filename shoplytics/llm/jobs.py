@@ -77,11 +77,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
-def token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Bytes and tokens of every document, counted through a new cache."""
+def token_counts(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document.  Counts are looked up in the folder
+    ``cache`` and added to it, so later runs encode new texts only; without one
+    the cache is new."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     docs = read_table(spark, folder, "documents").select("doc_id", size.alias("n_bytes"), "text")
-    counted = count_tokens(docs, tokenizer_file(GPT_FILE), fresh_dir(spark, "token-counts"))
+    counted = count_tokens(docs, tokenizer_file(GPT_FILE), cache or fresh_dir(spark, "token-counts"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplytics.llm.rows import free_name
 from shoplytics.llm.token_files import file_encoder
 from shoplytics.session import path_exists
 
@@ -54,5 +55,6 @@ def count_tokens(docs: DataFrame, tokenizer_file: bytes, cache: str, text: str =
         texts = texts.join(stored(), "content", "left_anti")
     _encoded(texts, tokenizer_file).write.mode("append").parquet(cache)
     kept = docs.drop("n_tokens")
-    counts = stored().select(F.col("content").alias("_content"), "n_tokens")
-    return kept.withColumn("_content", content).join(counts, "_content", "left").drop("_content")
+    key = free_name(docs, "_content")
+    counts = stored().select(F.col("content").alias(key), "n_tokens")
+    return kept.withColumn(key, content).join(counts, key, "left").drop(key)
