@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -120,6 +122,12 @@ STATS_MB = 64
 # Tasks that a training set is spread over unless the caller says otherwise.
 TRAINING_PARTITIONS = 16
 
+# Above this many rows, a forest is grown in parts of a few trees, some side by side.
+# Spark keeps two numbers for each row and tree of a part, and goes through them for each group of nodes.
+ROWS_FOR_ALL_TREES = 50_000
+TREES_TOGETHER = 32
+PARTS_AT_ONCE = 4
+
 
 def train_forest(train: DataFrame, num_trees: int = 1000, impurity: str = "gini", max_depth: int = 8,
                  max_bins: int = 100, seed: int = 7, num_classes: int = 2,
@@ -131,23 +139,53 @@ def train_forest(train: DataFrame, num_trees: int = 1000, impurity: str = "gini"
     training time of deep forests; the cache is checkpointed into the shared
     checkpoint folder.  Rows are placed in ``partitions`` tasks by customer id, or
     by their values and the number of their ``copy``, and ordered there, so a seed
-    gives the same trees on any machine; large tables need more partitions, and
-    another number gives other trees.
+    gives the same trees on any machine; another number of partitions gives other
+    trees.  Large tables grow the forest part by part (``tree_parts``), each tree
+    on all rows, so that memory and time grow with the rows only.
     """
     order = [ID] if ID in train.columns else [c for c in ("label", "features", "copy") if c in train.columns]
     data = train.repartition(partitions, *order).sortWithinPartitions(*order, "label")
     data = with_vector(data, num_classes).select("label", "features_vec")
     data = data.persist()
-    try:
-        rf = RandomForestClassifier(featuresCol="features_vec", labelCol="label", numTrees=num_trees,
-                                    impurity=impurity, maxDepth=max_depth, maxBins=max_bins, seed=seed,
+
+    def grow(part: "tuple[int, int]") -> RandomForestClassificationModel:
+        number, trees = part
+        rf = RandomForestClassifier(featuresCol="features_vec", labelCol="label", numTrees=trees,
+                                    impurity=impurity, maxDepth=max_depth, maxBins=max_bins, seed=seed + number * 1_000_003,
                                     featureSubsetStrategy="auto", cacheNodeIds=True, checkpointInterval=10,
                                     maxMemoryInMB=STATS_MB)
         return rf.fit(data)
+
+    try:
+        parts = tree_parts(num_trees, data.count())
+        with ThreadPoolExecutor(PARTS_AT_ONCE) as pool:
+            return joined_forest(list(pool.map(grow, enumerate(parts))))
     finally:
         data.unpersist()
 
 
+def tree_parts(num_trees: int, rows: int) -> "list[int]":
+    """How many trees of a forest grow together: all on a small table, else parts of
+    nearly equal size.  No part has a single tree, which would see every feature."""
+    parts = 1 if rows <= ROWS_FOR_ALL_TREES else -(-num_trees // TREES_TOGETHER)
+    return [num_trees // parts + (i < num_trees % parts) for i in range(parts)]
+
+
+def joined_forest(forests: "list[RandomForestClassificationModel]") -> RandomForestClassificationModel:
+    """One forest with the trees of several, in their order."""
+    first = forests[0]
+    if len(forests) == 1:
+        return first
+    context = SparkContext._active_spark_context
+    models = context._jvm.org.apache.spark.ml.classification
+    trees, at = context._gateway.new_array(models.DecisionTreeClassificationModel, sum(f.getNumTrees for f in forests)), 0
+    for forest in forests:
+        context._jvm.java.lang.System.arraycopy(forest._java_obj.trees(), 0, trees, at, forest.getNumTrees)
+        at += forest.getNumTrees
+    joined = RandomForestClassificationModel(models.RandomForestClassificationModel(first.uid, trees, first.numFeatures, first.numClasses))
+    return joined.copy({joined.numTrees: at, joined.featuresCol: first.getFeaturesCol()})
+
+
 def tree_summary(model: RandomForestClassificationModel) -> "list[tuple[int, int, int]]":
     """``(tree_id, depth, num_nodes)`` for each tree of a fitted forest."""
     return [(i, t.depth, t.numNodes) for i, t in enumerate(model.trees)]

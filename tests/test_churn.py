@@ -60,6 +60,24 @@ def test_a_seed_gives_the_same_forest_twice(spark, sf01):
     assert forests[0] == forests[1] != forests[2]
 
 
+def test_large_tables_grow_the_forest_in_parts(spark, sf01, scratch, monkeypatch):
+    assert C.tree_parts(1000, C.ROWS_FOR_ALL_TREES) == [1000]
+    for trees in (1, 2, 33, 1000):
+        parts = C.tree_parts(trees, 10_000_000)
+        assert sum(parts) == trees and max(parts) <= C.TREES_TOGETHER and (trees == 1 or min(parts) > 1)
+    monkeypatch.setattr(C, "ROWS_FOR_ALL_TREES", 100)
+    monkeypatch.setattr(C, "TREES_TOGETHER", 4)
+    rows = C.labeled_features(spark.read.parquet(os.path.join(sf01, "churn_features.parquet")))
+    forest, again = (C.train_forest(rows, num_trees=10, max_depth=4, seed=3) for _ in range(2))
+    trees = [t.toDebugString.split("\n", 1)[1] for t in forest.trees]
+    assert len(set(trees)) == 10 and trees == [t.toDebugString.split("\n", 1)[1] for t in again.trees]
+    forest.save(scratch + "/forest")
+    loaded = C.RandomForestClassificationModel.load(scratch + "/forest")
+    assert trees == [t.toDebugString.split("\n", 1)[1] for t in loaded.trees]
+    votes = [r.votes for r in C.hard_votes(rows, loaded).collect()]
+    assert votes == [r.votes for r in C.hard_votes(rows, forest).collect()] and all(sum(v) == 10 for v in votes)
+
+
 def test_main_jobs_score_the_held_out_customers(spark, sf01):
     table = spark.read.parquet(os.path.join(sf01, "churn_features.parquet"))
     held_out = {r.cust_id for r in cm.churn_train_test_split(spark, sf01).where("side = 'test'").collect()}
