@@ -243,3 +243,11 @@ def test_any_query_runs_on_each_window(spark, monkeypatch, sql):
         want.update([(ts(end), *r) for r in EACH_WINDOW[sql](kv)] if kv else [])
     assert Counter((r.window_end, r.k, r.n) for r in W.window_sql(pairs, sql, 4, 2, whole=True).collect()) == want
     assert W.window_sql(pairs.limit(0), sql, 4, 2, whole=True).count() == 0
+
+
+def test_rows_shared_by_windows_are_written_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(W, "remove_fresh_dir", lambda _, path: written.append(path))
+    rows = W.window_sql(kv_frame(spark, LEFT), "select k, sum(v) as n from kv group by rollup(k)", 60, 20, whole=True)
+    assert {(r.window_end, r.n) for r in rows.where("k is null").collect()} == {(ts(end), 14) for end in (20, 40, 60)}
+    assert [spark.read.parquet(path).count() for path in written] == [len(LEFT)]
