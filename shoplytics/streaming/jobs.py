@@ -5,10 +5,11 @@ filter, so any message (even one without pairs) moves event time forward.
 The watermark delay must exceed the worst lateness of the stream; messages
 later than that are dropped by Spark to keep the state bounded.
 
-* Window SQL: the raw pairs are held in Spark's state as
-  ``(window, k, v) -> count`` in append mode, so every window reaches
-  ``foreachBatch`` whole and exactly once after it closes.  The held state
-  does not depend on the query text, so the text may change between batches.
+* Window SQL: Spark's state holds each pair once, in the first window that has
+  it.  When that window closes, the pair is kept in a file next to the state
+  until its last window has closed, so every window's query gets its rows whole
+  and exactly once.  What is held does not depend on the query text, so the text
+  may change between batches.
 * Two topics with different window lengths: windows of the longer length;
   rows of the shorter side are kept only in the last ``length`` seconds of
   each window.  No stream-stream join is needed.  Both jobs first aggregate
@@ -28,12 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.pairs import comma_tokens, token_key, token_value
-from ..operators.windows import first_line, pane_seconds, result_lines, spark_window, sql_per_window, stream_windows, whole_query
-from ..session import make_dir, path_exists
+from ..operators.windows import MICROS, first_line, pane_seconds, result_lines, spark_window, sql_per_span, stream_windows, whole_query
+from ..session import claim_dir, make_dir, path_exists, remove_fresh_dir
 from ..sources.sinks import result_line
 
 DEFAULT_WATERMARK = "35 minutes"
 DEFAULT_TRIGGER = {"processingTime": "2 seconds"}
+_OPEN_PAIRS = "first bigint, last bigint, k string, v bigint"
 
 
 def _pairs(messages: DataFrame, topics: "list[str] | None", watermark: str) -> DataFrame:
@@ -72,17 +74,42 @@ def _start(writer, checkpoint: str, trigger: "dict | None", name: "str | None" =
     return writer.start()
 
 
-def held_windows(messages: DataFrame, topics: "list[str] | None", length_s: int, slide_s: int,
-                 watermark: str) -> DataFrame:
-    """Closed windows' pairs as ``(window, k, v, count)``: append-mode state."""
-    pairs = _pairs(messages, topics, watermark)
-    return stream_windows(pairs, "ts", length_s, slide_s, ["k", "v"]).groupBy("window", "k", "v").count()
-
-
-def _restore(batch: DataFrame) -> DataFrame:
-    """Back from ``(window, k, v, count)`` to one row per pair, duplicates kept."""
-    return batch.select(F.col("window.end").alias("window_end"), "k", "v",
-                        F.explode(F.sequence(F.lit(1), F.col("count"))).alias("_copy")).drop("_copy")
+def held_pairs(messages: DataFrame, topics: "list[str] | None", length_s: int, slide_s: int,
+               watermark: str) -> DataFrame:
+    """Closed windows with the pairs that they are the first to hold: ``(window, pair,
+    count)``.  A pair has ``last``, the end of the last window that holds it in
+    microseconds, ``k`` and ``v``.  A row without a pair tells that its window closed."""
+    rows = stream_windows(_pairs(messages, topics, watermark), "ts", length_s, slide_s, ["ts", "k", "v"])
+    at, slide = F.unix_micros("ts"), slide_s * MICROS
+    first, last = F.unix_micros("window.end") <= at + slide, F.floor((at + length_s * MICROS) / slide) * slide
+    return rows.select("window", F.when(first, F.struct(last.alias("last"), "k", "v")).alias("pair")).groupBy("window", "pair").count()
+
+
+def closed_spans(batch: DataFrame, batch_id: int, checkpoint: str, slide_s: int) -> DataFrame:
+    """Every pair of the windows that closed with this batch of ``held_pairs``, once for
+    each copy: ``k``, ``v`` and the ends of the ``first`` and ``last`` of these windows
+    that hold it.
+
+    The batch is written below ``checkpoint`` with those earlier pairs that later windows
+    still need, so a restarted stream finds them.  The folder before the last is removed
+    if this process made it."""
+    spark, slide = batch.sparkSession, slide_s * MICROS
+    copies = F.sequence(F.lit(1), F.when(F.col("pair").isNull(), 1).otherwise(F.col("count")))
+    rows, done = batch.select(F.unix_micros("window.end").alias("first"), "pair.*", F.explode(copies).alias("_copy")).drop("_copy"), None
+    folder, earlier = (f"{checkpoint}/open_pairs/{i}" for i in (batch_id, batch_id - 1))
+    if path_exists(spark, earlier):
+        before = spark.read.schema(_OPEN_PAIRS).parquet(earlier)
+        done = before.agg(F.max("first")).first()[0]
+        if done is not None:
+            rows = rows.union(before.where((F.col("last") > done) | (F.col("first") == done)))
+    claim_dir(spark, folder)
+    rows.write.mode("overwrite").parquet(folder)
+    remove_fresh_dir(spark, f"{checkpoint}/open_pairs/{batch_id - 2}")
+    rows = spark.read.schema(_OPEN_PAIRS).parquet(folder)
+    until = rows.agg(F.max("first")).first()[0]
+    first = F.col("first") if done is None else F.greatest("first", F.lit(done + slide))
+    last = F.least("last", F.lit(until).cast("long"))
+    return rows.where("last is not null").select(first.alias("first"), last.alias("last"), "k", "v").where("first <= last")
 
 
 def window_sql_stream(messages: DataFrame, sql: str, out: str, checkpoint: str,
@@ -98,10 +125,11 @@ def window_sql_stream(messages: DataFrame, sql: str, out: str, checkpoint: str,
     ``send`` gets each batch's new results, for a topic or the console.  A batch that
     Spark repeats after a failure is not sent again, unless it failed before
     ``send`` had returned."""
-    held = held_windows(messages, list(topics) if topics else None, length_s, slide_s, watermark)
+    held = held_pairs(messages, list(topics) if topics else None, length_s, slide_s, watermark)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        result = sql_per_window(_restore(batch), whole_query(sql) if whole else first_line(sql))
+        spans = closed_spans(batch, batch_id, checkpoint, slide_s)
+        result = sql_per_span(spans, whole_query(sql) if whole else first_line(sql), length_s, slide_s)
         result.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         if send and not path_exists(batch.sparkSession, f"{out}/_sent/{batch_id}"):
             send(batch.sparkSession.read.parquet(f"{out}/batch_id={batch_id}"))
@@ -125,38 +153,33 @@ def live_window_sql_stream(messages: DataFrame, versions: Callable[[], DataFrame
     brought to the driver (one plan per text); the windows stay distributed.
     Output rows: ``window_end, version_id, line``.
     """
-    held = held_windows(messages, list(topics) if topics else None, length_s, slide_s, watermark)
+    held = held_pairs(messages, list(topics) if topics else None, length_s, slide_s, watermark)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The batch feeds one plan per query text, so it is computed once.
-        rows = _restore(batch).persist()
-        try:
-            span = rows.agg(F.min(F.unix_micros("window_end")).alias("lo"),
-                            F.max(F.unix_micros("window_end")).alias("hi")).first()
-            texts = sorted(versions().select("version_id", F.unix_micros("valid_from").alias("valid_from"),
-                                             "sql_text").collect(), key=lambda r: r.valid_from)
-            parts = []
-            for i, v in enumerate(texts):
-                line = first_line(v.sql_text)
-                until = texts[i + 1].valid_from if i + 1 < len(texts) else None
-                if not line or span.lo is None or span.hi < v.valid_from or (until is not None and span.lo >= until):
-                    continue
-                end = F.unix_micros("window_end")
-                cond = end >= F.lit(v.valid_from)
-                if until is not None:
-                    cond = cond & (end < F.lit(until))
-                result = sql_per_window(rows.where(cond), line)
-                fields = [c for c in result.columns if c != "window_end"]
-                parts.append(result.select("window_end", F.lit(v.version_id).cast("long").alias("version_id"),
-                                           result_line(result, fields).alias("line")))
-            merged = parts[0] if parts else spark.createDataFrame(
-                [], "window_end timestamp, version_id long, line string")
-            for p in parts[1:]:
-                merged = merged.unionByName(p)
-            merged.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-        finally:
-            rows.unpersist()
+        rows, slide = closed_spans(batch, batch_id, checkpoint, slide_s), slide_s * MICROS
+        span = rows.agg(F.min("first").alias("lo"), F.max("last").alias("hi")).first()
+        texts = sorted(versions().select("version_id", F.unix_micros("valid_from").alias("valid_from"),
+                                         "sql_text").collect(), key=lambda r: r.valid_from)
+        parts = []
+        for i, v in enumerate(texts):
+            line = first_line(v.sql_text)
+            until = texts[i + 1].valid_from if i + 1 < len(texts) else None
+            if not line or span.lo is None or span.hi < v.valid_from or (until is not None and span.lo >= until):
+                continue
+            # The first window end from ``valid_from`` on, and the last before ``until``.
+            first = F.greatest("first", F.lit(-(-v.valid_from // slide) * slide))
+            last = F.col("last") if until is None else F.least("last", F.lit((until - 1) // slide * slide))
+            own = rows.select(first.alias("first"), last.alias("last"), "k", "v").where("first <= last")
+            result = sql_per_span(own, line, length_s, slide_s)
+            fields = [c for c in result.columns if c != "window_end"]
+            parts.append(result.select("window_end", F.lit(v.version_id).cast("long").alias("version_id"),
+                                       result_line(result, fields).alias("line")))
+        merged = parts[0] if parts else spark.createDataFrame(
+            [], "window_end timestamp, version_id long, line string")
+        for p in parts[1:]:
+            merged = merged.unionByName(p)
+        merged.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     return _start(held.writeStream.outputMode("append").foreachBatch(emit), checkpoint, trigger)
 

@@ -81,6 +81,20 @@ def test_window_sql_stream_equals_batch_and_writes_lines(spark, scratch):
     assert lines == sorted(f"{r.k},{r.s}" for r in out.collect())
 
 
+def test_pairs_are_held_once_for_all_their_windows(spark, scratch):
+    # Made-up messages: windows close while later ones still need their pairs, and the stream restarts each time.
+    src, sql, rows = f"{scratch}/in", "select * from kv", 0
+    chunks = [[(i, "pairs_a", 0, i, t(i), f"a,{i} a,{i} b,1") for i in range(start, start + 10)] for start in (0, 10, 40, 50)]
+    for chunk in chunks + END:
+        write_chunk(spark, src, chunk)
+        query = J.window_sql_stream(read_message_files(spark, src, 1), sql, f"{scratch}/o", f"{scratch}/c", length_s=20, trigger=NOW, watermark="1 second")
+        run(query)
+        rows = max([rows] + [p.stateOperators[0].numRowsTotal for p in query.recentProgress])
+    pairs = P.extract_pairs(spark.createDataFrame([m for c in chunks for m in c], KV_MESSAGE_SCHEMA))
+    assert bag(spark.read.parquet(f"{scratch}/o").select("window_end", "k", "v")) == bag(W.window_sql(pairs, sql, 20, 2))
+    assert 0 < rows <= 60
+
+
 @pytest.mark.parametrize("sql", ["select k, sum(v) as n from kv\ngroup by rollup(k)", "select k, v as n from kv where v = (select max(v) from kv)",
                                  "select k, v as n from kv where k in (select max(k) from kv)"])
 def test_stream_runs_queries_that_need_a_run_for_each_window(spark, scratch, sql):
