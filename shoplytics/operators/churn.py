@@ -1,6 +1,7 @@
 """Churn features, seeded splits and random-forest scoring.
 
-Training uses ``pyspark.ml``'s random forest.  For a majority vote, Spark gives
+Forests are those of ``pyspark.ml``, which also trains them on small tables; on
+large ones they grow from counts (``forest``).  For a majority vote, Spark gives
 the leaf that each row reaches in every tree, and the leaves' classes are counted.
 """
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numbers import is_finite_decimal_text, parse_java_double
+from .forest import grow_forest
 
 # The 31 churn features in table order; the last table column is the label.
 FEATURES = [
@@ -122,9 +124,11 @@ STATS_MB = 64
 # Tasks that a training set is spread over unless the caller says otherwise.
 TRAINING_PARTITIONS = 16
 
-# Above this many rows, a forest is grown in parts of a few trees, some side by side.
-# Spark keeps two numbers for each row and tree of a part, and goes through them for each group of nodes.
+# Above this many rows, a forest grows from counts of binned rows, which takes a small part of the time.
 ROWS_FOR_ALL_TREES = 50_000
+# Counts are kept for all nodes of a level, so deeper forests are left to Spark: in parts of a few trees,
+# some side by side, as Spark keeps two numbers for each row and tree and goes through them for each group of nodes.
+DEEPEST_COUNTED = 10
 TREES_TOGETHER = 32
 PARTS_AT_ONCE = 4
 
@@ -140,13 +144,12 @@ def train_forest(train: DataFrame, num_trees: int = 1000, impurity: str = "gini"
     checkpoint folder.  Rows are placed in ``partitions`` tasks by customer id, or
     by their values and the number of their ``copy``, and ordered there, so a seed
     gives the same trees on any machine; another number of partitions gives other
-    trees.  Large tables grow the forest part by part (``tree_parts``), each tree
-    on all rows, so that memory and time grow with the rows only.
+    trees.  On large tables tasks count binned rows instead (``grow_forest``), each
+    tree on all rows, so that memory and time grow with the rows only.
     """
     order = [ID] if ID in train.columns else [c for c in ("label", "features", "copy") if c in train.columns]
-    data = train.repartition(partitions, *order).sortWithinPartitions(*order, "label")
-    data = with_vector(data, num_classes).select("label", "features_vec")
-    data = data.persist()
+    rows = train.repartition(partitions, *order).sortWithinPartitions(*order, "label").select("label", "features").persist()
+    data = with_vector(rows, num_classes).select("label", "features_vec")
 
     def grow(part: "tuple[int, int]") -> RandomForestClassificationModel:
         number, trees = part
@@ -157,11 +160,14 @@ def train_forest(train: DataFrame, num_trees: int = 1000, impurity: str = "gini"
         return rf.fit(data)
 
     try:
-        parts = tree_parts(num_trees, data.count())
+        num_rows = rows.count()
+        if num_rows > ROWS_FOR_ALL_TREES and 0 < max_depth <= DEEPEST_COUNTED:
+            return grow_forest(rows, num_rows, num_trees, impurity, max_depth, max_bins, seed, num_classes)
+        parts = tree_parts(num_trees, num_rows)
         with ThreadPoolExecutor(PARTS_AT_ONCE) as pool:
             return joined_forest(list(pool.map(grow, enumerate(parts))))
     finally:
-        data.unpersist()
+        rows.unpersist()
 
 
 def tree_parts(num_trees: int, rows: int) -> "list[int]":

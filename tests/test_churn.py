@@ -78,6 +78,24 @@ def test_large_tables_grow_the_forest_in_parts(spark, sf01, scratch, monkeypatch
     assert votes == [r.votes for r in C.hard_votes(rows, forest).collect()] and all(sum(v) == 10 for v in votes)
 
 
+def test_large_tables_grow_forests_from_counts(spark, sf01, monkeypatch):
+    x = F.col("id") % 50
+    bands = spark.range(3000).select(F.col("id").alias("cust_id"), F.when(x < 15, 0.0).when(x < 35, 1.0).otherwise(2.0).alias("label"),
+                                     F.array((F.col("id") % 7).cast("double"), x.cast("double"), F.lit(1.0)).alias("features"))
+    table = C.labeled_features(spark.read.parquet(os.path.join(sf01, "churn_features.parquet")))
+    by_spark = C.train_forest(table, num_trees=20, max_depth=5, seed=3)
+    monkeypatch.setattr(C, "ROWS_FOR_ALL_TREES", 100)
+    monkeypatch.delattr(C, "RandomForestClassifier")  # large tables are not left to Spark's own training
+    for impurity in ("gini", "entropy"):
+        tree = C.train_forest(bands, num_trees=1, impurity=impurity, max_depth=2, num_classes=3)
+        assert "feature 1 <= 14.5" in tree.toDebugString and "feature 1 <= 34.5" in tree.toDebugString
+        voted = C.hard_votes(bands, tree).select("label", C.majority().alias("prediction"))
+        assert C.metrics(voted).first().accuracy == 1.0
+    counted = C.train_forest(table, num_trees=20, max_depth=5, seed=3)
+    theirs, ours = (C.metrics(C.score_soft(f, table)).first().accuracy for f in (by_spark, counted))
+    assert ours == pytest.approx(theirs, abs=0.03)
+
+
 def test_main_jobs_score_the_held_out_customers(spark, sf01):
     table = spark.read.parquet(os.path.join(sf01, "churn_features.parquet"))
     held_out = {r.cust_id for r in cm.churn_train_test_split(spark, sf01).where("side = 'test'").collect()}
