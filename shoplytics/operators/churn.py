@@ -1,13 +1,12 @@
 """Churn features, seeded splits and random-forest scoring.
 
 Forests are those of ``pyspark.ml``, which also trains them on small tables; on
-large ones they grow from counts (``forest``).  For a majority vote, Spark gives
-the leaf that each row reaches in every tree, and the leaves' classes are counted.
+large ones they grow from counts (``forest``).  For a majority vote, tasks send
+many rows at a time down each tree.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numbers import is_finite_decimal_text, parse_java_double
-from .forest import grow_forest
+from .forest import count_votes, grow_forest, voting_trees
 
 # The 31 churn features in table order; the last table column is the label.
 FEATURES = [
@@ -197,38 +196,23 @@ def tree_summary(model: RandomForestClassificationModel) -> "list[tuple[int, int
     return [(i, t.depth, t.numNodes) for i, t in enumerate(model.trees)]
 
 
-def leaf_classes(model: RandomForestClassificationModel) -> np.ndarray:
-    """The class that each leaf votes for: a row per tree, leaves from left to
-    right, which is how Spark numbers them in a model's leaf column."""
-    trees = re.split(r"(?m)^ *Tree \d+ .*$", model.toDebugString)[1:]
-    found = [[int(float(x)) for x in re.findall(r"Predict: (\S+)", t)] for t in trees]
-    table = np.zeros((len(found), max(map(len, found))), np.int32)
-    for row, classes in zip(table, found):
-        row[:len(classes)] = classes
-    return table
-
-
 def hard_votes(rows: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
     """``rows`` with ``votes`` in place of ``features``: how many trees vote for
-    each class.  Spark finds every tree's leaf; tasks only count classes."""
-    classes, kinds = leaf_classes(model), model.numClasses
-    finder = model.copy().setFeaturesCol("features_vec").setLeafCol("leaf")
-    finder = finder.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("")
+    each class.  Rows are spread evenly over the tasks first, as each goes through
+    all trees and one file may hold most of them."""
+    (cuts, trees), kinds = voting_trees(model), model.numClasses
     kept = [f for f in rows.schema.fields if f.name != "features"]
     names = [f.name for f in kept]
-    leaves = finder.transform(rows.withColumn("features_vec", array_to_vector("features"))).select(
-        *names, vector_to_array("leaf").cast("array<int>").alias("leaf"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = np.arange(len(classes))
         for batch in batches:
-            leaf = np.asarray(batch.column("leaf").flatten()).reshape(-1, len(classes))
-            voted = classes[trees, leaf]
-            votes = np.stack([(voted == k).sum(1) for k in range(kinds)], 1).astype(np.int32)
+            features = np.asarray(batch.column("features").flatten()).reshape(batch.num_rows, len(cuts))
+            votes = count_votes(features, cuts, trees, kinds)
             column = pa.ListArray.from_arrays(np.arange(len(votes) + 1, dtype=np.int32) * kinds, pa.array(votes.ravel()))
             yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], column], [*names, "votes"])
 
-    return leaves.mapInArrow(count, T.StructType([*kept, T.StructField("votes", T.ArrayType(T.IntegerType()))]))
+    spread = rows.select(*names, "features").repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInArrow(count, T.StructType([*kept, T.StructField("votes", T.ArrayType(T.IntegerType()))]))
 
 
 def majority(votes: str = "votes") -> Column:

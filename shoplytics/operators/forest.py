@@ -1,14 +1,18 @@
-"""Random forests on large tables, grown level by level.
+"""Random forests on large tables: grown level by level, and counting their trees' votes.
 
 Features are put in bins once.  For each level, tasks count their rows by tree,
 node, class and bin; the counts are summed for each tree, which gives every node's
 best split.  Work grows with rows, trees and levels, and only counts and splits move
 between machines.  The result is an ordinary ``pyspark.ml`` forest.
+
+To vote, rows are put in the bins that the forest's own splits make, and many rows go
+down a tree together.
 """
 
 from __future__ import annotations
 
 import math
+import re
 import sys
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -29,8 +33,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Trees that grow together, and how many such parts do so side by side, to keep all cores busy.
 TREES_TOGETHER = 128
 PARTS_AT_ONCE = 4
-# Rows counted in one go, so that the arrays in use stay in a core's cache.
+# Rows counted in one go, and rows that vote in one go, so that the arrays in use stay in a core's cache.
 ROWS_AT_ONCE = 1 << 15
+VOTERS_AT_ONCE = 1 << 12
 # A row is drawn for a tree as often as its random 16-bit number reaches one of these (Poisson with mean 1).
 DRAWN_FROM = np.round(65536 * np.cumsum([math.exp(-1) / math.factorial(k) for k in range(8)])).astype(np.uint16)
 
@@ -249,3 +254,65 @@ def spark_forest(spark: SparkSession, nodes: pa.Table, num_trees: int, settings:
         return RandomForestClassificationModel.load(path)
     finally:
         remove_fresh_dir(spark, path)
+
+
+class Tree(NamedTuple):
+    """A tree's nodes, each before those below it.  A row goes right if the bin of the
+    node's ``feature`` is above ``cut``; ``below`` has the left and right node of each,
+    which is the node itself for a leaf."""
+
+    depth: int
+    feature: np.ndarray
+    cut: np.ndarray
+    below: np.ndarray
+    vote: np.ndarray
+
+
+def voting_trees(model: RandomForestClassificationModel) -> "tuple[list[np.ndarray], list[Tree]]":
+    """The limits that the forest's splits set to each feature, in order, and its trees."""
+    texts = re.split(r"(?m)^ *Tree \d+ .*$", model.toDebugString)[1:]
+    found = [re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", t) for t in texts]
+    limits: "list[set[float]]" = [set() for _ in range(model.numFeatures)]
+    for feature, limit, _ in (node for nodes in found for node in nodes):
+        if feature:
+            limits[int(feature)].add(float(limit))
+    cuts = [np.array(sorted(x)) for x in limits]
+    places = [{limit: i for i, limit in enumerate(c.tolist())} for c in cuts]
+    trees = []
+    for nodes in found:
+        table = np.zeros((3, len(nodes)), np.int32)
+        below = np.repeat(np.arange(len(nodes), dtype=np.int32), 2).reshape(-1, 2)
+        depth, waiting = [0] * (len(nodes) + 1), []
+        for i, (feature, limit, vote) in enumerate(nodes):
+            if feature:
+                table[:2, i] = int(feature), places[int(feature)][float(limit)]
+                waiting.append(i)
+                below[i, 0], depth[i + 1] = i + 1, depth[i] + 1
+            else:
+                table[2, i] = int(float(vote))
+                if waiting:
+                    above = waiting.pop()
+                    below[above, 1], depth[i + 1] = i + 1, depth[above] + 1
+        trees.append(Tree(max(depth), *table[:2], below.ravel(), table[2]))
+    return cuts, trees
+
+
+def count_votes(features: np.ndarray, cuts: "list[np.ndarray]", trees: "list[Tree]", num_classes: int) -> np.ndarray:
+    """How many trees vote for each class: a row for each row of ``features``."""
+    votes = np.zeros((num_classes, len(features)), np.int32)
+    trees = [t._replace(feature=t.feature.astype(np.intp), below=t.below.astype(np.intp)) for t in trees]
+    for start in range(0, len(features), VOTERS_AT_ONCE):
+        rows = features[start:start + VOTERS_AT_ONCE]
+        bins = np.stack([np.searchsorted(c, rows[:, i]) for i, c in enumerate(cuts)], 1).astype(np.int32).ravel()
+        first, some = np.arange(len(rows)) * len(cuts), votes[:, start:start + VOTERS_AT_ONCE]
+        for tree in trees:
+            node = np.zeros(len(rows), np.intp)
+            for _ in range(tree.depth):
+                right = bins.take(first + tree.feature.take(node)) > tree.cut.take(node)
+                node += node
+                node += right
+                node = tree.below.take(node)
+            voted = tree.vote.take(node)
+            for k in range(num_classes):
+                some[k] += voted == k
+    return votes.T

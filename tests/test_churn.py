@@ -132,6 +132,26 @@ def test_hard_votes_match_each_tree(spark, sf01):
     assert votes == brute
 
 
+def test_rows_of_one_file_vote_in_many_tasks(spark):
+    # Made-up rows: limits themselves, values between them, NaN and infinities.
+    values = F.array((F.col("id") % 9 / 2).cast("double"), F.when(F.col("id") % 50 == 0, float("nan")).when(F.col("id") % 50 == 1, float("inf"))
+                     .when(F.col("id") % 50 == 2, float("-inf")).otherwise((F.col("id") % 7).cast("double")))
+    rows = spark.range(2000).select(F.col("id").alias("cust_id"), (F.col("id") % 9 > F.col("id") % 7).cast("double").alias("label"), values.alias("features"))
+    finite = rows.where(F.forall("features", lambda x: ~F.isnan(x) & (F.abs(x) < 10)))
+    model = C.train_forest(finite, num_trees=9, max_depth=6, seed=5)
+    limits, trees = C.voting_trees(model)
+    on_limits = spark.createDataFrame([(-i, 0.0, [float(x) for x in pair]) for i, pair in enumerate(
+        [(a, b) for a in limits[0] for b in limits[1]], 1)], rows.schema)
+    rows = rows.union(on_limits).coalesce(1)
+    voted = C.hard_votes(rows, model)
+    assert len(trees) == 9 and voted.select(F.spark_partition_id()).distinct().count() > 1
+    brute = {}
+    for tree in model.trees:
+        for r in tree.setFeaturesCol("vec").transform(rows.select("cust_id", C.array_to_vector("features").alias("vec"))).collect():
+            brute[r.cust_id] = brute.get(r.cust_id, 0) + int(r.prediction)
+    assert {r.cust_id: r.votes[1] for r in voted.collect()} == brute
+
+
 def test_three_classes_from_any_query(spark, sf01):
     scored = cm.order_band_forest(spark, sf01, num_trees=20)
     counts = {r.label: r["count"] for r in scored.groupBy("label").count().collect()}
